@@ -135,7 +135,7 @@ def parse_display_ms(text: Column | str) -> Column:
     hour, minute, second = (field(i).try_cast("int") for i in (4, 5, 6))
     frac = field(7)
     millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 3, "0").try_cast("int"))
-    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
     clock_ok = (hour < 24) & (minute < 60) & (second < 60)
     epoch = (
         F.unix_date(date).cast("long") * DAY_MS
