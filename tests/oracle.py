@@ -13,15 +13,6 @@ TABLES = (
 )
 
 
-def data_dir(scale: str) -> str:
-    """A table folder under TEST_DATA_DIR, such as 'sf0.01' or 'odd'."""
-    root = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, scale)
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
