@@ -185,7 +185,20 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["row_key"])
 
 
-def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False) -> DataFrame:
+def record_sample(fraction: float, seed: int = 42) -> Column:
+    """A uniform Bernoulli sample of records by a seeded hash of the row key.
+
+    Copies of a record share their key and are kept or dropped together, so the sample can
+    be taken right at the scan, before any shuffle.
+    """
+    buckets = 1_000_000
+    return F.pmod(F.xxhash64(F.col("row_key"), F.lit(seed)), F.lit(buckets)) < int(
+        round(fraction * buckets)
+    )
+
+
+def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
+                   keep: Column | None = None) -> DataFrame:
     """Log records joined to every window they fall in: window columns plus the record.
 
     The window test is an equi-join on the model plus a strict range on the scoring time;
@@ -193,6 +206,8 @@ def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False) -> Dat
     are dropped first, by one shuffle on row_key, which spreads evenly whatever the model mix.
     """
     scanned = scan_for_run(log, run)
+    if keep is not None:
+        scanned = scanned.where(keep)
     if dedupe:
         scanned = distinct_records(scanned)
     windows = run.broadcast_windows().select(*WINDOW_COLS)
