@@ -17,6 +17,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from binwatch.functions.values import DECIMAL_PATTERN, SPECIAL_PATTERN, UNBOUNDED_PATTERN
 
@@ -75,9 +76,15 @@ def compile_label_text(label: str | None) -> tuple:
 
 
 COMPILED_COLUMNS = ["lo", "hi", "lo_closed", "hi_closed", "is_point", "valid"]
-COMPILED_TYPE = (
-    "lo double, hi double, lo_closed boolean, hi_closed boolean, is_point boolean, "
-    "valid boolean"
+COMPILED_TYPE = T.StructType(
+    [
+        T.StructField("lo", T.DoubleType()),
+        T.StructField("hi", T.DoubleType()),
+        T.StructField("lo_closed", T.BooleanType()),
+        T.StructField("hi_closed", T.BooleanType()),
+        T.StructField("is_point", T.BooleanType()),
+        T.StructField("valid", T.BooleanType()),
+    ]
 )
 
 

@@ -31,7 +31,8 @@ from binwatch.operators.sampling import (
     window_records,
 )
 
-_VALID = F.col("valid")
+def _valid():
+    return F.col("valid")
 
 
 def _with_value(df: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def sample_bin_counts(run: MonitorRun, sample: DataFrame, member=None,
 
     `member` is the membership test on the joined row (default: the numeric bin test).
     """
-    table = run.monitor_bins(_VALID) if bins is None else bins
+    table = run.monitor_bins(_valid()) if bins is None else bins
     joined = _with_value(sample.join(table, WINDOW_COLS))
     test = in_bin(F.col("x")) if member is None else member
     return joined.groupBy("bin_id", "monitor_id", *WINDOW_COLS).agg(
@@ -84,7 +85,7 @@ def variable_values(run: MonitorRun, log: DataFrame) -> DataFrame:
 def bin_matches(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Each sampled number of a passing monitor matched to every valid bin that holds it."""
     sample = passing_sample(run, log)
-    joined = _with_value(sample.join(run.monitor_bins(_VALID), WINDOW_COLS))
+    joined = _with_value(sample.join(run.monitor_bins(_valid()), WINDOW_COLS))
     return joined.where(in_bin(F.col("x"))).select("bin_id", "row_key", "x")
 
 
@@ -97,12 +98,12 @@ def _counts_of(run: MonitorRun, log: DataFrame, where, member=None) -> DataFrame
 
 
 def interval_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
-    counts = _counts_of(run, log, _VALID & ~F.col("is_point"))
+    counts = _counts_of(run, log, _valid() & ~F.col("is_point"))
     return counts.select("bin_id", F.col("bin_count").cast("long"))
 
 
 def point_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
-    counts = _counts_of(run, log, _VALID & F.col("is_point"))
+    counts = _counts_of(run, log, _valid() & F.col("is_point"))
     return counts.select("bin_id", F.col("bin_count").cast("long"))
 
 
@@ -136,7 +137,7 @@ def sample_value_errors(run: MonitorRun, log: DataFrame) -> DataFrame:
 def unbinned_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per passing monitor and looked-up variable: non-NaN numbers and those in no valid bin."""
     values = variable_values(run, log)
-    bins = run.bins.where(_VALID).select("monitor_id", "direction", "variable", "lo", "hi",
+    bins = run.bins.where(_valid()).select("monitor_id", "direction", "variable", "lo", "hi",
                                          "lo_closed", "hi_closed")
     numbers = values.where((F.col("kind") == "number") & ~F.isnan("x"))
     hit = (
@@ -165,7 +166,7 @@ def full_window_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
     window and both counts are summed map-side before the only shuffle of the counts.
     """
     records = window_records(log, run, dedupe=True)
-    bins = run.monitor_bins(_VALID)
+    bins = run.monitor_bins(_valid())
     joined = _with_value(records.join(bins, WINDOW_COLS))
     counted = joined.groupBy("bin_id", "monitor_id", *WINDOW_COLS).agg(
         F.count_if(in_bin(F.col("x"))).alias("bin_count"),
@@ -185,7 +186,7 @@ def hourly_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
     records = window_records(log, run, dedupe=True).withColumn(
         "hour", hour_timestamp("create_time_ms")
     )
-    joined = _with_value(records.join(run.monitor_bins(_VALID), WINDOW_COLS))
+    joined = _with_value(records.join(run.monitor_bins(_valid()), WINDOW_COLS))
     return joined.groupBy("bin_id", "hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(in_bin(F.col("x"))).alias("bin_count"),

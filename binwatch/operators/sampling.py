@@ -126,6 +126,7 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
                 F.coalesce("output_vars", F.array().cast("array<string>"))))).alias("output_vars"),
         )
     )
+    monitors, windows, bins = (_materialize(df) for df in (monitors, windows, bins))
     stats = windows.agg(
         F.count(F.lit(1)).alias("n"),
         F.max("sample_size").alias("max_n"),
@@ -155,6 +156,13 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Keep a small catalog-derived table in memory for the run, so every use of it reads a
+    few cached rows instead of re-running the catalog joins and label parsing. If an
+    executor is lost, Spark rebuilds the rows from the catalog."""
+    return df.cache()
+
+
 def _keep_keys(values: Column, names: list[str]) -> Column:
     wanted = F.array(*(F.lit(n) for n in names)) if names else F.array().cast("array<string>")
     return F.map_filter(values, lambda k, v: F.array_contains(wanted, k))
@@ -236,8 +244,8 @@ def latest_window_sample(records: DataFrame, run: MonitorRun, by: str = "row_key
         if by == "row_key"
         else [F.col("create_time_ms").desc(), F.col("row_key").desc()]
     )
-    top = top_n_per_group(records, WINDOW_COLS, order, "row_key", "sample_size", max(run.max_n, 1))
-    return top.dropDuplicates([*WINDOW_COLS, "row_key"])
+    return top_n_per_group(records, WINDOW_COLS, order, "row_key", "sample_size",
+                           max(run.max_n, 1), dedupe=True)
 
 
 def window_sizes(records: DataFrame) -> DataFrame:
@@ -289,9 +297,9 @@ def sample_audit(log: DataFrame, model_id: str, start, as_of, n: int,
         F.lit(0).alias("_group"),
         F.lit(n).alias("_n"),
     )
-    top = top_n_per_group(window, ["_group"], [F.col("row_key").desc()], "row_key", "_n", n)
-    return top.dropDuplicates(["row_key"]).select("row_key", "value", "model_id",
-                                                  "create_time_text")
+    top = top_n_per_group(window, ["_group"], [F.col("row_key").desc()], "row_key", "_n", n,
+                          dedupe=True)
+    return top.select("row_key", "value", "model_id", "create_time_text")
 
 
 # ---------------------------------------------------------------------------------------------

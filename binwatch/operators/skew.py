@@ -46,6 +46,7 @@ def top_n_per_group(
     max_limit: int,
     rank_col: str = "rank",
     salt_buckets: int = SALT_BUCKETS,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Keep the rows of each group whose dense rank by `order` is at most `limit_col`.
 
@@ -53,7 +54,8 @@ def top_n_per_group(
     distinct records. `max_limit` is a literal bound on every group's limit, which lets Spark
     cut each partition to the top rows before any shuffle. The group is first split into
     buckets by a hash of `identity`; the top rows of the whole group are among the top rows of
-    its buckets, so the result is exact.
+    its buckets, so the result is exact. With `dedupe`, only one row of each set of copies
+    is kept (`identity` must then be the last ordering column).
     """
     spark = df.sparkSession
     allow_group_limit(spark, max_limit)
@@ -63,8 +65,18 @@ def top_n_per_group(
         (F.col("_r") <= F.lit(max_limit)) & (F.col("_r") <= F.col(limit_col))
     )
     by_group = Window.partitionBy(*group_cols).orderBy(*order)
-    return (
+    top = (
         bucket_top.drop("_r", "_salt")
         .withColumn(rank_col, F.dense_rank().over(by_group))
         .where((F.col(rank_col) <= F.lit(max_limit)) & (F.col(rank_col) <= F.col(limit_col)))
     )
+    if not dedupe:
+        return top
+    # Copies arrive next to each other in the same order, so the previous row tells them
+    # apart; the window reuses the partitioning and order above, with no shuffle or sort.
+    previous = F.lag(F.col(identity)).over(by_group)
+    return (
+        top.withColumn("_previous", previous)
+        .where(F.coalesce(F.col("_previous") != F.col(identity), F.lit(True)))
+        .drop("_previous")
+    )
