@@ -2,17 +2,16 @@
 
 All three read each valid monitor's window through the same single scan as the monitoring
 job. Edges come from Spark's mergeable quantile sketch; shares from a hash sample taken at
-the scan; clusters from one-dimensional k-means run as a few distributed passes over the
-monitor values, which are written once to the shared folder so every pass reads them
-instead of the log.
+the scan; clusters from weighted value buckets that Spark aggregates and a per-monitor optimal split
+over them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from binwatch.functions.kmeans1d import CLUSTERS_SCHEMA, cluster_group
 from binwatch.functions.values import in_bin, is_finite, lookup_value, number_value
 from binwatch.operators.profiling import DECILES
 from binwatch.operators.sampling import (
@@ -88,69 +87,39 @@ def sampled_bin_shares(run: MonitorRun, log: DataFrame, fraction: float = 0.01,
     )
 
 
-CLUSTER_SCHEMA = T.StructType(
-    [
-        T.StructField("monitor_id", T.StringType()),
-        T.StructField("centers", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _assign(values: DataFrame, centers: DataFrame) -> DataFrame:
-    """Nearest center in one dimension: count the midpoints between sorted centers below x."""
-    mids = F.transform(
-        F.slice("centers", 1, F.size("centers") - 1),
-        lambda c, i: (c + F.element_at("centers", i + 2)) / 2,
-    )
-    return values.join(F.broadcast(centers), "monitor_id").withColumn(
-        "cluster", F.size(F.filter(mids, lambda m: m < F.col("x"))) + 1
-    )
+def value_clusters(run: MonitorRun, log: DataFrame, k: int = 5,
+                   max_buckets: int = 500) -> DataFrame:
+    """k groups of least within-group squared deviation per monitor, as proposed bins.
 
-
-def value_clusters(run: MonitorRun, log: DataFrame, work_dir: str, k: int = 5,
-                   iterations: int = 20, tolerance: float = 1e-9) -> DataFrame:
-    """k groups of least within-group squared deviation per monitor, by 1-D k-means.
-
-    Centers start at the group quantiles and move to their groups' means each pass; in one
-    dimension the groups are intervals, so each result row is a proposed bin [lo, hi] with its
-    count and squared deviation. Centers are a few numbers per monitor and go to every task.
+    Spark first reduces each monitor's values to at most `max_buckets` weighted points: its
+    distinct values when there are that few (the result is then the exact optimum), else
+    fine equal-frequency buckets from the quantile sketch, each carrying its count, sum and
+    sum of squares. The optimal split of those points into runs is then found per monitor by
+    dynamic programming, on a group whose size the bucket bound fixes.
     """
-    spark = log.sparkSession
     values = monitor_values(run, log)
-    values.write.mode("errorifexists").parquet(f"{work_dir}/values")
-    values = spark.read.parquet(f"{work_dir}/values")
-    qs = [(i + 0.5) / k for i in range(k)]
-    centers = values.groupBy("monitor_id").agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("x", qs, 10_000))).alias("centers")
+    shape = values.groupBy("monitor_id").agg(
+        F.count_distinct("x").alias("distinct_values"),
+        F.percentile_approx(
+            "x", [i / max_buckets for i in range(1, max_buckets)], 10 * max_buckets
+        ).alias("edges"),
     )
-    current = {r["monitor_id"]: list(r["centers"]) for r in centers.collect()}
-    for _ in range(iterations):
-        table = spark.createDataFrame(list(current.items()), CLUSTER_SCHEMA)
-        means = (
-            _assign(values, table).groupBy("monitor_id", "cluster").agg(F.avg("x").alias("c"))
-        ).collect()
-        moved = {m: list(c) for m, c in current.items()}
-        for r in means:
-            moved[r["monitor_id"]][r["cluster"] - 1] = r["c"]
-        moved = {m: sorted(c) for m, c in moved.items()}
-        shift = max(
-            (abs(a - b) for m in current for a, b in zip(current[m], moved[m])), default=0.0
-        )
-        current = moved
-        if shift <= tolerance:
-            break
-    table = spark.createDataFrame(list(current.items()), CLUSTER_SCHEMA)
-    assigned = _assign(values, table).withColumn(
-        "center", F.element_at("centers", F.col("cluster"))
+    n_monitors = run.window_count * 64
+    placed = values.join(broadcast_checked(shape, n_monitors), "monitor_id").withColumn(
+        "bucket",
+        F.when(F.col("distinct_values") <= max_buckets, F.col("x")).otherwise(
+            F.size(F.filter("edges", lambda e: e < F.col("x"))).cast("double")
+        ),
     )
-    return assigned.groupBy("monitor_id", "cluster").agg(
+    buckets = placed.groupBy("monitor_id", "bucket").agg(
+        F.count(F.lit(1)).cast("double").alias("w"),
+        F.sum("x").alias("s"),
+        F.sum(F.col("x") * F.col("x")).alias("q"),
         F.min("x").alias("lo"),
         F.max("x").alias("hi"),
-        F.avg("x").alias("mean"),
-        F.count(F.lit(1)).alias("records"),
-        F.sum((F.col("x") - F.col("center")) ** 2).alias("sse"),
-    ).select("monitor_id", F.col("cluster").cast("int"), "lo", "hi", "mean",
-             F.col("records").cast("long"), "sse")
+    )
+    return buckets.select("monitor_id", "w", "s", "q", "lo", "hi").groupBy(
+        "monitor_id").applyInPandas(cluster_group(k), CLUSTERS_SCHEMA)
 
 
 def suggested_bin_edges_approx_job(spark: SparkSession, tables_dir: str,
@@ -168,7 +137,5 @@ def sampled_bin_shares_approx_job(spark: SparkSession, tables_dir: str,
 
 def optimal_value_clusters_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                                k: int = 5) -> DataFrame:
-    from binwatch.sources.tables import new_work_dir
-
     run = plan_run(read_catalog(spark, tables_dir), as_of)
-    return value_clusters(run, read_log(spark, tables_dir), new_work_dir(spark, "clusters"), k)
+    return value_clusters(run, read_log(spark, tables_dir), k)
