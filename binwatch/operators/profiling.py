@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from binwatch.functions.times import arrival_ms, hour_timestamp, utc_date
 from binwatch.functions.values import is_finite, number_value, value_kind
 from binwatch.operators.catalog import active_monitors
-from binwatch.operators.skew import MAX_BROADCAST_ROWS, broadcast_checked, top_n_per_group
+from binwatch.operators.skew import broadcast_checked, top_n_per_group
 from binwatch.sources.tables import read_catalog, read_log, read_table
 
 VARIABLE_KEY = ["model_id", "direction", "variable"]
@@ -328,5 +328,3 @@ def score_log_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmonitored_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmonitored_traffic(read_log(spark, tables_dir), read_catalog(spark, tables_dir))
 
-
-__all__ = ["MAX_BROADCAST_ROWS"]

@@ -19,11 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwatch.functions.times import (
-    floor_hour_value,
-    lit_timestamp,
-    to_epoch_ms,
-)
+from binwatch.functions.times import floor_hour_value, to_epoch_ms
 from binwatch.operators.catalog import (
     INPUT_DIRECTION,
     compile_bins,
@@ -31,7 +27,7 @@ from binwatch.operators.catalog import (
     live_bins,
     valid_monitors,
 )
-from binwatch.operators.skew import MAX_BROADCAST_ROWS, broadcast_checked, top_n_per_group
+from binwatch.operators.skew import broadcast_checked, top_n_per_group
 from binwatch.sources.tables import Catalog, read_catalog, read_log
 
 DEFAULT_AS_OF = "2025-05-20 12:34:56"
@@ -60,6 +56,7 @@ class MonitorRun:
     input_vars: list[str]
     output_vars: list[str]
     bin_rows: int
+    end_list: list[int]
 
     @property
     def empty(self) -> bool:
@@ -153,6 +150,7 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
         input_vars=sorted(stats["inputs"] or []),
         output_vars=sorted(stats["outputs"] or []),
         bin_rows=bin_rows,
+        end_list=end_ms,
     )
 
 
@@ -248,6 +246,44 @@ def latest_window_sample(records: DataFrame, run: MonitorRun, by: str = "row_key
                            max(run.max_n, 1), dedupe=True)
 
 
+def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> DataFrame:
+    """Samples of every window of the run, from one scan of the log.
+
+    With several run times, a record belongs to every window ending after it, so joining it
+    to all of them would copy the log once per later run time. Instead each record gets the
+    segment between consecutive run times it falls in; the top N per (window start, segment)
+    are the only records that can reach any sample, and only those are spread to the run
+    times after their segment before the final top N per window.
+    """
+    if len(run.end_list) <= 1:
+        return latest_window_sample(window_records(log, run), run, by)
+    order = (
+        [F.col("row_key").desc()]
+        if by == "row_key"
+        else [F.col("create_time_ms").desc(), F.col("row_key").desc()]
+    )
+    base_cols = ["scan_model", "start_ms", "sample_size"]
+    base = broadcast_checked(run.windows.select(*base_cols).distinct(), run.window_count)
+    scanned = scan_for_run(log, run)
+    cond = (
+        (scanned["model_id"] == base["scan_model"])
+        & (scanned["create_time_ms"] > base["start_ms"])
+        & (scanned["create_time_ms"] < F.lit(run.max_end))
+    )
+    ends = F.array(*(F.lit(e).cast("long") for e in run.end_list))
+    records = scanned.join(base, cond).select(
+        *(base[c] for c in base_cols), "row_key", "create_time_ms", "inputs", "outputs"
+    ).withColumn("_seg", F.size(F.filter(ends, lambda e: e <= F.col("create_time_ms"))))
+    max_n = max(run.max_n, 1)
+    candidates = top_n_per_group(records, [*base_cols, "_seg"], order, "row_key",
+                                 "sample_size", max_n, dedupe=True).drop("rank")
+    spread = candidates.withColumn(
+        "_k", F.explode(F.sequence(F.col("_seg"), F.lit(len(run.end_list) - 1)))
+    ).withColumn("end_ms", F.element_at(ends, F.col("_k") + 1)).drop("_seg", "_k")
+    return top_n_per_group(spread, WINDOW_COLS, order, "row_key", "sample_size", max_n,
+                           dedupe=True)
+
+
 def window_sizes(records: DataFrame) -> DataFrame:
     """Distinct records per window. Spark aggregates (window, row_key) first, so a hot window
     is spread over many tasks before its final count."""
@@ -413,26 +449,3 @@ def sample_freshness_job(spark: SparkSession, tables_dir: str,
     run, log = _run(spark, tables_dir, as_of)
     return sample_freshness(run, log)
 
-
-__all__ = [
-    "DEFAULT_AS_OF",
-    "MAX_BROADCAST_ROWS",
-    "MonitorRun",
-    "WINDOW_COLS",
-    "hour_window",
-    "latest_sample",
-    "latest_window_sample",
-    "lit_timestamp",
-    "model_records",
-    "monitor_records",
-    "monitor_sample",
-    "passing_sample",
-    "plan_run",
-    "sample_audit",
-    "sample_freshness",
-    "sample_gate",
-    "sampled_windows",
-    "scan_for_run",
-    "window_records",
-    "window_sizes",
-]

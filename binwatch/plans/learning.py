@@ -101,11 +101,20 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
     for value, (lo, hi) in enumerate(periods):
         inside = (F.col("create_time_ms") >= lo) & (F.col("create_time_ms") < hi)
         label = F.when(inside, F.lit(float(value))).otherwise(label)
+    # Inputs are parsed to finite numbers before copies are dropped, so free text never
+    # travels through the shuffle.
     recs = distinct_records(
-        log.where(F.col("model_id").isNotNull()).select("row_key", "model_id",
-                                                         "create_time_ms", "inputs")
-    ).withColumn("label", label).where(F.col("label").isNotNull())
-    recs = recs.checkpoint(eager=True)
+        log.where(F.col("model_id").isNotNull()).withColumn("label", label)
+        .where(F.col("label").isNotNull())
+        .select(
+            "row_key", "model_id", "label",
+            F.map_filter(
+                F.transform_values("inputs", lambda k, v: number_value(v)),
+                lambda k, v: is_finite(v),
+            ).alias("xs"),
+            F.map_keys("inputs").alias("names"),
+        )
+    ).checkpoint(eager=True)
     sizes = recs.groupBy("model_id").agg(
         F.count_if(F.col("label") == 0).alias("ref_records"),
         F.count_if(F.col("label") == 1).alias("cur_records"),
@@ -113,7 +122,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
     eligible = (
         recs.join(sizes.where((F.col("ref_records") >= min_records)
                               & (F.col("cur_records") >= min_records)), "model_id", "left_semi")
-        .select("model_id", F.explode(F.map_keys("inputs")).alias("variable"))
+        .select("model_id", F.explode("names").alias("variable"))
         .distinct()
         .groupBy("model_id")
         .agg(F.sort_array(F.collect_list("variable")).alias("variables"))
@@ -126,14 +135,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
                             F.lit(None).cast("double").alias("auc"),
                             F.lit(None).cast("double").alias("drift_score"))
     models = [e["model_id"] for e in eligible]
-    # Each input is parsed once per record into a map of finite numbers.
-    parsed = recs.where(F.col("model_id").isin(models)).select(
-        "row_key", "model_id", "label",
-        F.map_filter(
-            F.transform_values("inputs", lambda k, v: number_value(v)),
-            lambda k, v: is_finite(v),
-        ).alias("xs"),
-    )
+    parsed = recs.where(F.col("model_id").isin(models))
     blocks = []
     for entry in sorted(eligible, key=lambda e: e["model_id"]):
         mine = F.col("model_id") == entry["model_id"]

@@ -34,9 +34,8 @@ from binwatch.operators.catalog import catalog_issues
 from binwatch.operators.sampling import (
     DEFAULT_AS_OF,
     MonitorRun,
-    latest_window_sample,
     plan_run,
-    window_records,
+    window_samples,
 )
 from binwatch.sources.cells import cells_to_records
 from binwatch.sources.results import ResultsTable
@@ -59,8 +58,7 @@ def result_rows(counts: DataFrame, created_at_ms: int | None = None) -> DataFram
 
 def monitor_counts(run: MonitorRun, log: DataFrame, by: str = "row_key") -> DataFrame:
     """Gated per-bin counts of a run, with the window columns kept."""
-    sample = latest_window_sample(window_records(log, run), run, by)
-    return gated(sample_bin_counts(run, sample))
+    return gated(sample_bin_counts(run, window_samples(log, run, by)))
 
 
 def bin_monitor(catalog: Catalog, log: DataFrame, as_of=DEFAULT_AS_OF, by: str = "row_key",
@@ -98,8 +96,8 @@ def bin_monitor_backfill(catalog: Catalog, log: DataFrame, first_day: str = "202
                          last_day: str = "2025-06-01") -> DataFrame:
     """Result rows for a run at midnight of every day in the range, in one plan.
 
-    Every (monitor, day) pair is its own window, so one scan of the log serves all days;
-    each window still keeps only its top N before the shuffle to its final task.
+    Every (monitor, day) pair is its own window, and one scan of the log serves all days:
+    each record is cut to the top N of its day before it is spread to the later days.
     """
     run = plan_run(catalog, day_range(first_day, last_day))
     return result_rows(monitor_counts(run, log))
@@ -158,8 +156,8 @@ def run_monitoring(spark: SparkSession, catalog: Catalog, log: DataFrame, result
     attempt = table.start(as_of_ms)
     table.write_rows(attempt, result_rows(monitor_counts(run, log), as_of_ms))
     side = f"{results_target}/_reports/attempt={attempt}"
-    catalog_issues(catalog).write.mode("overwrite").parquet(f"{side}/catalog_issues")
-    sample_value_errors(run, log).write.mode("overwrite").parquet(f"{side}/value_errors")
+    catalog_issues(catalog).write.mode("errorifexists").parquet(f"{side}/catalog_issues")
+    sample_value_errors(run, log).write.mode("errorifexists").parquet(f"{side}/value_errors")
     table.commit(attempt, as_of_ms)
     return RunReport(attempt, as_of_ms, f"{side}/catalog_issues", f"{side}/value_errors", stale)
 
