@@ -17,7 +17,6 @@ from binwatch.functions.times import hour_timestamp
 from binwatch.functions.values import (
     in_bin,
     is_number,
-    lookup_value,
     number_value,
     value_kind,
 )
@@ -27,6 +26,7 @@ from binwatch.operators.sampling import (
     MonitorRun,
     _run,
     latest_window_sample,
+    slot_value,
     passing_sample,
     window_records,
 )
@@ -38,7 +38,7 @@ def _valid():
 
 
 def _with_value(df: DataFrame) -> DataFrame:
-    raw = lookup_value("direction", "variable")
+    raw = slot_value()
     return df.withColumn("raw", raw).withColumn("x", number_value(F.col("raw")))
 
 
@@ -66,12 +66,13 @@ def gated(counts: DataFrame) -> DataFrame:
 def variable_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per passing monitor, each (direction, variable) its live bins name, and each sampled
     record: the raw value, its kind and its number."""
-    pairs = run.monitor_bins().select("monitor_id", "direction", "variable", *WINDOW_COLS)
+    pairs = run.monitor_bins().select("monitor_id", "direction", "variable", "var_index",
+                                      *WINDOW_COLS)
     pairs = pairs.distinct()
     sample = passing_sample(run, log)
     return (
         sample.join(F.broadcast(pairs) if run.bin_rows <= 200_000 else pairs, WINDOW_COLS)
-        .withColumn("raw", lookup_value("direction", "variable"))
+        .withColumn("raw", slot_value())
         .select(
             "monitor_id",
             "direction",

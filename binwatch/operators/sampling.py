@@ -7,8 +7,9 @@ greatest row keys, and it passes the gate when its window holds at least N recor
 Monitors with the same model, start, end and N share one window, so the log is joined to the
 distinct windows, not to every monitor. The windows table is catalog-sized; it is counted and
 broadcast only when small. The log is scanned once, with the model and time bounds of all
-windows pushed to the Parquet reader and the value maps cut down to the variables that the
-bins name, before any shuffle.
+windows pushed to the Parquet reader, and each record's value maps become one flat array of
+the variables the run reads (`vals`), before any shuffle; bins and monitors carry the slot
+of their variable (`var_index`).
 """
 
 from __future__ import annotations
@@ -137,6 +138,11 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
     scan_models = (
         sorted(stats["model_list"]) if stats["models"] <= MAX_PUSHED_MODELS else None
     )
+    input_vars = sorted(stats["inputs"] or [])
+    output_vars = sorted(stats["outputs"] or [])
+    slot = value_slot(input_vars, output_vars)
+    bins = bins.withColumn("var_index", slot(F.col("direction"), F.col("variable")))
+    monitors = monitors.withColumn("var_index", slot(F.col("direction"), F.col("variable")))
     bin_rows = bins.count() * len(end_ms)
     return MonitorRun(
         monitors=monitors,
@@ -147,8 +153,8 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
         min_start=stats["min_start"],
         max_end=stats["max_end"],
         scan_models=scan_models,
-        input_vars=sorted(stats["inputs"] or []),
-        output_vars=sorted(stats["outputs"] or []),
+        input_vars=input_vars,
+        output_vars=output_vars,
         bin_rows=bin_rows,
         end_list=end_ms,
     )
@@ -161,9 +167,39 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def _keep_keys(values: Column, names: list[str]) -> Column:
-    wanted = F.array(*(F.lit(n) for n in names)) if names else F.array().cast("array<string>")
-    return F.map_filter(values, lambda k, v: F.array_contains(wanted, k))
+def value_slot(input_vars: list[str], output_vars: list[str]):
+    """A function giving, for a (direction, variable) pair, its 1-based slot in `vals`.
+
+    Slots list the run's input variables, then its output variables; a pair the run does
+    not read has no slot (NULL), and its value is missing.
+    """
+    names = [("i", v) for v in input_vars] + [("o", v) for v in output_vars]
+    pairs = [x for i, (side, v) in enumerate(names, start=1)
+             for x in (F.lit(f"{side}\u0000{v}"), F.lit(i))]
+
+    def slot(direction: Column, variable: Column) -> Column:
+        if not pairs:
+            return F.lit(None).cast("int")
+        key = F.concat(F.when(direction == INPUT_DIRECTION, F.lit("i")).otherwise(F.lit("o")),
+                       F.lit("\u0000"), variable)
+        return F.try_element_at(F.create_map(*pairs), key)
+
+    return slot
+
+
+def value_array(run: MonitorRun, inputs: Column, outputs: Column) -> Column:
+    """The raw texts of the run's variables, one array slot per variable (see value_slot)."""
+    items = [F.try_element_at(inputs, F.lit(v)) for v in run.input_vars] + [
+        F.try_element_at(outputs, F.lit(v)) for v in run.output_vars
+    ]
+    return F.array(*items) if items else F.array().cast("array<string>")
+
+
+def slot_value(vals: Column | str = "vals", index: Column | str = "var_index") -> Column:
+    """The raw text in a record's value array for a variable's slot (NULL when absent)."""
+    v = F.col(vals) if isinstance(vals, str) else vals
+    i = F.col(index) if isinstance(index, str) else index
+    return F.when(i.isNotNull(), F.try_element_at(v, i))
 
 
 def scan_for_run(log: DataFrame, run: MonitorRun) -> DataFrame:
@@ -181,8 +217,7 @@ def scan_for_run(log: DataFrame, run: MonitorRun) -> DataFrame:
         "row_key",
         "model_id",
         "create_time_ms",
-        _keep_keys(F.col("inputs"), run.input_vars).alias("inputs"),
-        _keep_keys(F.col("outputs"), run.output_vars).alias("outputs"),
+        value_array(run, F.col("inputs"), F.col("outputs")).alias("vals"),
     )
 
 
@@ -215,7 +250,8 @@ def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
     if keep is not None:
         scanned = scanned.where(keep)
     if dedupe:
-        scanned = distinct_records(scanned)
+        # Copies are identical and the row holds no maps, so a hash distinct drops them.
+        scanned = scanned.distinct()
     windows = run.broadcast_windows().select(*WINDOW_COLS)
     cond = (
         (scanned["model_id"] == windows["scan_model"])
@@ -226,8 +262,7 @@ def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
         *(windows[c] for c in WINDOW_COLS),
         scanned["row_key"],
         scanned["create_time_ms"],
-        scanned["inputs"],
-        scanned["outputs"],
+        scanned["vals"],
     )
 
 
@@ -272,7 +307,7 @@ def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> Data
     )
     ends = F.array(*(F.lit(e).cast("long") for e in run.end_list))
     records = scanned.join(base, cond).select(
-        *(base[c] for c in base_cols), "row_key", "create_time_ms", "inputs", "outputs"
+        *(base[c] for c in base_cols), "row_key", "create_time_ms", "vals"
     ).withColumn("_seg", F.size(F.filter(ends, lambda e: e <= F.col("create_time_ms"))))
     max_n = max(run.max_n, 1)
     candidates = top_n_per_group(records, [*base_cols, "_seg"], order, "row_key",

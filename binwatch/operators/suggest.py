@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binwatch.functions.kmeans1d import CLUSTERS_SCHEMA, cluster_group
-from binwatch.functions.values import in_bin, is_finite, lookup_value, number_value
+from binwatch.functions.values import in_bin, is_finite, number_value
 from binwatch.operators.profiling import DECILES
 from binwatch.operators.sampling import (
     DEFAULT_AS_OF,
@@ -20,6 +20,7 @@ from binwatch.operators.sampling import (
     MonitorRun,
     plan_run,
     record_sample,
+    slot_value,
     window_records,
 )
 from binwatch.operators.skew import broadcast_checked
@@ -31,9 +32,9 @@ def monitor_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     records = window_records(log, run, dedupe=True)
     monitors = run.monitors.where(
         F.col("direction").isNotNull() & F.col("variable").isNotNull()
-    ).select("monitor_id", "direction", "variable", *WINDOW_COLS)
+    ).select("monitor_id", "direction", "variable", "var_index", *WINDOW_COLS)
     joined = records.join(broadcast_checked(monitors, run.window_count * 64), WINDOW_COLS)
-    x = number_value(lookup_value("direction", "variable"))
+    x = number_value(slot_value())
     return joined.select("monitor_id", "row_key", x.alias("x")).where(is_finite(F.col("x")))
 
 
@@ -74,7 +75,7 @@ def sampled_bin_shares(run: MonitorRun, log: DataFrame, fraction: float = 0.01,
     records = window_records(log, run, dedupe=True, keep=record_sample(fraction, seed))
     bins = run.monitor_bins(F.col("valid"))
     joined = records.join(bins, WINDOW_COLS).withColumn(
-        "x", number_value(lookup_value("direction", "variable"))
+        "x", number_value(slot_value())
     )
     usable = F.col("x").isNotNull() & ~F.isnan("x")
     counted = joined.groupBy("bin_id").agg(

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binwatch import schemas
 from binwatch.functions.times import arrival_ms, hour_timestamp, to_epoch_ms, utc_date
-from binwatch.functions.values import in_bin, lookup_value, number_value
+from binwatch.functions.values import in_bin, number_value
 from binwatch.operators.profiling import quarantine_reasons
 from binwatch.operators.sampling import (
     DEFAULT_AS_OF,
@@ -30,6 +30,7 @@ from binwatch.operators.sampling import (
     latest_window_sample,
     plan_run,
     scan_for_run,
+    slot_value,
 )
 from binwatch.operators.binning import gated, sample_bin_counts
 from binwatch.plans.monitoring import result_rows
@@ -268,7 +269,7 @@ def hourly_bin_counts_stream(stream: DataFrame, monitor_run: MonitorRun, run: St
     joined = (
         records.join(windows, cond)
         .join(monitor_run.monitor_bins(F.col("valid")), WINDOW_COLS)
-        .withColumn("x", number_value(lookup_value("direction", "variable")))
+        .withColumn("x", number_value(slot_value()))
     )
     counts = joined.groupBy("bin_id", hour_timestamp("create_time_ms").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(in_bin(F.col("x"))).alias("bin_count")
@@ -290,8 +291,7 @@ SAMPLE = T.StructType(
         )),
         T.StructField("row_key", T.StringType()),
         T.StructField("create_time_ms", T.LongType()),
-        T.StructField("inputs", schemas.VALUE_MAP),
-        T.StructField("outputs", schemas.VALUE_MAP),
+        T.StructField("vals", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -316,7 +316,7 @@ def sample_stream(stream: DataFrame, monitor_run: MonitorRun, run: StreamRun,
             & (scanned["create_time_ms"] < windows["end_ms"])
         )
         fresh = scanned.join(windows, cond).select(
-            *(windows[c] for c in WINDOW_COLS), "row_key", "create_time_ms", "inputs", "outputs"
+            *(windows[c] for c in WINDOW_COLS), "row_key", "create_time_ms", "vals"
         )
         current = current_sample(table)
         merged = latest_window_sample(current.unionByName(fresh), monitor_run).drop("rank")

@@ -12,9 +12,9 @@ from oracle import duck
 from pyspark.sql import functions as F
 
 from binwatch.functions.sql_text import kind, num
-from binwatch.functions.values import lookup_value, number_value
+from binwatch.functions.values import number_value
 from binwatch.operators import profiling, suggest
-from binwatch.operators.sampling import WINDOW_COLS, plan_run, window_records
+from binwatch.operators.sampling import WINDOW_COLS, plan_run, slot_value, window_records
 from binwatch.plans import monitoring
 from binwatch.sources.tables import read_catalog, read_log
 
@@ -114,7 +114,7 @@ def test_sampled_shares_within_bound(spark, tables):
     usable = {}
     joined = window_records(log, run, dedupe=True).join(run.monitor_bins(F.col("valid")),
                                                         WINDOW_COLS)
-    x = number_value(lookup_value("direction", "variable"))
+    x = number_value(slot_value())
     for r in joined.groupBy("bin_id").agg(
             F.count_if(x.isNotNull() & ~F.isnan(x)).alias("u")).collect():
         usable[r["bin_id"]] = r["u"]
