@@ -19,7 +19,7 @@ from binwatch.functions.values import is_finite, number_value
 from binwatch.operators.profiling import finite_values
 from binwatch.operators.sampling import distinct_records
 from binwatch.operators.skew import broadcast_checked
-from binwatch.sources.tables import read_log
+from binwatch.sources.tables import checkpointed, read_log
 
 # ---------------------------------------------------------------------------------------------
 # Hourly volume baseline
@@ -103,7 +103,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
         label = F.when(inside, F.lit(float(value))).otherwise(label)
     # Inputs are parsed to finite numbers before copies are dropped, so free text never
     # travels through the shuffle.
-    recs = distinct_records(
+    recs = checkpointed(distinct_records(
         log.where(F.col("model_id").isNotNull()).withColumn("label", label)
         .where(F.col("label").isNotNull())
         .select(
@@ -114,7 +114,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
             ).alias("xs"),
             F.map_keys("inputs").alias("names"),
         )
-    ).checkpoint(eager=True)
+    ))
     sizes = recs.groupBy("model_id").agg(
         F.count_if(F.col("label") == 0).alias("ref_records"),
         F.count_if(F.col("label") == 1).alias("cur_records"),
@@ -144,9 +144,9 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
             x = F.try_element_at("xs", F.lit(name))
             blocks.append(F.when(mine, F.coalesce(x, F.lit(0.0))).otherwise(F.lit(0.0)))
             blocks.append(F.when(mine & x.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    table = parsed.select(
+    table = checkpointed(parsed.select(
         "row_key", "model_id", "label", array_to_vector(F.array(*blocks)).alias("features")
-    ).checkpoint(eager=True)
+    ))
     held_out = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
     fitted = LogisticRegression(maxIter=30, regParam=0.001, fitIntercept=False).fit(
         table.where(~held_out)

@@ -39,7 +39,7 @@ from binwatch.operators.sampling import (
 )
 from binwatch.sources.cells import cells_to_records
 from binwatch.sources.results import ResultsTable
-from binwatch.sources.tables import Catalog, read_catalog, read_cells, read_log
+from binwatch.sources.tables import Catalog, checkpointed, read_catalog, read_cells, read_log
 
 
 def result_rows(counts: DataFrame, created_at_ms: int | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def run_backfill(spark: SparkSession, catalog: Catalog, log: DataFrame, results_
     rows = result_rows(monitor_counts(run, log)).withColumn(
         "_as_of_ms", F.unix_millis("created_at")
     )
-    staged = rows.checkpoint(eager=True)
+    staged = checkpointed(rows)
     for day in todo:
         table.append(staged.where(F.col("_as_of_ms") == day).drop("_as_of_ms"), day)
     return todo
