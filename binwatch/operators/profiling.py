@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from binwatch.functions.times import arrival_ms, hour_timestamp, utc_date
 from binwatch.functions.values import is_finite, number_value, value_kind
 from binwatch.operators.catalog import active_monitors
+from binwatch.operators.sampling import spread_small_input
 from binwatch.operators.skew import broadcast_checked, top_n_per_group
 from binwatch.sources.tables import read_catalog, read_log, read_table
 
@@ -23,8 +24,10 @@ DEFAULT_LATE_MS = 3_600_000
 
 def variable_rows(log: DataFrame, with_raw: bool = True) -> DataFrame:
     """One row per (record row, direction, variable) with the raw value, its kind and number."""
+    narrow = spread_small_input(log.select("row_key", "model_id", "inputs", "outputs"))
+
     def side(col: str, direction: str) -> DataFrame:
-        return log.select(
+        return narrow.select(
             "row_key",
             "model_id",
             F.lit(direction).alias("direction"),

@@ -213,12 +213,28 @@ def scan_for_run(log: DataFrame, run: MonitorRun) -> DataFrame:
     )
     if run.scan_models is not None:
         cond = cond & F.col("model_id").isin(run.scan_models)
-    return log.where(cond).select(
+    scanned = log.where(cond).select(
         "row_key",
         "model_id",
         "create_time_ms",
         value_array(run, F.col("inputs"), F.col("outputs")).alias("vals"),
     )
+    return spread_small_input(scanned)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer splits than that.
+
+    A log exported as a few large row groups is read by a few tasks; the narrow rows they
+    produce are then redistributed so the window join and the first top-N run everywhere.
+    A large log already has many more splits than cores, and is left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def distinct_records(log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from binwatch.functions.isotonic import BAND_SCHEMA, calibrate_bands
 from binwatch.functions.times import HOUR_MS, to_epoch_ms
 from binwatch.functions.values import is_finite, number_value
 from binwatch.operators.profiling import finite_values
-from binwatch.operators.sampling import distinct_records
+from binwatch.operators.sampling import distinct_records, spread_small_input
 from binwatch.operators.skew import broadcast_checked
 from binwatch.sources.tables import checkpointed, read_log
 
@@ -103,7 +103,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
         label = F.when(inside, F.lit(float(value))).otherwise(label)
     # Inputs are parsed to finite numbers before copies are dropped, so free text never
     # travels through the shuffle.
-    recs = checkpointed(distinct_records(
+    recs = checkpointed(distinct_records(spread_small_input(
         log.where(F.col("model_id").isNotNull()).withColumn("label", label)
         .where(F.col("label").isNotNull())
         .select(
@@ -114,7 +114,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
             ).alias("xs"),
             F.map_keys("inputs").alias("names"),
         )
-    ))
+    )))
     sizes = recs.groupBy("model_id").agg(
         F.count_if(F.col("label") == 0).alias("ref_records"),
         F.count_if(F.col("label") == 1).alias("cur_records"),

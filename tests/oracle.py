@@ -53,12 +53,35 @@ def duck_rows(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
 
 
+def _exact_part(row: tuple) -> tuple:
+    return tuple(v for v in row if not isinstance(v, float) or math.isinf(v))
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _tolerant_equal(got: Counter, expected: Counter) -> bool:
+    """Equal up to float rounding: rows paired by their non-float fields, floats close."""
+    if sum(got.values()) != sum(expected.values()):
+        return False
+    left = sorted(got.elements(), key=lambda r: repr(_exact_part(r)))
+    right = sorted(expected.elements(), key=lambda r: repr(_exact_part(r)))
+    return all(_close(a, b) for a, b in zip(left, right))
+
+
 def compare(df, con, sql: str) -> tuple[bool, str]:
     cols, expected = duck_rows(con, sql)
     if list(df.columns) != cols:
         return False, f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
-    if got == expected:
+    if got == expected or _tolerant_equal(got, expected):
         return True, f"{sum(got.values())} rows"
     missing = expected - got
     extra = got - expected
