@@ -19,19 +19,17 @@ from binwatch.operators.dates import expiry_ms
 from binwatch.sources.tables import read_log
 
 PARTITION_COLUMNS = ["scoring_date", "model_id"]
-# Files per (date, model) folder: a busy model's day is split over this many writer tasks.
-FILES_PER_PARTITION = 4
 
 
 def write_partitioned(df: DataFrame, target: str) -> None:
-    """Write by scoring date and model, each folder from a few tasks rather than from all.
+    """Write by scoring date and model, each folder from as few tasks as its size needs.
 
-    Rows are shuffled on the partition columns plus a small hash of the row key, so a busy
-    model's day is spread over FILES_PER_PARTITION tasks and no task opens every folder.
+    The rebalance hint lets adaptive execution split a busy model's day over several tasks
+    and pack small (date, model) folders together, so no task holds a skewed folder alone
+    and small folders do not turn into many small files.
     """
-    salt = F.pmod(F.xxhash64("row_key"), F.lit(FILES_PER_PARTITION))
     (
-        df.repartition(*PARTITION_COLUMNS, salt)
+        df.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
