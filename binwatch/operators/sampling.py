@@ -81,7 +81,7 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
     """Build the catalog side of a run for one or more run times.
 
     scan_model 'own' reads each monitor's own child model; 'first' reads, for all monitors of
-    a parent, the child model of the parent's first monitor, as the original job did.
+    a parent, the child model of the parent's first monitor (the legacy scan order).
     """
     ends = as_of if isinstance(as_of, (list, tuple)) else [as_of]
     end_ms = sorted({floor_hour_value(to_epoch_ms(e)) for e in ends})
