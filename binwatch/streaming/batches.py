@@ -74,6 +74,16 @@ class BatchTable:
             "attempt"
         )
 
+    def newest_batch(self) -> DataFrame:
+        """Rows of the newest committed batch only; reads just that batch's folder."""
+        last = self.commits().orderBy(F.col("batch").desc()).limit(1).collect()
+        if not last:
+            return self.spark.createDataFrame([], self.schema)
+        batch, attempt = last[0]["batch"], last[0]["attempt"]
+        return self.spark.read.schema(self.schema).parquet(
+            f"{self.path}/data/batch={batch}/attempt={attempt}"
+        )
+
     def latest(self, key: list[str]) -> DataFrame:
         """The row of the newest committed batch for each key."""
         order = Window.partitionBy(*key).orderBy(F.col("batch").desc())

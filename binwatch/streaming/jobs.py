@@ -327,10 +327,8 @@ def sample_stream(stream: DataFrame, monitor_run: MonitorRun, run: StreamRun,
 
 
 def current_sample(table: BatchTable) -> DataFrame:
-    """The newest committed sample version."""
-    rows = table.read()
-    newest = rows.agg(F.max("batch").alias("batch"))
-    return rows.join(newest, "batch").drop("batch")
+    """The newest committed sample version (one folder; older versions are not read)."""
+    return table.newest_batch()
 
 
 # ---------------------------------------------------------------------------------------------
