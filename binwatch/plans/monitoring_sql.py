@@ -69,3 +69,11 @@ SELECT bin_id, make_timestamp(hour_ms * 1000) AS hour,
        CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) FILTER (WHERE {in_bin('x')}) AS BIGINT) AS bin_count
 FROM pairs GROUP BY bin_id, hour_ms"""
+
+FIRST_AS_OF = "2025-05-01 00:00:00"
+
+BIN_COUNT_DELTA_SQL = f"""
+SELECT COALESCE(a.bin_id, b.bin_id) AS bin_id, a.bin_count AS count_1, b.bin_count AS count_2,
+       b.bin_count - a.bin_count AS delta
+FROM ({_results(floor_hour_value(to_epoch_ms(FIRST_AS_OF)), FIRST_AS_OF)}) a
+FULL OUTER JOIN ({BIN_MONITOR_SQL}) b ON a.bin_id = b.bin_id"""
