@@ -1,16 +1,16 @@
-"""Encode texts with a `tokenizers` vocabulary piece by piece.
+"""Encode texts piece by piece, with a memo of the pieces seen.
 
 A text may be cut before every run of white space that follows other characters: neither the
 normaliser nor the pre-tokeniser of the supported vocabularies joins characters across such
 a place, so the pieces' ids in order are the text's ids. Corpora repeat their pieces, so most
-of them come from a memo of bounded size and only new ones are sent to the library.
+of them come from a memo of bounded size and only new ones are encoded.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,22 +26,25 @@ TOGETHER = 4096
 
 
 class PieceEncoder:
-    """ids(texts) gives each text's ids as little-endian uint32 bytes; counts(texts) their number."""
-
-    def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.drops_space = not self.tokenizer.encode(" \n ", add_special_tokens=False).ids
+    """ids(texts) gives each text's ids as little-endian uint32 bytes; counts(texts) their number.
+
+    `encode` gives the ids of each piece in a list. With `drops_space` white space has no ids,
+    so the pieces are the words alone. Use one encoder for ids and another for counts.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[np.ndarray]], drops_space: bool):
+        self.encode = encode
+        self.drops_space = drops_space
         self.memo: dict[str, bytes | int] = {}
         self.long: list[str] = []  # pieces to forget after the texts at hand
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        return [b"".join(map(self.memo.__getitem__, p)) for p in self._known(texts, np.ndarray.tobytes)]
+        known = self._known(texts, np.ndarray.tobytes)
+        return [b"".join(map(self.memo.__getitem__, pieces)) for pieces in known]
 
     def counts(self, texts: list[str | None]) -> list[int]:
-        return [sum(map(self.memo.__getitem__, p)) for p in self._known(texts, len)]
+        known = self._known(texts, len)
+        return [sum(map(self.memo.__getitem__, pieces)) for pieces in known]
 
     def _pieces(self, text: str | None) -> list[str]:
         if not text:
@@ -50,10 +53,11 @@ class PieceEncoder:
             return [text]
         return text.split() if self.drops_space else PIECE.findall(text)
 
-    def _known(self, texts: list[str | None], value) -> list[list[str]]:
+    def _known(self, texts: list[str | None], value: Callable) -> list[list[str]]:
         """The texts' pieces, after every one of them has its value in the memo."""
         for piece in self.long:
             del self.memo[piece]
+        self.long = []
         if len(self.memo) > MEMO_PIECES:
             self.memo.clear()
         pieces = [self._pieces(t) for t in texts]
@@ -61,19 +65,24 @@ class PieceEncoder:
         for p in pieces:
             found.update(p)
         new = [p for p in found if p not in self.memo]
+        for piece, ids in zip(new, self.encode(new), strict=True):
+            self.memo[piece] = value(ids)
         self.long = [p for p in new if len(p) > LONGEST_KEPT]
-        self.memo.update(zip(new, map(value, self._encode(new)), strict=True))
         return pieces
 
-    def _encode(self, pieces: list[str]) -> Iterator[np.ndarray]:
-        for start in range(0, len(pieces), TOGETHER):
-            found = self.tokenizer.encode_batch_fast(
-                pieces[start : start + TOGETHER], add_special_tokens=False
-            )
-            yield from (np.array(e.ids, np.uint32) for e in found)
-
 
 @lru_cache(maxsize=2)
-def piece_encoder(vocabulary: str, purpose: str) -> PieceEncoder:
-    """One encoder per Python worker, vocabulary and purpose ('ids' or 'counts')."""
-    return PieceEncoder(vocabulary)
+def library_encoder(vocabulary: str, purpose: str) -> PieceEncoder:
+    """The `tokenizers` library's encoder, one per Python worker and purpose ('ids', 'counts')."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(pieces: list[str]) -> Iterator[np.ndarray]:
+        for start in range(0, len(pieces), TOGETHER):
+            group = pieces[start : start + TOGETHER]
+            for found in tokenizer.encode_batch_fast(group, add_special_tokens=False):
+                yield np.array(found.ids, np.uint32)
+
+    return PieceEncoder(encode, drops_space=not tokenizer.encode(" \n ", add_special_tokens=False).ids)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binwatch.llm.batches import read_texts, slices, tokenizer_file
-from binwatch.llm.piece_encoder import piece_encoder
+from binwatch.llm.piece_encoder import library_encoder
 
 CONTEXT_TOKENS = 2048
 
@@ -29,7 +29,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = CONTEXT_TOK
     vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(vocabulary, "counts")
+        encoder = library_encoder(vocabulary, "counts")
         for part in slices(batches):
             texts = part.column("text")
             sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
