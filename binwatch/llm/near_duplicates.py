@@ -36,7 +36,7 @@ NEIGHBOURS = 256
 LIKELY = 0.62
 FORESTS = 3
 #: Set elements that one task compares at a time; larger groups are split.
-BUCKET_ELEMENTS = 1_000_000
+BUCKET_ELEMENTS = 100_000
 
 MIX = np.random.default_rng(11).integers(1, 1 << 63, 2 * HASHES + WORDS, np.uint64) | np.uint64(1)
 
