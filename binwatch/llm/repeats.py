@@ -30,7 +30,7 @@ CHOICES = LENGTH - GRAM + 1  # grams in a string
 #: String starts looked at together; their number fits into PLACE_BITS.
 BLOCK = 1 << 20
 PLACE_BITS = np.uint64(21)
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
 SPAN = "doc long, start long, stop long"
 
