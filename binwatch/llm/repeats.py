@@ -308,7 +308,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     grams = filed_stretches(docs).groupBy("gram").agg(
         F.count("*").alias("found"), F.min("content").alias("low"), F.max("content").alias("high")
     )
-    again = grams.where("found > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"))
+    again = checkpointed(
+        grams.where("found > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"))
+    )  # read back, so that the join below is free to split a common gram
     filed = checkpointed(filed_stretches(docs).join(again, "gram"))
     differing = filed.where("differ")
     kinds = checkpointed(
