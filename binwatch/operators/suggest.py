@@ -24,7 +24,11 @@ from binwatch.operators.sampling import (
     window_records,
 )
 from binwatch.operators.skew import broadcast_checked
-from binwatch.sources.tables import read_catalog, read_log
+from binwatch.sources.tables import checkpointed, read_catalog, read_log
+
+#: Each cut narrows a bucket to a sixteenth, so this many tell apart any values that differ by more
+#: than one part in 2**56 of their range.
+MAX_CUTS = 15
 
 
 def monitor_values(run: MonitorRun, log: DataFrame) -> DataFrame:
@@ -39,8 +43,15 @@ def monitor_values(run: MonitorRun, log: DataFrame) -> DataFrame:
 
 
 def number_text(x: Column) -> Column:
-    """A double as short decimal text: Spark's shortest form, without a trailing '.0'."""
-    return F.regexp_replace(x.cast("string"), r"\.0$", "")
+    """A double as its shortest decimal text that reads back the same, without an exponent.
+
+    Spark's own text is the shortest but uses exponents for large and small numbers; as a decimal
+    it has the same digits written out. Beyond 38 digits the exponent stays.
+    """
+    short = x.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    plain = F.when(short.contains("E") & (plain.try_cast("double") == x), plain).otherwise(short)
+    return F.regexp_replace(plain, r"\.0$", "")
 
 
 def suggested_bin_edges(run: MonitorRun, log: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -88,39 +99,57 @@ def sampled_bin_shares(run: MonitorRun, log: DataFrame, fraction: float = 0.01,
     )
 
 
-def value_clusters(run: MonitorRun, log: DataFrame, k: int = 5,
-                   max_buckets: int = 500) -> DataFrame:
-    """k groups of least within-group squared deviation per monitor, as proposed bins.
+def cluster_values(values: DataFrame, k: int = 5, tolerance: float = 1e-4) -> DataFrame:
+    """k groups of least within-group squared deviation of the values (monitor_id, x) per monitor.
 
-    Spark first reduces each monitor's values to at most `max_buckets` weighted points: its
-    distinct values when there are that few (the result is then the exact optimum), else
-    fine equal-frequency buckets from the quantile sketch, each carrying its count, sum and
-    sum of squares. The optimal split of those points into runs is then found per monitor by
-    dynamic programming, on a group whose size the bucket bound fixes.
+    Values are gathered in buckets, between which the optimal split is found by dynamic programming.
+    Buckets with the largest inner deviation are cut into sixteen parts until the inner deviation of
+    a monitor's buckets is at most `tolerance` of the result's. The result then exceeds the
+    least possible deviation by less than 5 tolerance**0.5, 5% by default, whatever the number of
+    values; where each value has a bucket of its own it is the optimum. Only values of monitors
+    that are not yet that close are looked at again.
     """
-    values = monitor_values(run, log)
-    shape = values.groupBy("monitor_id").agg(
-        F.count_distinct("x").alias("distinct_values"),
-        F.percentile_approx(
-            "x", [i / max_buckets for i in range(1, max_buckets)], 10 * max_buckets
-        ).alias("edges"),
-    )
-    n_monitors = run.window_count * 64
-    placed = values.join(broadcast_checked(shape, n_monitors), "monitor_id").withColumn(
-        "bucket",
-        F.when(F.col("distinct_values") <= max_buckets, F.col("x")).otherwise(
-            F.size(F.filter("edges", lambda e: e < F.col("x"))).cast("double")
-        ),
-    )
-    buckets = placed.groupBy("monitor_id", "bucket").agg(
-        F.count(F.lit(1)).cast("double").alias("w"),
-        F.sum("x").alias("s"),
-        F.sum(F.col("x") * F.col("x")).alias("q"),
-        F.min("x").alias("lo"),
-        F.max("x").alias("hi"),
+    open_values = checkpointed(
+        values.groupBy("monitor_id", "x").agg(F.count(F.lit(1)).cast("double").alias("n"))
+        .withColumn("bucket", F.lit(0).cast("long"))
     )
-    return buckets.select("monitor_id", "w", "s", "q", "lo", "hi").groupBy(
-        "monitor_id").applyInPandas(cluster_group(k), CLUSTERS_SCHEMA)
+    done = None
+    for last in (False,) * (MAX_CUTS - 1) + (True,):
+        x, n = F.col("x"), F.col("n")
+        buckets = checkpointed(open_values.groupBy("monitor_id", "bucket").agg(
+            F.sum("n").alias("w"), F.sum(n * x).alias("s"), F.sum(n * x * x).alias("q"),
+            F.min("x").alias("lo"), F.max("x").alias("hi"),
+        ).withColumn("inner", F.when(F.col("lo") < F.col("hi"), F.greatest(
+            F.col("q") - F.col("s") * F.col("s") / F.col("w"), F.lit(0.0))).otherwise(0.0)))
+        groups = checkpointed(buckets.select("monitor_id", "w", "s", "q", "lo", "hi").groupBy(
+            "monitor_id").applyInPandas(cluster_group(k), CLUSTERS_SCHEMA))
+        total = groups.groupBy("monitor_id").agg(F.sum("sse").alias("total"))
+        size = buckets.groupBy("monitor_id").agg(
+            F.sum("inner").alias("within"), F.count(F.lit(1)).alias("buckets")
+        )
+        allowed = F.col("total") * tolerance
+        coarse = size.join(total, "monitor_id").where((F.col("within") > allowed) & F.lit(not last)).select(
+            "monitor_id", (allowed / (2 * F.col("buckets"))).alias("least")
+        )
+        coarse = checkpointed(coarse)
+        close = groups.join(coarse, "monitor_id", "left_anti")
+        done = close if done is None else done.unionByName(close)
+        if coarse.isEmpty():
+            break
+        wide = buckets.join(coarse, "monitor_id").select(
+            "monitor_id", "bucket", "lo", "hi", (F.col("inner") > F.col("least")).alias("cut")
+        )
+        part = F.least(F.floor((x - F.col("lo")) / (F.col("hi") - F.col("lo")) * 16), F.lit(15))
+        open_values = checkpointed(open_values.join(wide, ["monitor_id", "bucket"]).select(
+            "monitor_id", "x", "n",
+            (F.col("bucket") * 16 + F.when(F.col("cut"), part).otherwise(0)).cast("long").alias("bucket"),
+        ))
+    return done
+
+
+def value_clusters(run: MonitorRun, log: DataFrame, k: int = 5, tolerance: float = 1e-4) -> DataFrame:
+    """The groups of each monitor's window values, as proposed bins."""
+    return cluster_values(monitor_values(run, log).select("monitor_id", "x"), k, tolerance)
 
 
 def suggested_bin_edges_approx_job(spark: SparkSession, tables_dir: str,

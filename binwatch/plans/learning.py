@@ -31,7 +31,9 @@ def volume_anomalies(log: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     Every hour between a model's first and last scored hour is present (empty hours count 0).
     The usual volume of an hour is the mean of the same weekday and hour in the other weeks,
-    and its spread their standard deviation; z is the distance in those units.
+    and its spread their standard deviation; z is the distance in those units. The spread counts as
+    no less than the root of the usual volume (at least 1), as counts vary by that much by chance;
+    so a jump after hours of constant volume is flagged too.
     """
     recs = (
         log.where(F.col("model_id").isNotNull() & F.col("create_time_ms").isNotNull())
@@ -64,7 +66,7 @@ def volume_anomalies(log: DataFrame, threshold: float = 3.0) -> DataFrame:
     mean = (F.col("s") - F.col("records")) / n_other
     var = ((F.col("ss") - F.col("records") ** 2) - n_other * mean * mean) / (n_other - 1)
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    z = F.when(std > 0, (F.col("records") - mean) / std)
+    z = (F.col("records") - mean) / F.greatest(std, F.sqrt(F.greatest(mean, F.lit(1.0))))
     return joined.select(
         "model_id",
         hour.alias("hour"),
@@ -82,7 +84,7 @@ def volume_anomalies(log: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-01",
-                      cur_start="2025-05-01", cur_end="2025-06-01", min_records: int = 20,
+                      cur_start="2025-05-01", cur_end="2025-06-01",
                       test_share: float = 0.3, seed: int = 7, buckets: int = 10_000) -> DataFrame:
     """Per model, how well a classifier tells current-period records from reference ones.
 
@@ -92,7 +94,8 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
     so the fit separates by model. It is trained on a hash split of the records and scored on
     the held-out part; the AUC per model comes from score counts in fine buckets, so no model's
     records are sorted together. drift_score = 2 * AUC - 1, floored at 0: 0 means no
-    detectable change, 1 fully separable periods.
+    detectable change, 1 fully separable periods. Both are NULL only where a period has no record,
+    in all or among those held out; read scores of few records with their counts.
     """
     spark = log.sparkSession
     periods = [(to_epoch_ms(ref_start), to_epoch_ms(ref_end)),
@@ -120,8 +123,7 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
         F.count_if(F.col("label") == 1).alias("cur_records"),
     )
     eligible = (
-        recs.join(sizes.where((F.col("ref_records") >= min_records)
-                              & (F.col("cur_records") >= min_records)), "model_id", "left_semi")
+        recs.join(sizes.where("ref_records > 0 and cur_records > 0"), "model_id", "left_semi")
         .select("model_id", F.explode("names").alias("variable"))
         .distinct()
         .groupBy("model_id")
@@ -188,34 +190,36 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
 def record_outliers(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per record, how far its inputs lie from its model's typical values.
 
-    Each input variable of a model gets a robust center and scale (median and 1.4826 times
-    the median absolute deviation, from Spark's quantile sketch); a record's score is its
-    largest robust z over its finite inputs, with the variable that gives it.
+    Each input variable of a model gets a robust center and scale: the median and 1.4826 times the
+    median absolute deviation, from Spark's quantile sketch. Where more than half of the values are
+    equal that deviation is 0, and 1.2533 times the mean absolute deviation takes its place; both
+    estimate a standard deviation. A record's score is its largest distance in these units over
+    its finite inputs, with the variable that gives it. Records without finite inputs have no
+    score and 0 variables_scored.
     """
     values = finite_values(log).where(F.col("direction") == "1")
     medians = values.groupBy("model_id", "variable").agg(
         F.percentile_approx("x", 0.5, accuracy).alias("median")
     )
     n_stats = medians.count()
+    off = F.abs(F.col("x") - F.col("median"))
     with_median = values.join(broadcast_checked(medians, n_stats), ["model_id", "variable"])
-    mads = with_median.groupBy("model_id", "variable").agg(
+    scales = with_median.groupBy("model_id", "variable").agg(
         F.first("median").alias("median"),
-        F.percentile_approx(F.abs(F.col("x") - F.col("median")), 0.5, accuracy).alias("mad"),
+        F.percentile_approx(off, 0.5, accuracy).alias("mad"),
+        F.avg(off).alias("mean_off"),
+    ).withColumn("scale", F.when(F.col("mad") > 0, 1.4826 * F.col("mad")).otherwise(1.2533 * F.col("mean_off")))
+    scored = values.join(broadcast_checked(scales, n_stats), ["model_id", "variable"]).withColumn(
+        "z", F.when(off > 0, off / F.col("scale")).otherwise(0.0)
     )
-    scored = values.join(broadcast_checked(mads, n_stats), ["model_id", "variable"]).withColumn(
-        "z",
-        F.when(F.col("mad") > 0, F.abs(F.col("x") - F.col("median")) / (1.4826 * F.col("mad")))
-        .when(F.col("x") == F.col("median"), F.lit(0.0))
-        .otherwise(F.lit(float("inf"))),
-    )
-    best = scored.groupBy("model_id", "row_key").agg(
-        F.max_by(F.struct("z", "variable"), "z").alias("top"),
+    best = scored.groupBy("row_key").agg(
+        F.max_by(F.struct("z", "variable"), F.struct("z", "variable")).alias("top"),
         F.count(F.lit(1)).alias("variables_scored"),
     )
-    return best.select(
+    return log.select("row_key", "model_id").distinct().join(best, "row_key", "left").select(
         "row_key", "model_id", F.col("top.z").alias("score"),
         F.col("top.variable").alias("top_variable"),
-        F.col("variables_scored").cast("long"),
+        F.coalesce("variables_scored", F.lit(0)).cast("long").alias("variables_scored"),
     )
 
 

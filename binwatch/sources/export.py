@@ -8,17 +8,22 @@ version is written beside the old one and the caller switches readers to it.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from binwatch import schemas
 from binwatch.functions.times import utc_date
 from binwatch.operators.dates import expiry_ms
-from binwatch.sources.tables import read_log
-
-PARTITION_COLUMNS = ["scoring_date", "model_id"]
+#: Folder names are text, from which a reader may guess another type and in which an empty id is
+#: the same as none. So the model's folder has a column of its own, and model_id stays in the rows.
+PARTITION_COLUMNS = ["scoring_date", "model_folder"]
+CURATED_LOG = T.StructType([*schemas.SCORE_LOG.fields, T.StructField("scoring_date", T.DateType())])
+FOOTERS_AT_ONCE = 32
 
 
 def write_partitioned(df: DataFrame, target: str) -> None:
@@ -29,13 +34,19 @@ def write_partitioned(df: DataFrame, target: str) -> None:
     and small folders do not turn into many small files.
     """
     (
-        df.hint("rebalance", *PARTITION_COLUMNS)
+        df.withColumn("model_folder", F.col("model_id"))
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(target)
     )
 
 
+def read_curated(spark: SparkSession, target: str) -> DataFrame:
+    """A log written by `write_partitioned`, with its values exactly as they were."""
+    return spark.read.schema(CURATED_LOG).parquet(target)
+
+
 def _files(spark: SparkSession, folder: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -59,17 +70,23 @@ class LoadReport:
     rejected: list[str]
 
 
-def check_export_files(spark: SparkSession, export: str) -> LoadReport:
-    """Split export files into those with exactly the declared schema and the rest.
+def check_files(spark: SparkSession, paths: list[str]) -> LoadReport:
+    """Split log files into those with exactly the declared schema and the rest.
 
-    Only Parquet footers are read, so this costs one small read per file.
+    Only Parquet footers are read, many at a time.
     """
     expected = [(f.name, f.dataType) for f in schemas.SCORE_LOG.fields]
-    accepted, rejected = [], []
-    for path in _files(spark, export):
-        found = [(f.name, f.dataType) for f in spark.read.parquet(path).schema.fields]
-        (accepted if found == expected else rejected).append(path)
-    return LoadReport(accepted, rejected)
+
+    def fits(path: str) -> bool:
+        return [(f.name, f.dataType) for f in spark.read.parquet(path).schema.fields] == expected
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        verdicts = list(zip(paths, pool.map(fits, paths), strict=True))
+    return LoadReport([p for p, ok in verdicts if ok], [p for p, ok in verdicts if not ok])
+
+
+def check_export_files(spark: SparkSession, export: str) -> LoadReport:
+    return check_files(spark, _files(spark, export))
 
 
 def curate_log(log: DataFrame) -> DataFrame:
@@ -89,7 +106,7 @@ def score_log_load(spark: SparkSession, export: str, target: str | None = None
     curated = curate_log(log)
     if target is not None:
         write_partitioned(curated, target)
-        curated = spark.read.parquet(target).select(*schemas.LOG_COLUMNS, "scoring_date")
+        curated = read_curated(spark, target)
     return curated, report
 
 
@@ -105,11 +122,13 @@ def upsert_records(existing: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def retained_records(log: DataFrame, as_of_ms: int, days: int = 30) -> DataFrame:
-    """Distinct records whose retention has not expired at as_of; records without time stay."""
-    recs = log.dropDuplicates(["row_key"])
+    """Distinct records whose retention has not expired at as_of; records without time stay.
+
+    Copies of a record are identical, so expired rows go before copies are looked for.
+    """
     ms = F.col("create_time_ms")
     keep = ms.isNull() | (expiry_ms(ms, days) > F.lit(as_of_ms))
-    return recs.where(keep)
+    return log.where(keep).dropDuplicates(["row_key"])
 
 
 @dataclass
@@ -125,9 +144,6 @@ def purge_expired(spark: SparkSession, log: DataFrame, as_of_ms: int, target: st
     with_date = kept.withColumn("scoring_date", utc_date("create_time_ms"))
     write_partitioned(with_date, target)
     before = log.select("row_key").distinct().count()
-    after = spark.read.parquet(target).count()
-    return PurgeReport(target, before - after)
-
-
-def read_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log(spark, tables_dir)
+    removed = before - read_curated(spark, target).count()
+    logging.getLogger(__name__).info("removed %d expired records; kept log: %s", removed, target)
+    return PurgeReport(target, removed)

@@ -94,8 +94,12 @@ def _writer(df: DataFrame, run: StreamRun, available_now: bool):
 
 
 def ingest_log(stream: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Append each new record once to the curated log, partitioned by scoring date."""
-    curated = distinct_stream(stream).withColumn("scoring_date", utc_date("create_time_ms"))
+    """Append each new record once to the curated log, partitioned by scoring date.
+
+    Every record has a key. A file whose columns have other names gives rows without one, which are
+    left out; a file with other types under the declared names stops the stream with an error.
+    """
+    curated = distinct_stream(stream.where("row_key is not null")).withColumn("scoring_date", utc_date("create_time_ms"))
     return (
         _writer(curated, run, available_now)
         .format("parquet")

@@ -13,7 +13,7 @@ from binwatch import schemas
 from binwatch.functions.times import to_epoch_ms
 from binwatch.plans.results import latest_per_bin, rerun_copies
 from binwatch.sources.cells import cells_to_records
-from binwatch.sources.export import purge_expired, score_log_load, upsert_records
+from binwatch.sources.export import purge_expired, read_curated, score_log_load, upsert_records
 from binwatch.sources.jdbc import catalog_snapshot
 from binwatch.sources.results import ResultsTable
 from binwatch.sources.tables import read_catalog, read_cells, read_log
@@ -57,6 +57,19 @@ def test_load_rejects_other_schemas_and_drops_replays(spark, tables):
         "create_time_ms"))).count() == 0
 
 
+def test_load_and_purge_keep_model_ids_as_they_are(spark):
+    # Made-up ids that a reader of folder names could take for numbers or for nothing.
+    ids = ["0012", "", "a ", None, "1e3", "2025-01-01"]
+    rows = [(f"{i:022d}", m, 1_746_000_000_000 + i, None, {"x": " 1"}, {}) for i, m in enumerate(ids)]
+    export = tempfile.mkdtemp(prefix="run-")
+    log = spark.createDataFrame(rows, schemas.SCORE_LOG)
+    log.write.parquet(f"{export}/log")
+    curated, _ = score_log_load(spark, f"{export}/log", f"{export}/curated")
+    assert spark_rows(curated.select(*schemas.LOG_COLUMNS)) == spark_rows(log)
+    purge_expired(spark, log, 1_746_000_000_000, f"{export}/kept")
+    assert spark_rows(read_curated(spark, f"{export}/kept").select(*schemas.LOG_COLUMNS)) == spark_rows(log)
+
+
 def test_upsert_replaces_and_is_idempotent(spark, tables):
     existing = read_log(spark, tables)
     updates = cells_to_records(read_cells(spark, tables))

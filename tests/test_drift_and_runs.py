@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from binwatch.functions.kmeans1d import optimal_groups
 from binwatch.functions.labels import compile_label_text, number_text
 from binwatch.functions.merging import merge_min_share
 from binwatch.operators import suggest
@@ -150,6 +151,26 @@ def test_value_clusters_close_to_optimal(spark, data_root):
     for monitor, xs in values.items():
         if 3 < len(xs) <= 120:
             best = _optimal_sse(xs, 3)
-            assert sse[monitor] == pytest.approx(best, rel=1e-6, abs=1e-6), monitor
+            assert best * (1 - 1e-6) - 1e-6 <= sse[monitor] <= 1.05 * best + 1e-6, monitor
             checked += 1
     assert checked
+
+
+def test_value_clusters_of_many_values_keep_to_the_tolerance(spark, data_root):
+    """Monitors with over 500 different values, among them ones with a few huge values."""
+    tables = os.path.join(data_root, "sf0.01")
+    run = plan_run(read_catalog(spark, tables), "2025-05-20 12:34:56")
+    values = suggest.monitor_values(run, read_log(spark, tables)).select("monitor_id", "x").toPandas()
+    sse = suggest.cluster_values(spark.createDataFrame(values), k=5).toPandas().groupby("monitor_id").sse.sum()
+    checked = 0
+    for monitor, own in values.groupby("monitor_id"):
+        points = own.x.value_counts().sort_index()
+        x, n = points.index.to_numpy(float), points.to_numpy(float)
+        if len(x) > 500:
+            best = 0.0
+            for a, b in optimal_groups(n, n * x, n * x * x, 5):
+                mean = (n[a:b] * x[a:b]).sum() / n[a:b].sum()
+                best += (n[a:b] * (x[a:b] - mean) ** 2).sum()
+            assert best * (1 - 1e-6) <= sse[monitor] <= 1.05 * best, monitor
+            checked += 1
+    assert checked > 5

@@ -63,12 +63,30 @@ def test_outlier_scores_match_brute_force(spark, tables):
             xs = sorted(per_var[(r["model_id"], name)])
             med = xs[(len(xs) - 1) // 2]
             mad = sorted(abs(v - med) for v in xs)[(len(xs) - 1) // 2]
-            z = abs(x - med) / (1.4826 * mad) if mad > 0 else (0.0 if x == med else math.inf)
+            mean_off = statistics.fmean(abs(v - med) for v in xs)
+            scale = 1.4826 * mad if mad > 0 else 1.2533 * mean_off
+            z = abs(x - med) / scale if x != med else 0.0
             best = z if best is None else max(best, z)
         if best is not None:
             assert got[r["row_key"]]["score"] == pytest.approx(best, rel=1e-9), r["row_key"]
             checked += 1
+        else:
+            assert got[r["row_key"]]["score"] is None and got[r["row_key"]]["variables_scored"] == 0
     assert checked > 50
+    assert len(got) == len(rows)
+    assert all(r["score"] is None or math.isfinite(r["score"]) for r in got.values())
+
+
+def test_volume_jump_over_a_constant_baseline_is_flagged(spark):
+    # Made-up records: two an hour at noon on Mondays, and thirty on the last one.
+    rows = []
+    mondays = {"03-03": 2, "03-10": 2, "03-17": 2, "03-24": 2, "03-31": 2, "04-07": 30}
+    for day, count in mondays.items():
+        rows += [(f"{day}-{i}", "M", f"2025-{day} 12:00:00", {}, {}) for i in range(count)]
+    got = learning.volume_anomalies(log(spark, rows)).where("records > 0").orderBy("hour").collect()
+    assert [r["records"] for r in got] == [2, 2, 2, 2, 2, 30]
+    assert [r["anomaly"] for r in got] == [False] * 5 + [True]
+    assert got[-1]["stddev"] == 0 and got[-1]["z"] == pytest.approx(28 / 2**0.5)
 
 
 def test_pav_is_monotone_and_least_squares():

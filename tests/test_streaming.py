@@ -83,8 +83,17 @@ def test_ingest_stream_keeps_each_record_once(spark, tables):
     run, _ = _run_twice(spark, tables, "score_log", "row_key", start)
     got = spark.read.parquet(run.sink("log")).select(*schemas.LOG_COLUMNS)
     expected = read_log(spark, tables).dropDuplicates(["row_key"])
-    assert got.count() == expected.count()
-    assert spark_rows(got.select("row_key")) == spark_rows(expected.select("row_key"))
+    assert spark_rows(got) == spark_rows(expected)
+
+
+def test_ingest_stream_leaves_out_files_with_other_columns(spark, tables):
+    folder, run = tempfile.mkdtemp(prefix="run-"), jobs.StreamRun(tempfile.mkdtemp(prefix="run-"))
+    spark.range(5).selectExpr("id as other").coalesce(1).write.parquet(f"{folder}/score_log-1.parquet")
+    read_log(spark, tables).limit(7).coalesce(1).write.parquet(f"{folder}/score_log-2.parquet")
+    stream = spark.readStream.schema(schemas.SCORE_LOG).parquet(f"{folder}/*")
+    jobs._finish(jobs.ingest_log(stream, run))
+    assert spark.read.parquet(run.sink("log")).where("row_key is null").count() == 0
+    assert spark.read.parquet(run.sink("log")).count() == 7
 
 
 def test_quarantine_stream_equals_batch(spark, tables):
