@@ -66,10 +66,14 @@ def gated(counts: DataFrame) -> DataFrame:
 def variable_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per passing monitor, each (direction, variable) its live bins name, and each sampled
     record: the raw value, its kind and its number."""
+    return values_of(run, passing_sample(run, log))
+
+
+def values_of(run: MonitorRun, sample: DataFrame) -> DataFrame:
+    """The values of variable_values, from a sample of passing windows."""
     pairs = run.monitor_bins().select("monitor_id", "direction", "variable", "var_index",
                                       *WINDOW_COLS)
     pairs = pairs.distinct()
-    sample = passing_sample(run, log)
     return (
         sample.join(F.broadcast(pairs) if run.bin_rows <= 200_000 else pairs, WINDOW_COLS)
         .withColumn("raw", slot_value())
@@ -124,7 +128,10 @@ def category_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
 
 def sample_value_errors(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per passing monitor and looked-up variable: missing, empty, bad, NaN and numeric values."""
-    values = variable_values(run, log)
+    return value_errors_of(variable_values(run, log))
+
+
+def value_errors_of(values: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return values.groupBy("monitor_id", "direction", "variable").agg(
         F.count_if(kind == "missing").alias("missing_values"),

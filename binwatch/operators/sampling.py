@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwatch.functions.times import floor_hour_value, to_epoch_ms
@@ -29,7 +30,7 @@ from binwatch.operators.catalog import (
     valid_monitors,
 )
 from binwatch.operators.skew import broadcast_checked, top_n_per_group
-from binwatch.sources.tables import Catalog, read_catalog, read_log
+from binwatch.sources.tables import Catalog, checkpointed, read_catalog, read_log
 
 DEFAULT_AS_OF = "2025-05-20 12:34:56"
 WINDOW_COLS = ["scan_model", "start_ms", "end_ms", "sample_size"]
@@ -51,6 +52,7 @@ class MonitorRun:
     bins: DataFrame
     window_count: int
     max_n: int
+    size_limits: list[int]  # the largest sample size of each order of magnitude in use
     min_start: int | None
     max_end: int | None
     scan_models: list[str] | None
@@ -135,6 +137,9 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
         F.array_distinct(F.flatten(F.collect_list("input_vars"))).alias("inputs"),
         F.array_distinct(F.flatten(F.collect_list("output_vars"))).alias("outputs"),
     ).first()
+    sizes = windows.groupBy(F.floor(F.log10("sample_size"))).agg(
+        F.max("sample_size").alias("largest")
+    ).collect()
     scan_models = (
         sorted(stats["model_list"]) if stats["models"] <= MAX_PUSHED_MODELS else None
     )
@@ -150,6 +155,7 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
         bins=bins,
         window_count=int(stats["n"]),
         max_n=int(stats["max_n"] or 0),
+        size_limits=sorted(r["largest"] for r in sizes),
         min_start=stats["min_start"],
         max_end=stats["max_end"],
         scan_models=scan_models,
@@ -282,19 +288,36 @@ def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
     )
 
 
+def sample_order(by: str) -> list[Column]:
+    """'row_key' puts the greatest keys first; 'time' the latest scoring times, ties by key."""
+    if by == "row_key":
+        return [F.col("row_key").desc()]
+    return [F.col("create_time_ms").desc(), F.col("row_key").desc()]
+
+
+def top_by_size(records: DataFrame, groups: list[str], run: MonitorRun, by: str) -> DataFrame:
+    """The first N records of every group, where groups with small and with large N may mix.
+
+    Every map partition is cut to the largest N before rows move. So that a window of ten
+    records is not cut as if it had a million, groups are taken by the order of magnitude of N.
+    The records are written to the shared folder first: the log is read once for all of them.
+    """
+    held, smaller, parts = checkpointed(records), 0, []
+    for limit in run.size_limits or [1]:
+        rows = held.where((F.col("sample_size") > smaller) & (F.col("sample_size") <= limit))
+        parts.append(top_n_per_group(rows, groups, sample_order(by), "row_key", "sample_size",
+                                     limit, dedupe=True))
+        smaller = limit
+    return reduce(DataFrame.unionByName, parts)
+
+
 def latest_window_sample(records: DataFrame, run: MonitorRun, by: str = "row_key") -> DataFrame:
     """The sample of every window: its N distinct records with the greatest keys.
 
     by 'row_key' orders by row key; by 'time' orders by scoring time, ties by row key. The
     result has one row per (window, record) with `rank` from 1 for the first record.
     """
-    order = (
-        [F.col("row_key").desc()]
-        if by == "row_key"
-        else [F.col("create_time_ms").desc(), F.col("row_key").desc()]
-    )
-    return top_n_per_group(records, WINDOW_COLS, order, "row_key", "sample_size",
-                           max(run.max_n, 1), dedupe=True)
+    return top_by_size(records, WINDOW_COLS, run, by)
 
 
 def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> DataFrame:
@@ -308,11 +331,6 @@ def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> Data
     """
     if len(run.end_list) <= 1:
         return latest_window_sample(window_records(log, run), run, by)
-    order = (
-        [F.col("row_key").desc()]
-        if by == "row_key"
-        else [F.col("create_time_ms").desc(), F.col("row_key").desc()]
-    )
     base_cols = ["scan_model", "start_ms", "sample_size"]
     base = broadcast_checked(run.windows.select(*base_cols).distinct(), run.window_count)
     scanned = scan_for_run(log, run)
@@ -325,14 +343,12 @@ def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> Data
     records = scanned.join(base, cond).select(
         *(base[c] for c in base_cols), "row_key", "create_time_ms", "vals"
     ).withColumn("_seg", F.size(F.filter(ends, lambda e: e <= F.col("create_time_ms"))))
-    max_n = max(run.max_n, 1)
-    candidates = top_n_per_group(records, [*base_cols, "_seg"], order, "row_key",
-                                 "sample_size", max_n, dedupe=True).drop("rank")
+    candidates = top_by_size(records, [*base_cols, "_seg"], run, by).drop("rank")
     spread = candidates.withColumn(
         "_k", F.explode(F.sequence(F.col("_seg"), F.lit(len(run.end_list) - 1)))
     ).withColumn("end_ms", F.element_at(ends, F.col("_k") + 1)).drop("_seg", "_k")
-    return top_n_per_group(spread, WINDOW_COLS, order, "row_key", "sample_size", max_n,
-                           dedupe=True)
+    return top_n_per_group(spread, WINDOW_COLS, sample_order(by), "row_key", "sample_size",
+                           max(run.max_n, 1), dedupe=True)
 
 
 def window_sizes(records: DataFrame) -> DataFrame:
@@ -433,11 +449,19 @@ def sample_gate(run: MonitorRun, log: DataFrame) -> DataFrame:
     )
 
 
+def passing(sample: DataFrame) -> DataFrame:
+    """The part of a sample that lies in windows with at least N records.
+
+    The last rank of a window is its number of records; it is taken over the partitioning that
+    the sample already has.
+    """
+    reached = F.max("rank").over(Window.partitionBy(*WINDOW_COLS))
+    return sample.withColumn("_reached", reached).where("_reached >= sample_size").drop("_reached")
+
+
 def passing_sample(run: MonitorRun, log: DataFrame, by: str = "row_key") -> DataFrame:
     """Window samples of the windows that pass their gate, one row per (window, record)."""
-    sample = latest_window_sample(window_records(log, run), run, by)
-    gate = sampled_windows(sample).where(F.col("passes")).select(*WINDOW_COLS)
-    return sample.join(gate, WINDOW_COLS, "left_semi")
+    return passing(latest_window_sample(window_records(log, run), run, by))
 
 
 def sample_freshness(run: MonitorRun, log: DataFrame) -> DataFrame:

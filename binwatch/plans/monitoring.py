@@ -28,12 +28,14 @@ from binwatch.operators.binning import (
     full_window_counts,
     gated,
     sample_bin_counts,
-    sample_value_errors,
+    value_errors_of,
+    values_of,
 )
 from binwatch.operators.catalog import catalog_issues
 from binwatch.operators.sampling import (
     DEFAULT_AS_OF,
     MonitorRun,
+    passing,
     plan_run,
     window_samples,
 )
@@ -154,10 +156,11 @@ def run_monitoring(spark: SparkSession, catalog: Catalog, log: DataFrame, result
     stale = [r["attempt"] for r in table.incomplete_attempts(as_of_ms).collect()]
     run = plan_run(catalog, as_of_ms)
     attempt = table.start(as_of_ms)
-    table.write_rows(attempt, result_rows(monitor_counts(run, log), as_of_ms))
+    sample = checkpointed(window_samples(log, run))  # serves the counts and the value errors
+    table.write_rows(attempt, result_rows(gated(sample_bin_counts(run, sample)), as_of_ms))
     side = f"{results_target}/_reports/attempt={attempt}"
     catalog_issues(catalog).write.mode("errorifexists").parquet(f"{side}/catalog_issues")
-    sample_value_errors(run, log).write.mode("errorifexists").parquet(f"{side}/value_errors")
+    value_errors_of(values_of(run, passing(sample))).write.mode("errorifexists").parquet(f"{side}/value_errors")
     table.commit(attempt, as_of_ms)
     return RunReport(attempt, as_of_ms, f"{side}/catalog_issues", f"{side}/value_errors", stale)
 
@@ -203,7 +206,7 @@ def bin_monitor_first_scan_model_job(spark: SparkSession, tables_dir: str,
 
 def bin_monitor_from_cells_job(spark: SparkSession, tables_dir: str,
                                as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    log = cells_to_records(read_cells(spark, tables_dir))
+    log = checkpointed(cells_to_records(read_cells(spark, tables_dir)))  # decoded once
     return bin_monitor(read_catalog(spark, tables_dir), log, as_of)
 
 
