@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from binwatch.sources.tables import checkpointed
 
 
+#: Links in one partition; a small graph in many partitions costs more in files than in rows.
+PART_LINKS = 50_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """node and component (the smallest node reachable) for every node in `links` (a, b).
 
@@ -18,10 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     held, before = checkpointed(ordered.distinct()), None
     while (state := fingerprint(held)) != before:
-        before = state
-        both = held.union(held.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = to_smallest(both).where("b < a").select("a", "b")
-        held = checkpointed(to_smallest(larger).distinct())
+        before, parts = state, 1 + state[0] // PART_LINKS
+        held = held.coalesce(parts)
+        both = held.union(held.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(parts)
+        larger = to_smallest(both).where("b < a").select("a", "b").coalesce(parts)
+        held = checkpointed(to_smallest(larger).coalesce(parts).distinct().coalesce(parts))
     # Every link now leads from a node to the smallest of its component.
     return held.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         held.select("b", "b").distinct()
@@ -35,7 +40,7 @@ def to_smallest(links: DataFrame) -> DataFrame:
         F.greatest("b", "least").alias("a"), F.least("b", "least").alias("b")
     )
     own = least.where("a != least").select("a", F.col("least").alias("b"))
-    return moved.union(own).distinct()
+    return moved.union(own)
 
 
 def fingerprint(links: DataFrame) -> tuple:
