@@ -8,10 +8,10 @@ model's records, direction '1' for inputs and '2' for outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binwatch.functions.times import arrival_ms, hour_timestamp, utc_date
+from binwatch.functions.times import arrival_ms, hour_timestamp, to_epoch_ms, utc_date
 from binwatch.functions.values import is_finite, number_value, value_kind
 from binwatch.operators.catalog import active_monitors
 from binwatch.operators.sampling import spread_small_input
@@ -250,6 +250,33 @@ def late_arrivals(log: DataFrame, threshold_ms: int = DEFAULT_LATE_MS) -> DataFr
     )
 
 
+DEFAULT_GAP_MS = 21_600_000
+
+
+def scoring_gaps(log: DataFrame, as_of="2025-06-01 00:00:00",
+                 threshold_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Stretches of more than threshold_ms in which a model scored nothing, up to as_of.
+
+    Times are first reduced to the earliest and the latest in each span of threshold_ms, where no
+    gap can lie; so a busy model brings one row for each span to its window, not one per record.
+    """
+    end = F.lit(to_epoch_ms(as_of))
+    time = F.col("create_time_ms")
+    spans = log.where(time < end).groupBy("model_id", F.floor(time / threshold_ms).alias("span")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy("model_id").orderBy("span"))
+    gaps = spans.withColumn("next", F.coalesce(following, end)).withColumn("ongoing", following.isNull())
+    gap = F.col("next") - F.col("last")
+    return gaps.where(gap > threshold_ms).select(
+        "model_id",
+        F.timestamp_millis("last").alias("gap_start"),
+        F.timestamp_millis("next").alias("gap_end"),
+        gap.alias("gap_ms"),
+        "ongoing",
+    )
+
+
 QUARANTINE_REASONS = ("null_model", "unknown_model", "null_time")
 
 
@@ -319,6 +346,11 @@ duplicate_records_job = _log_job(duplicate_records)
 late_arrivals_job = _log_job(late_arrivals)
 
 
+def scoring_gaps_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-01 00:00:00",
+                     threshold_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    return scoring_gaps(read_log(spark, tables_dir), as_of, threshold_ms)
+
+
 def heavy_hitters_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitters(read_log(spark, tables_dir))
 

@@ -383,9 +383,12 @@ def hour_window(log: DataFrame, start, as_of) -> DataFrame:
     )
 
 
-def sample_audit(log: DataFrame, model_id: str, start, as_of, n: int,
-                 variable: str) -> DataFrame:
-    """The records one window sample would use, with one input variable, before the gate."""
+def sample_audit(log: DataFrame, model_id: str, start, as_of, n: int, variable: str,
+                 direction: str = INPUT_DIRECTION) -> DataFrame:
+    """The records one window sample would use, with one variable's text, before the gate.
+
+    The variable is an input for direction '1' and an output for any other.
+    """
     lo = floor_hour_value(to_epoch_ms(start))
     hi = floor_hour_value(to_epoch_ms(as_of))
     window = log.where(
@@ -394,7 +397,8 @@ def sample_audit(log: DataFrame, model_id: str, start, as_of, n: int,
         & (F.col("create_time_ms") < F.lit(hi))
     ).select(
         "row_key",
-        F.try_element_at("inputs", F.lit(variable)).alias("value"),
+        F.try_element_at("inputs" if direction == INPUT_DIRECTION else "outputs", F.lit(variable))
+        .alias("value"),
         "model_id",
         "create_time_text",
         F.lit(0).alias("_group"),
@@ -502,6 +506,13 @@ def sample_audit_job(spark: SparkSession, tables_dir: str, model_id: str = "frau
     return sample_audit(read_log(spark, tables_dir), model_id, start, as_of, n, variable)
 
 
+def sample_audit_outputs_job(spark: SparkSession, tables_dir: str, model_id: str = "fraudtxn_rt_12",
+                             start: str = "2025-05-01 10:45:00", as_of: str = DEFAULT_AS_OF,
+                             n: int = 5000, direction: str = "2",
+                             variable: str = "prob") -> DataFrame:
+    return sample_audit(read_log(spark, tables_dir), model_id, start, as_of, n, variable, direction)
+
+
 def monitor_records_job(spark: SparkSession, tables_dir: str,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
     run, log = _run(spark, tables_dir, as_of)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwatch.functions.times import DAY_MS, lit_timestamp, to_epoch_ms
+from binwatch.functions.times import DAY_MS, arrival_ms, lit_timestamp, to_epoch_ms
 from binwatch.operators.binning import (
     full_window_counts,
     gated,
@@ -34,6 +34,7 @@ from binwatch.operators.binning import (
 from binwatch.operators.catalog import catalog_issues
 from binwatch.operators.sampling import (
     DEFAULT_AS_OF,
+    WINDOW_COLS,
     MonitorRun,
     passing,
     plan_run,
@@ -128,6 +129,31 @@ def bin_count_delta(catalog: Catalog, log: DataFrame, as_of_1=dt.datetime(2025,
     )
 
 
+def late_data_impact(catalog: Catalog, log: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per bin, a run's count as known at its run time and with all records that came since.
+
+    late_sampled is the number of records in the monitor's present sample that arrived at or after
+    as_of. A count is NULL where the run has no result for the bin.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    run = plan_run(catalog, as_of_ms)
+    sample = checkpointed(window_samples(log, run))
+    now = gated(sample_bin_counts(run, sample)).select(
+        "bin_id", F.col("bin_count").alias("count_now"), *WINDOW_COLS
+    )
+    known = log.where(arrival_ms("row_key") < as_of_ms)
+    then = monitor_counts(run, known).select("bin_id", F.col("bin_count").alias("count_then"))
+    late = sample.groupBy(*WINDOW_COLS).agg(
+        F.count_if(arrival_ms("row_key") >= as_of_ms).alias("late_sampled")
+    )
+    late_of_bin = run.monitor_bins().select("bin_id", *WINDOW_COLS).join(late, WINDOW_COLS)
+    both = now.drop(*WINDOW_COLS).join(then, "bin_id", "full")
+    return both.join(late_of_bin.select("bin_id", "late_sampled"), "bin_id", "left").select(
+        "bin_id", F.col("count_then").cast("long"), F.col("count_now").cast("long"),
+        F.coalesce("late_sampled", F.lit(0)).cast("long").alias("late_sampled"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Runs that write: results, skipped items and value errors
 # ---------------------------------------------------------------------------------------------
@@ -226,6 +252,11 @@ def bin_monitor_backfill_job(spark: SparkSession, tables_dir: str, first_day: st
                                 first_day, last_day)
 
 
+def late_data_impact_job(spark: SparkSession, tables_dir: str,
+                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return late_data_impact(read_catalog(spark, tables_dir), read_log(spark, tables_dir), as_of)
+
+
 def bin_count_delta_job(spark: SparkSession, tables_dir: str,
                         as_of_1: str = "2025-05-01 00:00:00",
                         as_of_2: str = DEFAULT_AS_OF) -> DataFrame:
