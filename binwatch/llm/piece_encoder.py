@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"\s*\S+|\s+")
 #: White space to Python, but not to the vocabularies' patterns: texts with them stay whole.
 UNSAFE = "\x1c\x1d\x1e\x1f"
-MEMO_PIECES = 600_000
+MEMO_PIECES = 1_200_000
 LONGEST_KEPT = 64
 TOGETHER = 4096
 
