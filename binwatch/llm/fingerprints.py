@@ -116,8 +116,11 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     that of the edit (near_edited) and of the next document (near_next), from 0 to 1. A null text
     is empty. Repeated rows keep a row each; rows without an id, and other columns, are ignored.
     """
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = [
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    ]
     types = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+    kinds = ["long", "long", *["string"] * 3, *["double"] * 2]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple | None = None  # range, doc_id, text and fingerprint of the row before
@@ -145,10 +148,7 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names
                 )
 
-    schema = (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double"
-    )
+    schema = ", ".join(f"{n} {t}" for n, t in zip(names, kinds, strict=True))
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     return with_next(rows).mapInArrow(compare, schema)
 

@@ -46,8 +46,12 @@ def framed(frame: str, inner: str, keep: bool | None = None) -> str:
 
 def lay_out(paragraphs: list[str], short: list[str], dice: random.Random) -> str:
     """A page with one to twelve paragraphs of main text among other parts, all of them marked."""
-    some = lambda n, of: [html.escape(dice.choice(of)) for _ in range(n)]
-    para = lambda texts: "".join(f"<p>{t}</p>" for t in texts)
+
+    def some(count: int, of: list[str]) -> list[str]:
+        return [html.escape(dice.choice(of)) for _ in range(count)]
+
+    def para(texts: list[str]) -> str:
+        return "".join(f"<p>{t}</p>" for t in texts)
 
     def around(kind: str) -> str:
         if kind == "links":
