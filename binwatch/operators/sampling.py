@@ -52,7 +52,7 @@ class MonitorRun:
     bins: DataFrame
     window_count: int
     max_n: int
-    size_limits: list[int]  # the largest sample size of each order of magnitude in use
+    size_limits: list[int]  # the largest sample size below 1,000, below 1,000,000 ...
     min_start: int | None
     max_end: int | None
     scan_models: list[str] | None
@@ -137,7 +137,7 @@ def plan_run(catalog: Catalog, as_of: Sequence[int] | int | str = DEFAULT_AS_OF,
         F.array_distinct(F.flatten(F.collect_list("input_vars"))).alias("inputs"),
         F.array_distinct(F.flatten(F.collect_list("output_vars"))).alias("outputs"),
     ).first()
-    sizes = windows.groupBy(F.floor(F.log10("sample_size"))).agg(
+    sizes = windows.groupBy(F.floor(F.log10("sample_size") / 3)).agg(
         F.max("sample_size").alias("largest")
     ).collect()
     scan_models = (
@@ -299,7 +299,8 @@ def top_by_size(records: DataFrame, groups: list[str], run: MonitorRun, by: str)
     """The first N records of every group, where groups with small and with large N may mix.
 
     Every map partition is cut to the largest N before rows move. So that a window of ten
-    records is not cut as if it had a million, groups are taken by the order of magnitude of N.
+    records is not cut as if it had a million, groups with N below 1,000, below 1,000,000 and so on
+    are taken apart.
     The records are written to the shared folder first: the log is read once for all of them.
     """
     held, smaller, parts = checkpointed(records), 0, []
