@@ -6,14 +6,14 @@ so that similar sets come to stand next to each other: the longer the common pre
 nearer. Candidates are neighbours in that order with a common prefix. In a crowded region
 near neighbours share a longer prefix, so the depth adapts to the region by itself.
 
-Of the candidates only links that hold groups together are kept, several times over. They are
-then confirmed on the full sets, strongest first, where both ends are not yet connected
-by confirmed links.
+Likely pairs only tell which texts belong to one region. Within a region every likely pair is
+checked on the full sets, unless confirmed links already connect its ends.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,8 @@ PREFIX = 3
 NEIGHBOURS = 256
 #: Estimated similarity from which on a candidate is worth confirming; the estimate errs by 0.05.
 LIKELY = 0.62
-FORESTS = 3
-#: Set elements that one task compares at a time; larger groups are split.
-BUCKET_ELEMENTS = 100_000
+#: Set elements in a block of a region; a task compares two blocks at a time.
+BLOCK_ELEMENTS = 500_000
 
 MIX = np.random.default_rng(11).integers(1, 1 << 63, 2 * HASHES + WORDS, np.uint64) | np.uint64(1)
 
@@ -104,40 +103,34 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def spanning_links(alike: np.ndarray, forests: int = FORESTS) -> list[tuple[int, int]]:
-    """Likely pairs of a small group that keep it connected, `forests` times over.
+def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all of `size` items that `near` pairs connect.
 
-    Pairs are taken from the most similar on; each joins the first forest in which its ends are
-    still apart, and is left out if there is none.
+    near(one, others) returns those of `others` that are near `one`. It is asked about every pair
+    whose ends are not connected yet, so no connection is missed.
     """
-    size = len(alike)
-    first, second = np.nonzero(np.triu(alike >= LIKELY, 1))
-    order = np.argsort(-alike[first, second], kind="stable")
-    parents = [list(range(size)) for _ in range(forests)]
-    missing = forests * (size - 1)
-    links = []
-    for a, b in zip(first[order].tolist(), second[order].tolist(), strict=True):
-        for parent in parents:
-            x, y = root(parent, a), root(parent, b)
-            if x != y:
-                parent[x] = y
-                links.append((a, b))
-                missing -= 1
-                break
-        if not missing:
+    group, links = np.arange(size), []
+    for one in range(size - 1):
+        others = one + 1 + np.flatnonzero(group[one + 1 :] != group[one])
+        if not len(others) or not len(found := near(one, others)):
+            continue
+        joined, first = np.unique(group[found], return_index=True)
+        links += [(one, other) for other in found[first].tolist()]
+        if len(links) == size - 1:
             break
+        group[np.isin(group, joined)] = group[one]
     return links
 
 
-def root(parent, x):
-    while parent[x] != x:
-        parent[x] = parent[parent[x]]
-        x = parent[x]
-    return x
+def likely(marks: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """Those of `others` whose estimated similarity to `one` makes a full comparison worthwhile."""
+    equal = (marks[others] == marks[one]).view(np.uint64).sum(axis=1)  # eight counts, a byte each
+    counts = equal.view(np.uint8).reshape(-1, 8).sum(axis=1)
+    return others[counts >= LIKELY * HASHES]
 
 
 def forest_candidates(nodes: DataFrame) -> DataFrame:
-    """Likely links (a, b, alike) between `nodes` (node, signature, marks) from all trees."""
+    """Links (a, b) that connect likely pairs of `nodes` (node, signature, marks) in all trees."""
     step = 4 * HASHES // TREES
     trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
     prefix = F.expr(f"substring(concat(signature, signature), {step} * tree + 1, {4 * DEPTH})")
@@ -172,95 +165,101 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
                     links += window_links(rows[at : min(end, at + NEIGHBOURS)])
             start = end
         if links:
-            a, b, alike = zip(*links, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(alike, pa.float32())],
-                ["a", "b", "alike"],
-            )
+            yield link_batch(links)
 
-    found = ordered.mapInArrow(compare, "a long, b long, alike float")
-    return found.groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def window_links(rows: list[tuple]) -> list[tuple[int, int, float]]:
+def window_links(rows: list[tuple]) -> list[tuple[int, int]]:
     """Links among neighbouring rows (tree, prefix, node, marks)."""
     marks = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), HASHES)
-    alike = np.stack([(marks == m).mean(axis=1) for m in marks])
-    nodes = [r[2] for r in rows]
-    return [
-        (min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), float(alike[i, j]))
-        for i, j in spanning_links(alike)
-    ]
+    return [(rows[i][2], rows[j][2]) for i, j in spanning_links(len(rows), partial(likely, marks))]
+
+
+def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
 
 def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The candidate `links` that hold on the full sets, as far as they connect anything.
+    """Links (a, b) that connect all `nodes` of a region whose full sets are similar.
 
-    All links of a group of candidates are checked in one task together with the group's sets,
-    each of which travels once; a group with very many elements is split over tasks.
+    A region is what the likely `links` connect. Its nodes are dealt into blocks of bounded size,
+    and every two blocks meet in one task, so a large region is spread over many.
     """
-    groups = connected_components(links)
-    sized = nodes.join(groups, "node").select("node", "component", "doc_id", "n_shingles")
-    parts = sized.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BUCKET_ELEMENTS).alias("parts")
+    sized = nodes.join(connected_components(links), "node")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    wanted = sized.join(blocks, "component").select(
+        "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "marks", "doc_id"
     )
-    placed = (
-        links.join(groups.withColumnRenamed("node", "a"), "a").join(parts, "component")
-        .withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")))
-        .select("component", "part", "a", "b", "alike")
-    )
-    placed = checkpointed(placed)
-    wanted = placed.select("component", "part", F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = wanted.join(nodes.select("node", "doc_id"), "node")
+    kept = ["component", "blocks", "block", "node", "marks"]
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [shingles(t) for t in part.column("text").to_pylist()]
             right = [node_of(s) == n for s, n in zip(sets, part.column("node").to_pylist(), strict=True)]
-            columns = [*(part.column(c) for c in ("component", "part", "node")),
-                       pa.array([s.tobytes() for s in sets], pa.binary())]
-            kept = pa.RecordBatch.from_arrays(columns, ["component", "part", "a", "elements"])
-            yield kept.filter(pa.array(right, pa.bool_()))  # an id may stand for several texts
+            columns = [*(part.column(c) for c in kept), pa.array([s.tobytes() for s in sets], pa.binary())]
+            found = pa.RecordBatch.from_arrays(columns, [*kept, "elements"])
+            yield found.filter(pa.array(right, pa.bool_()))  # an id may stand for several texts
 
-    sets = docs.join(wanted, "doc_id").select("component", "part", "node", "text").mapInArrow(
-        elements, "component long, part long, a long, elements binary"
-    )
-    mixed = sets.withColumns({"b": F.lit(None).cast("long"), "alike": F.lit(2.0).cast("float")}).unionByName(
-        placed.withColumn("elements", F.lit(None).cast("binary"))
+    sets = docs.join(wanted, "doc_id").select(*kept, "text").mapInArrow(
+        elements, "component long, blocks long, block long, node long, marks binary, elements binary"
     )
-    ordered = mixed.repartition("component", "part").sortWithinPartitions(
-        "component", "part", F.desc("alike"), "a", "b"
+    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+        "node", "block", "marks", "elements",
     )
+    place = ["component", "first", "second"]
+    ordered = met.repartition(*place).sortWithinPartitions(*place, "node")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, known, parent = None, {}, {}
+        at, held = None, []
         for part in slices(batches, "elements"):
             found = []
-            names = ("component", "part", "a", "b", "elements")
-            columns = [part.column(n).to_pylist() for n in names]
-            for component, chunk, a, b, held in zip(*columns, strict=True):
-                if (component, chunk) != group:
-                    group, known, parent = (component, chunk), {}, {}
-                if held is not None:
-                    known[a], parent[a] = np.frombuffer(held, np.uint64), a
-                elif (x := root(parent, a)) != (y := root(parent, b)):
-                    if similar(known[a], known[b], percent):
-                        parent[x] = y
-                        found.append((a, b))
+            for row in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                if row[:3] != at:
+                    found += similar_links(held, percent)
+                    at, held = row[:3], []
+                if not held or held[-1][0] != row[3]:  # repeated rows bring a set again
+                    held.append(row[3:])
             if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"]
-                )
+                yield link_batch(found)
+        if found := similar_links(held, percent):
+            yield link_batch(found)
 
     return ordered.mapInArrow(confirm, "a long, b long")
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sets share at least `percent` of their union."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    shared = len(a) + len(b) - len(np.union1d(a, b))
-    return 100 * shared >= percent * (len(a) + len(b) - shared)
+def similar_links(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
+    """Links among rows (node, block, marks, elements) whose sets share `percent` of their union.
+
+    Rows of two blocks are compared across the blocks only.
+    """
+    if len(rows) < 2:
+        return []
+    nodes, blocks, marks, elements = zip(*rows, strict=True)
+    blocks = np.array(blocks)
+    across = blocks.min() != blocks.max()
+    marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(rows), HASHES)
+    sizes = np.array([len(e) // 8 for e in elements])
+    values, places = np.unique(np.frombuffer(b"".join(elements), np.uint64), return_inverse=True)
+    sets = np.split(places, np.cumsum(sizes)[:-1])
+    inside = np.zeros(len(values), np.int64)
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        if across:
+            others = others[blocks[others] != blocks[one]]
+        size, theirs = sizes[one], sizes[others]
+        others = others[100 * np.minimum(size, theirs) >= percent * np.maximum(size, theirs)]
+        others = likely(marks, one, others)
+        if not len(others):
+            return others
+        theirs = sizes[others]
+        inside[sets[one]] = 1
+        shared = np.add.reduceat(inside[np.concatenate([sets[o] for o in others])], np.cumsum(theirs) - theirs)
+        inside[sets[one]] = 0
+        return others[100 * shared >= percent * (size + theirs - shared)]
+
+    return [(nodes[i], nodes[j]) for i, j in spanning_links(len(rows), near)]
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -56,6 +56,10 @@ def test_near_duplicates_equal_brute_force(spark):
                 words[dice.randrange(len(words))] = dice.choice(("changed", "other", "new"))
             rows.append((len(rows) * 7 % 997, " ".join(words)))
     rows += [(2000, None), (2001, ""), (2002, "a b"), (2003, "A  b\n"), (2004, "a b c")]
+    assert_equal_to_brute_force(spark, rows)
+
+
+def assert_equal_to_brute_force(spark, rows):
     sets = dict(zip([i for i, _ in rows], word_sets([t for _, t in rows]), strict=True))
     ids = sorted(sets)
     links = [
@@ -69,6 +73,20 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_near_duplicates_among_texts_just_under_the_bound(spark):
+    """Made-up pairs from one template: 82% alike, and 77% alike with all others."""
+    dice, rows = random.Random(1), []
+    for _ in range(60):
+        shared, *places = dice.sample(range(4, 244, 4), 7)
+        for own in (places[:3], places[3:]):
+            words = [f"t{i}" for i in range(250)]
+            words[shared] = f"pair{len(rows) // 2}"
+            for at in own:
+                words[at] = f"text{len(rows)}"
+            rows.append((len(rows), " ".join(words)))
+    assert_equal_to_brute_force(spark, rows)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs, odd_texts):
     rows = near_duplicates(odd_docs).collect()
     assert sorted(r.doc_id for r in rows) == sorted(i for i, _ in odd_texts)
