@@ -1,10 +1,8 @@
-"""Near-duplicate documents by an LSH forest over minhash signatures.
+"""Near-duplicate documents by bands of minhash signatures.
 
 A text is the set of its runs of four words. Texts with one and the same set become a single
-node at once. Each tree of the forest sorts all nodes by the signature from another place on,
-so that similar sets come to stand next to each other: the longer the common prefix, the
-nearer. Candidates are neighbours in that order with a common prefix. In a crowded region
-near neighbours share a longer prefix, so the depth adapts to the region by itself.
+node at once. Nodes whose signatures agree in a whole band form a bucket, whatever its size, and
+all pairs in a bucket are compared by estimate.
 
 Likely pairs only tell which texts belong to one region. Within a region every likely pair is
 checked on the full sets, unless confirmed links already connect its ends.
@@ -26,12 +24,10 @@ from binwatch.llm.components import connected_components
 from binwatch.sources.tables import checkpointed
 
 WORDS = 4
-TREES = 16
 HASHES = 64
-#: Signature values that a tree sorts by; those that neighbours share at least; neighbours compared.
-DEPTH = 8
-PREFIX = 3
-NEIGHBOURS = 256
+#: Bands of a signature, and the values in each.
+BANDS = 16
+BAND_VALUES = 3
 #: Estimated similarity from which on a candidate is worth confirming; the estimate errs by 0.05.
 LIKELY = 0.62
 #: Set elements in a block of a region; a task compares two blocks at a time.
@@ -129,51 +125,41 @@ def likely(marks: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
     return others[counts >= LIKELY * HASHES]
 
 
-def forest_candidates(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect likely pairs of `nodes` (node, signature, marks) in all trees."""
-    step = 4 * HASHES // TREES
-    trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    prefix = F.expr(f"substring(concat(signature, signature), {step} * tree + 1, {4 * DEPTH})")
-    keyed = trees.select("tree", prefix.alias("prefix"), "node", "marks")
-    ordered = keyed.repartitionByRange("tree", "prefix", "node").sortWithinPartitions("tree", "prefix", "node")
+def likely_links(nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all likely pairs of `nodes` (node, signature, marks) in a bucket."""
+    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
+    values = F.expr(f"substring(signature, {4 * HASHES // BANDS} * band + 1, {4 * BAND_VALUES})")
+    keyed = bands.select(F.xxhash64("band", values).alias("bucket"), "node", "marks")
+    ordered = keyed.repartition("bucket").sortWithinPartitions("bucket")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []  # the last rows of a region that may go on in the next batch
+        held = None  # the last bucket, which may go on in the next batch
         for batch in batches:
-            rows = list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
-            yield from regions(held + rows, last=False)
-            held = (held + rows)[open_from(held + rows) :]
-        yield from regions(held, last=True)
-
-    def same(x: tuple, y: tuple) -> bool:
-        return x[0] == y[0] and x[1][: 4 * PREFIX] == y[1][: 4 * PREFIX]
-
-    def open_from(rows: list[tuple]) -> int:
-        """Where the last region begins, or the last neighbourhood of a large one."""
-        start = len(rows) - 1
-        while start > 0 and same(rows[start - 1], rows[-1]) and len(rows) - start < NEIGHBOURS:
-            start -= 1
-        return max(start, 0)
-
-    def regions(rows: list[tuple], last: bool) -> Iterator[pa.RecordBatch]:
-        links, start = [], 0
-        for end in range(1, len(rows) + 1):
-            if end < len(rows) and same(rows[end - 1], rows[end]):
+            if not batch.num_rows:
                 continue
-            for at in range(start, max(end - NEIGHBOURS // 2, start + 1), NEIGHBOURS // 2):
-                if min(end, at + NEIGHBOURS) - at > 1:
-                    links += window_links(rows[at : min(end, at + NEIGHBOURS)])
-            start = end
-        if links:
+            marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8)
+            rows = [batch.column("bucket").to_numpy(), batch.column("node").to_numpy(), marks.reshape(-1, HASHES)]
+            if held:
+                rows = [np.concatenate(c) for c in zip(held, rows, strict=True)]
+            last = np.searchsorted(rows[0], rows[0][-1])
+            if links := bucket_links(*(c[:last] for c in rows)):
+                yield link_batch(links)
+            held = [c[last:] for c in rows]
+        if held and (links := bucket_links(*held)):
             yield link_batch(links)
 
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def window_links(rows: list[tuple]) -> list[tuple[int, int]]:
-    """Links among neighbouring rows (tree, prefix, node, marks)."""
-    marks = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), HASHES)
-    return [(rows[i][2], rows[j][2]) for i, j in spanning_links(len(rows), partial(likely, marks))]
+def bucket_links(buckets: np.ndarray, nodes: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
+    """Links among the nodes of each bucket; the rows of a bucket follow each other."""
+    bounds = np.flatnonzero(np.diff(buckets, prepend=~buckets[:1], append=~buckets[-1:]))
+    several = np.diff(bounds) > 1
+    return [
+        (int(nodes[start + i]), int(nodes[start + j]))
+        for start, end in zip(bounds[:-1][several].tolist(), bounds[1:][several].tolist(), strict=True)
+        for i, j in spanning_links(end - start, partial(likely, marks[start:end]))
+    ]
 
 
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -278,7 +264,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         *(F.first(c).alias(c) for c in ("n_shingles", "signature", "marks")),
     )
     nodes = checkpointed(nodes)
-    links = checkpointed(forest_candidates(nodes))
+    links = checkpointed(likely_links(nodes))
     groups = connected_components(confirmed_links(docs, nodes, links, percent))
     named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,7 @@ import pytest
 from binwatch.llm import repeats
 from binwatch.llm.components import connected_components
 from binwatch.llm.fingerprints import edited, fingerprints_with_edits, fingerprints_within
-from binwatch.llm.near_duplicates import near_duplicates
+from binwatch.llm.near_duplicates import HASHES, likely_links, near_duplicates
 
 from .made_texts import prose
 
@@ -87,6 +87,19 @@ def test_near_duplicates_among_texts_just_under_the_bound(spark):
     assert_equal_to_brute_force(spark, rows)
 
 
+def test_a_likely_pair_meets_in_a_large_bucket(spark):
+    """Made-up signatures that agree in the first band only; the first and the last node are alike."""
+    dice = np.random.default_rng(2)
+    values = dice.integers(1, 1 << 32, (3000, HASHES), np.uint64).astype(">u4")
+    values[:, :3] = 7
+    values[0, 3], values[-1, 3] = 0, (1 << 32) - 1
+    marks = dice.integers(0, 256, (3000, HASHES), np.uint8)
+    marks[-1] = marks[0]
+    rows = [(i, bytearray(v.tobytes()), bytearray(m.tobytes())) for i, (v, m) in enumerate(zip(values, marks, strict=True))]
+    nodes = spark.createDataFrame(rows, "node long, signature binary, marks binary")
+    assert [sorted(r) for r in likely_links(nodes).collect()] == [[0, 2999]]
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs, odd_texts):
     rows = near_duplicates(odd_docs).collect()
     assert sorted(r.doc_id for r in rows) == sorted(i for i, _ in odd_texts)
