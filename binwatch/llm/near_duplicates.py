@@ -72,7 +72,7 @@ def node_of(elements: np.ndarray) -> int:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node, signature and marks for every row.
+    """doc_id, row, n_shingles, node, signature and marks for every row of `docs` (doc_id, row, text).
 
     The marks are one byte of each signature value, enough to estimate similarity. Texts without
     words have no node.
@@ -89,13 +89,13 @@ def sketches(docs: DataFrame) -> DataFrame:
                 signatures.append(least.tobytes() if len(elements) else None)
                 marks.append(least.astype(np.uint8).tobytes() if len(elements) else None)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
+                [part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(signatures, pa.binary()), pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "node", "signature", "marks"],
+                ["doc_id", "row", "n_shingles", "node", "signature", "marks"],
             )
 
     return docs.mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, signature binary, marks binary"
+        sketch, "doc_id long, row long, n_shingles long, node long, signature binary, marks binary"
     )
 
 
@@ -175,7 +175,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent
     sized = nodes.join(connected_components(links), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
     wanted = sized.join(blocks, "component").select(
-        "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "marks", "doc_id"
+        "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "marks", "row"
     )
     kept = ["component", "blocks", "block", "node", "marks"]
 
@@ -185,9 +185,9 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent
             right = [node_of(s) == n for s, n in zip(sets, part.column("node").to_pylist(), strict=True)]
             columns = [*(part.column(c) for c in kept), pa.array([s.tobytes() for s in sets], pa.binary())]
             found = pa.RecordBatch.from_arrays(columns, [*kept, "elements"])
-            yield found.filter(pa.array(right, pa.bool_()))  # an id may stand for several texts
+            yield found.filter(pa.array(right, pa.bool_()))  # several texts may share a hash
 
-    sets = docs.join(wanted, "doc_id").select(*kept, "text").mapInArrow(
+    sets = docs.join(wanted, "row").select(*kept, "text").mapInArrow(
         elements, "component long, blocks long, block long, node long, marks binary, elements binary"
     )
     met = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
@@ -255,12 +255,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     (whether it is the document's own) for every row of `docs` (doc_id, text). Documents without
     words or text have an empty set and are linked with nothing. Equal texts always share a
     group. Repeated rows keep a row each; rows that share an id but not a text are linked by
-    their texts alone. Other columns are ignored.
+    their texts alone, and so are rows without an id. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     known = checkpointed(sketches(docs))
     nodes = known.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"),
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"),
         *(F.first(c).alias(c) for c in ("n_shingles", "signature", "marks")),
     )
     nodes = checkpointed(nodes)
@@ -273,7 +274,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     component = F.coalesce("component_id", "doc_id")
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -109,6 +109,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs, odd_texts):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_rows_without_an_id(spark):
+    copy = prose(1, 120)
+    rows = [(None, copy), (None, copy), (8, copy + " More."), (None, prose(2)), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, ((r.doc_id, r.component_id, r.kept) for r in got))) == sorted(map(str, [
+        (None, 8, False), (None, 8, False), (8, 8, True), (None, None, True), (None, None, True),
+    ]))
+
+
 def cut_by_hand(texts: list[str | None]) -> list[tuple]:
     data, size = [(t or "").encode() for t in texts], repeats.LENGTH
     found = Counter(t[i : i + size] for t in data for i in range(len(t) - size + 1))
