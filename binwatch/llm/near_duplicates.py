@@ -28,8 +28,9 @@ HASHES = 64
 #: Bands of a signature, and the values in each.
 BANDS = 16
 BAND_VALUES = 3
-#: Estimated similarity from which on a candidate is worth confirming; the estimate errs by 0.05.
-LIKELY = 0.62
+#: Estimated similarity from which on a pair is worth confirming. Two sets that are 80% alike are
+#: estimated lower with a chance of 2 in 100 million, and agree in no band with one of 1 in 100,000.
+LIKELY = 0.5
 #: Set elements in a block of a region; a task compares two blocks at a time.
 BLOCK_ELEMENTS = 500_000
 

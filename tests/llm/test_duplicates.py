@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -13,7 +14,7 @@ import pytest
 from binwatch.llm import repeats
 from binwatch.llm.components import connected_components
 from binwatch.llm.fingerprints import edited, fingerprints_with_edits, fingerprints_within
-from binwatch.llm.near_duplicates import HASHES, likely_links, near_duplicates
+from binwatch.llm.near_duplicates import BAND_VALUES, BANDS, HASHES, LIKELY, likely_links, near_duplicates
 
 from .made_texts import prose
 
@@ -87,6 +88,11 @@ def test_near_duplicates_among_texts_just_under_the_bound(spark):
     assert_equal_to_brute_force(spark, rows)
 
 
+def test_chance_to_miss_a_pair_at_the_bound():
+    low = sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(math.ceil(LIKELY * HASHES)))
+    assert low + (1 - 0.8**BAND_VALUES) ** BANDS < 1.1e-5
+
+
 def test_a_likely_pair_meets_in_a_large_bucket(spark):
     """Made-up signatures that agree in the first band only; the first and the last node are alike."""
     dice = np.random.default_rng(2)
