@@ -11,14 +11,19 @@ import numpy as np
 #: Elements that flow within a line of text; every other element forms a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+    "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text to read.
 UNREAD = frozenset(
-    "script style noscript template head title svg math iframe object canvas select textarea button".split()
+    "script style noscript template head title svg iframe object canvas select textarea button "
+    "annotation annotation-xml".split()
 )
+#: Elements that can stand in a head; any other one, or text, ends a head that is left open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that an element of the same kind, or of the kinds named, closes if left open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in class names, ids and roles that sites use for the parts around the main text.
@@ -57,6 +62,8 @@ class PageReader(HTMLParser):
         self.in_link = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unread == ["head"] and tag not in IN_HEAD:
+            self.unread.clear()
         if tag in UNREAD:
             self.unread.append(tag)
         if self.unread:
@@ -112,6 +119,8 @@ class PageReader(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
+        if self.unread == ["head"] and data.strip():
+            self.unread.clear()
         if self.unread:
             return
         block = self.blocks[self.open[-1][1]]

@@ -8,7 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from binwatch.llm.boosting import fit_boosted_trees
-from binwatch.llm.dom import features, read_page
+from binwatch.llm.dom import features, lines, read_page
 from binwatch.llm.main_text import fit_page_model, lay_out, main_texts, marks, reconciled
 
 from .made_texts import prose
@@ -39,6 +39,19 @@ def test_main_text_of_pages(spark):
     assert main_texts(pages.limit(0), fit_page_model(pages.limit(0), layouts=50)).count() == 0
 
 
+def test_a_head_without_end_tag_ends_where_the_page_begins():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style>\n"
+    for start in ("<body><p>", "<p>", "<article><p>", ""):
+        found = [x for b in read_page(f"{head}{start}Some text") for x in lines(b) if isinstance(x, str)]
+        assert found == ["Some text"], start
+
+
+def test_formulas_are_read_within_their_line():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    blocks = read_page(f"<article><p>Let {formula} hold.</p></article>")
+    assert [x for b in blocks for x in lines(b) if isinstance(x, str)] == ["Let a=2 hold."]
+
+
 def test_new_layouts_are_told_apart(spark):
     model, dice = fit_page_model(page_table(spark)), random.Random(99)
     long, short = [prose(i, 40) for i in range(20)], [prose(i, 5) for i in range(20)]
