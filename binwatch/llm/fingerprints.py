@@ -16,6 +16,9 @@ from binwatch.llm.batches import read_texts, slices
 BITS = 256
 ODD = np.random.default_rng(3).integers(1, 1 << 63, BITS // 64 + 2, np.uint64) | np.uint64(1)
 
+#: The place in the order of ids that rows without one take.
+NO_ID = -(1 << 63)
+
 
 def fingerprint(text: str | None) -> bytes:
     """BITS bits on which the terms of a text vote with their hashes.
@@ -64,33 +67,35 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Ranges of ids, about equally full, go to one task each, in falling order. The first rows of
     every range also end the one before it, marked `copy`, and those of the first range end the
-    last one. Rows with one id follow each other in the order of their texts.
+    last one. Rows with one id follow each other in the order of their texts; those without an id
+    come after the smallest one.
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [k / ranges for k in range(1, ranges)]
-    known = docs.select("doc_id").dropna()
-    bounds = np.unique(known.approxQuantile("doc_id", shares, 1 / (4 * ranges)) or [0.0]).astype(np.int64)
+    docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(NO_ID)))
+    known = docs.select("place")
+    bounds = np.unique(known.approxQuantile("place", shares, 1 / (4 * ranges)) or [0.0]).astype(np.int64)
 
     def range_of(ids: np.ndarray) -> np.ndarray:
         return len(bounds) - np.searchsorted(bounds, ids, "right")
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("place").to_numpy()
             order = np.sort(ids)[::-1]
             _, first = np.unique(range_of(order), return_index=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range_of(order[first])), pa.array(order[first])], ["range", "doc_id"]
+                [pa.array(range_of(order[first])), pa.array(order[first])], ["range", "place"]
             )
 
-    largest = known.mapInArrow(heads, "range long, doc_id long").groupBy("range").agg(F.max("doc_id"))
+    largest = known.mapInArrow(heads, "range long, place long").groupBy("range").agg(F.max("place"))
     first = dict(sorted(map(tuple, largest.collect())))  # a row for each range
     before = dict(zip(first.values(), [*list(first)[-1:], *list(first)[:-1]], strict=True))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("place").to_numpy()
             again = np.flatnonzero(np.isin(ids, list(before)))
             rows = pa.array(np.concatenate([np.arange(len(ids)), again]))
             ranges_ = np.concatenate([range_of(ids), [before[i] for i in ids[again].tolist()]])
@@ -98,13 +103,13 @@ def with_next(docs: DataFrame) -> DataFrame:
             taken = batch.take(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ranges_.astype(np.int64)), pa.array(copies), *taken.columns],
-                ["range", "copy", "doc_id", "text"],
+                ["range", "copy", "doc_id", "text", "place"],
             )
 
-    dealt = docs.dropna(subset=["doc_id"]).mapInArrow(
-        deal, "range long, copy boolean, doc_id long, text string"
+    dealt = docs.select("doc_id", "text", "place").mapInArrow(
+        deal, "range long, copy boolean, doc_id long, text string, place long"
     )
-    return dealt.repartition(ranges, "range").sortWithinPartitions("range", "copy", F.desc("doc_id"), "text")
+    return dealt.repartition(ranges, "range").sortWithinPartitions("range", "copy", F.desc("place"), F.desc("doc_id"), "text")
 
 
 def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
@@ -114,7 +119,8 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     falling order of doc_id; the first follows the last. Returns doc_id, n_chars, edited_sha256,
     fingerprint and edited_fingerprint (hexadecimal), and how like the text's fingerprint is to
     that of the edit (near_edited) and of the next document (near_next), from 0 to 1. A null text
-    is empty. Repeated rows keep a row each; rows without an id, and other columns, are ignored.
+    is empty. Repeated rows keep a row each, and rows without an id come after the smallest one. Other
+    columns are ignored.
     """
     names = [
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"

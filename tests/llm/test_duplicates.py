@@ -173,6 +173,16 @@ def test_fingerprints_follow_the_next_document(odd_docs, no_docs, odd_texts):
     assert fingerprints_with_edits(no_docs).count() == 0
 
 
+def test_fingerprints_of_rows_without_an_id(spark):
+    order = [(9, prose(1)), (-4, prose(2)), *((None, t) for t in sorted([prose(3), prose(4)]))]
+    rows = fingerprints_with_edits(spark.createDataFrame(order[::-1], "doc_id long, text string")).collect()
+    expected = [
+        (i, hashlib.sha256(edited(a, b).encode()).hexdigest())
+        for (i, a), (_, b) in zip(order, order[1:] + order[:1], strict=True)
+    ]
+    assert sorted(((r.doc_id, r.edited_sha256) for r in rows), key=str) == sorted(expected, key=str)
+
+
 def test_edits_stay_nearer_than_other_texts(spark):
     rows = fingerprints_with_edits(spark.createDataFrame([(i, prose(i, 300)) for i in range(60)], "doc_id long, text string"))
     assert rows.where("near_edited <= near_next").count() == 0
