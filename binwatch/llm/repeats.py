@@ -324,13 +324,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return whole.union(differing_spans(docs, kinds.select("gram", "one.*")))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Each row of `docs` (doc_id, text) without the bytes that repeat anywhere in the corpus.
 
     Texts count as UTF-8. A byte is removed if it lies in a string of `LENGTH` bytes that also
     starts at another place, in the same text or another one; all such places lose it. Returns
     doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the remaining bytes put
-    together. A cut may fall inside a character. A null text is empty. A repeated row
+    together. A cut may fall inside a character; with `whole_characters`, `kept` then leaves out the
+    rest of that character too. A null text is empty. A repeated row
     repeats all its strings, so texts of at least `LENGTH` bytes in repeated rows are emptied.
     Other columns are ignored; an empty table gives no rows.
     """
@@ -352,6 +353,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     removed += max(stop - max(start, end), 0)
                     end = max(end, stop)
                 kept.append(data[end:])
+                if whole_characters:
+                    kept = [k.decode(errors="ignore").encode() for k in kept]
                 rows.append((len(data), removed, runs, b"".join(kept)))
             n_bytes, n_removed, n_spans, kept = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(

@@ -90,6 +90,15 @@ def test_pipeline_stages_take_effect(spark, sf0001):
     assert len(left) == 1 and left[0] in (9001, 9002, 9003)
 
 
+def test_only_characters_cut_in_two_are_dropped(spark):
+    """Made-up texts: é and è share their first byte, so the cut ends inside the second ones."""
+    passage = prose(8, 60)
+    made = ["own \ufffd text", f"a\ufffd é{passage}é b", f"c è{passage}è d"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(made)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {0: "own \ufffd text", 1: "a\ufffd é b", 2: "c è d"}
+
+
 def test_pipeline_packs_what_is_left(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     places = {(r.sequence_id, r.offset) for r in rows}
