@@ -1,6 +1,6 @@
 """Near-duplicate documents by bands of minhash signatures.
 
-A text is the set of its runs of four words. Texts with one and the same set become a single
+A text is the set of its runs of four words, or of another number. Texts with one and the same set become a single
 node at once. Nodes whose signatures agree in a whole band form a bucket, whatever its size, and
 all pairs in a bucket are compared by estimate.
 
@@ -37,21 +37,21 @@ BLOCK_ELEMENTS = 500_000
 MIX = np.random.default_rng(11).integers(1, 1 << 63, 2 * HASHES + WORDS, np.uint64) | np.uint64(1)
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct four-word runs of a text as sorted 64-bit hashes.
+def shingles(text: str | None, run: int = WORDS) -> np.ndarray:
+    """The distinct runs of `run` words of a text as sorted 64-bit hashes.
 
-    A-Z count as a-z, and words end at ASCII white space. A text of fewer than four words has
+    A-Z count as a-z, and words end at ASCII white space. A text of fewer words has
     them all as its only element; one without words has none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if len(words) < WORDS:
+    if len(words) < run:
         return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())], np.uint64)
-    count = len(words) - WORDS + 1
+    count = len(words) - run + 1
     mixed = hashes[:count] * MIX[-1]
-    for place in range(1, WORDS):
+    for place in range(1, run):
         mixed ^= mixed >> np.uint64(29)
         mixed += hashes[place : place + count] * MIX[-1 - place]
     mixed ^= mixed >> np.uint64(32)
@@ -72,7 +72,7 @@ def node_of(elements: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(elements.tobytes()) - (1 << 63)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, run: int) -> DataFrame:
     """doc_id, row, n_shingles, node, signature and marks for every row of `docs` (doc_id, row, text).
 
     The marks are one byte of each signature value, enough to estimate similarity. Texts without
@@ -83,7 +83,7 @@ def sketches(docs: DataFrame) -> DataFrame:
         for part in slices(batches):
             counts, nodes, signatures, marks = [], [], [], []
             for text in part.column("text").to_pylist():
-                elements = shingles(text)
+                elements = shingles(text, run)
                 counts.append(len(elements))
                 nodes.append(node_of(elements) if len(elements) else None)
                 least = signature(elements)
@@ -167,7 +167,7 @@ def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
 
-def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent: int, run: int) -> DataFrame:
     """Links (a, b) that connect all `nodes` of a region whose full sets are similar.
 
     A region is what the likely `links` connect. Its nodes are dealt into blocks of bounded size,
@@ -182,7 +182,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = [shingles(t) for t in part.column("text").to_pylist()]
+            sets = [shingles(t, run) for t in part.column("text").to_pylist()]
             right = [node_of(s) == n for s, n in zip(sets, part.column("node").to_pylist(), strict=True)]
             columns = [*(part.column(c) for c in kept), pa.array([s.tobytes() for s in sets], pa.binary())]
             found = pa.RecordBatch.from_arrays(columns, [*kept, "elements"])
@@ -249,8 +249,8 @@ def similar_links(rows: list[tuple], percent: int) -> list[tuple[int, int]]:
     return [(nodes[i], nodes[j]) for i, j in spanning_links(len(rows), near)]
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Groups of documents linked by sets that share at least `percent` of their union.
+def near_duplicates(docs: DataFrame, percent: int = 80, run: int = WORDS) -> DataFrame:
+    """Groups of documents whose sets of runs of `run` words share at least `percent` of their union.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept
     (whether it is the document's own) for every row of `docs` (doc_id, text). Documents without
@@ -260,14 +260,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    known = checkpointed(sketches(docs))
+    known = checkpointed(sketches(docs, run))
     nodes = known.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"),
         *(F.first(c).alias(c) for c in ("n_shingles", "signature", "marks")),
     )
     nodes = checkpointed(nodes)
     links = checkpointed(likely_links(nodes))
-    groups = connected_components(confirmed_links(docs, nodes, links, percent))
+    groups = connected_components(confirmed_links(docs, nodes, links, percent, run))
     named = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     labelled = named.select("node", "group").join(least, "group").select("node", "component_id")

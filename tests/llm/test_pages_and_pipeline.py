@@ -90,6 +90,14 @@ def test_pipeline_stages_take_effect(spark, sf0001):
     assert len(left) == 1 and left[0] in (9001, 9002, 9003)
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    """Made-up texts with one word in 40 changed: 82% alike in runs of four words, 78% in runs of five."""
+    words = [f"w{i}" for i in range(400)]
+    other = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_only_characters_cut_in_two_are_dropped(spark):
     """Made-up texts: é and è share their first byte, so the cut ends inside the second ones."""
     passage = prose(8, 60)
