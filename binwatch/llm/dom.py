@@ -16,12 +16,14 @@ INLINE = frozenset(
     "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without an end tag.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text to read.
 UNREAD = frozenset(
     "script style noscript template head title svg iframe object canvas select textarea button "
     "annotation annotation-xml".split()
 )
+#: Unread elements that pages leave open by mistake; one without an end tag ends at the next block.
+LEFT_OPEN = frozenset(("button", "canvas"))
 #: Elements that can stand in a head; any other one, or text, ends a head that is left open.
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that an element of the same kind, or of the kinds named, closes if left open.
@@ -58,13 +60,29 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("page", -1, [], {})]
         self.open: list[tuple[str, int]] = [("page", 0)]  # element and the block its text belongs to
-        self.unread: list[str] = []
+        self.unread: list[str] = []  # an unread element and those open inside it
+        self.ends_at_block = False
         self.in_link = 0
 
+    def feed(self, data: str) -> None:
+        self.page, self.line_starts = data, [0, *(m.end() for m in re.finditer("\n", data))]
+        super().feed(data)
+
+    def _left_open(self, tag: str) -> bool:
+        """Whether the element that starts here has no end tag before the next one of its kind."""
+        line, column = self.getpos()
+        following = re.compile(f"<(/?){tag}\\b", re.IGNORECASE)
+        found = following.search(self.page, self.line_starts[line - 1] + column + 1)
+        return found is None or not found[1]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread == ["head"] and tag not in IN_HEAD:
             self.unread.clear()
-        if tag in UNREAD:
+        elif self.unread and self.ends_at_block and (tag not in INLINE | UNREAD or tag == self.unread[0]):
+            self.unread.clear()
+        if tag in UNREAD and not self.unread:
+            self.ends_at_block = tag in LEFT_OPEN and self._left_open(tag)
+        if tag in UNREAD or (self.unread and tag not in VOID):
             self.unread.append(tag)
         if self.unread:
             return
@@ -107,8 +125,12 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.unread:
             if tag in self.unread:
-                del self.unread[self.unread.index(tag) :]
-            return
+                while self.unread.pop() != tag:
+                    pass
+                return
+            if all(name != tag for name, _ in self.open):
+                return
+            self.unread.clear()  # an element around it ends
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self._close(at)

@@ -46,6 +46,33 @@ def test_a_head_without_end_tag_ends_where_the_page_begins():
         assert found == ["Some text"], start
 
 
+def test_text_after_an_element_left_open_is_read():
+    pages = {
+        "<article><p>One</p><div><button>Share</div><p>Two</p></article>": ["One", "Two"],
+        "<article><p>One</p><canvas id=c><p>Two</p>\n<p>Three</p></article>": ["One", "Two", "Three"],
+        "<p>One</p><button>A<button>B<p>Two</p><button><div>C</div></button><p>Three": ["One", "Two", "Three"],
+        "<div><object><div>No</div><p>no</object>One</div>Two": ["One", "Two"],
+        "<div><svg><g><text>no</text></g><div>no</div></svg><p>One</p></div>": ["One"],
+        "<section><select><option>no<option>no</section><p>One": ["One"],
+        "<div><object>no</p></b></div>One": ["One"],
+    }
+    for page, expected in pages.items():
+        blocks = read_page(page)
+        found, waiting = [], [0]
+        while waiting:  # in page order
+            part = waiting.pop()
+            if isinstance(part, str):
+                found.append(part)
+            else:
+                waiting += reversed(lines(blocks[part]))
+        assert found == expected, page
+
+
+def test_a_very_long_page_of_elements_left_open():
+    blocks = read_page("<div><button>x" * 20_000 + "<p>End")
+    assert [x for x in lines(blocks[-1]) if isinstance(x, str)] == ["End"]
+
+
 def test_formulas_are_read_within_their_line():
     formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
     blocks = read_page(f"<article><p>Let {formula} hold.</p></article>")
