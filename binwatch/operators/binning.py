@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwatch.functions.times import hour_timestamp
+from binwatch.functions.times import floor_hour_ms
 from binwatch.functions.values import (
     in_bin,
     is_number,
@@ -25,11 +25,12 @@ from binwatch.operators.sampling import (
     WINDOW_COLS,
     MonitorRun,
     _run,
-    latest_window_sample,
-    slot_value,
     passing_sample,
-    window_records,
+    scan_for_run,
+    slot_value,
+    window_samples,
 )
+from binwatch.operators.segments import SegmentIndex, bin_sums
 
 
 
@@ -97,7 +98,7 @@ def bin_matches(run: MonitorRun, log: DataFrame) -> DataFrame:
 
 
 def _counts_of(run: MonitorRun, log: DataFrame, where, member=None) -> DataFrame:
-    sample = latest_window_sample(window_records(log, run), run)
+    sample = window_samples(log, run)
     counts = sample_bin_counts(run, sample, member, run.monitor_bins(where))
     return gated(counts)
 
@@ -167,37 +168,50 @@ def unbinned_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     )
 
 
-def full_window_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
-    """Per valid bin: distinct window records in the bin and all distinct window records.
+def hourly_segments(run: MonitorRun, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What bins look up in a run, and counts per window, hour and segment for them to look up.
 
-    Replayed copies are dropped before the join; then each record meets the bins of its
-    window and both counts are summed map-side before the only shuffle of the counts.
+    Records are counted per model and hour, apart for those scored at the very start of an hour: a
+    window leaves these out of its first hour. Only counts are then joined with windows.
     """
-    records = window_records(log, run, dedupe=True)
     bins = run.monitor_bins(_valid())
-    joined = _with_value(records.join(bins, WINDOW_COLS))
-    counted = joined.groupBy("bin_id", "monitor_id", *WINDOW_COLS).agg(
-        F.count_if(in_bin(F.col("x"))).alias("bin_count"),
-        F.count(F.lit(1)).alias("window_records"),
+    index = SegmentIndex(bins.withColumn("model_id", F.col("scan_model")))
+    start = floor_hour_ms("create_time_ms")
+    counts = index.count(
+        scan_for_run(log, run), run.window_count,
+        hour_ms=start, sharp=F.col("create_time_ms") == start,
+    )
+    windows = run.broadcast_windows().select(*WINDOW_COLS)
+    inside = (
+        (F.col("model_id") == F.col("scan_model")) & (F.col("hour_ms") < F.col("end_ms"))
+        & ((F.col("hour_ms") > F.col("start_ms")) | ((F.col("hour_ms") == F.col("start_ms")) & ~F.col("sharp")))
+    )
+    placed = counts.join(windows, inside).groupBy(*WINDOW_COLS, "hour_ms", "place", "segment").agg(
+        F.sum("records").alias("records")
     )
-    return bins.select("bin_id", "monitor_id", *WINDOW_COLS).join(
-        counted, ["bin_id", "monitor_id", *WINDOW_COLS], "left"
+    return index.lookups().drop("model_id"), placed
+
+
+def full_window_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
+    """Per valid bin: distinct window records in the bin and all distinct window records."""
+    lookups, counts = hourly_segments(run, log)
+    totals = counts.groupBy(*WINDOW_COLS, "place", "segment").agg(F.sum("records").alias("records"))
+    sums = bin_sums(totals, lookups, WINDOW_COLS, ["bin_id", "monitor_id", *WINDOW_COLS])
+    return run.monitor_bins(_valid()).select("bin_id", "monitor_id", *WINDOW_COLS).join(
+        sums, ["bin_id", "monitor_id", *WINDOW_COLS], "left"
     ).select(
         "bin_id",
-        F.coalesce("bin_count", F.lit(0)).cast("long").alias("bin_count"),
-        F.coalesce("window_records", F.lit(0)).cast("long").alias("window_records"),
+        F.coalesce("hits", F.lit(0)).cast("long").alias("bin_count"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("window_records"),
     )
 
 
 def hourly_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per valid bin and UTC scoring hour: window records and those in the bin (no sampling)."""
-    records = window_records(log, run, dedupe=True).withColumn(
-        "hour", hour_timestamp("create_time_ms")
-    )
-    joined = _with_value(records.join(run.monitor_bins(_valid()), WINDOW_COLS))
-    return joined.groupBy("bin_id", "hour").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(in_bin(F.col("x"))).alias("bin_count"),
+    lookups, counts = hourly_segments(run, log)
+    sums = bin_sums(counts, lookups, WINDOW_COLS, ["bin_id", "hour_ms"])
+    return sums.select(
+        "bin_id", F.timestamp_millis("hour_ms").alias("hour"), "records", F.col("hits").alias("bin_count")
     )
 
 

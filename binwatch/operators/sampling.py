@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binwatch.functions.times import floor_hour_value, to_epoch_ms
+from binwatch.functions.times import floor_hour_ms, floor_hour_value, to_epoch_ms
 from binwatch.operators.catalog import (
     INPUT_DIRECTION,
     compile_bins,
@@ -261,12 +261,14 @@ def record_sample(fraction: float, seed: int = 42) -> Column:
 
 
 def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
-                   keep: Column | None = None) -> DataFrame:
+                   keep: Column | None = None, windows: DataFrame | None = None) -> DataFrame:
     """Log records joined to every window they fall in: window columns plus the record.
 
     The window test is an equi-join on the model plus a strict range on the scoring time;
     with the windows broadcast, the log is not shuffled for it. With `dedupe`, replayed copies
     are dropped first, by one shuffle on row_key, which spreads evenly whatever the model mix.
+    `windows` replaces the run's own; it may have a column `from_key` or `from_ms`, the least row
+    key or scoring time that is still of interest in a window.
     """
     scanned = scan_for_run(log, run)
     if keep is not None:
@@ -274,12 +276,17 @@ def window_records(log: DataFrame, run: MonitorRun, dedupe: bool = False,
     if dedupe:
         # Copies are identical and the row holds no maps, so a hash distinct drops them.
         scanned = scanned.distinct()
-    windows = run.broadcast_windows().select(*WINDOW_COLS)
+    if windows is None:
+        windows = run.windows.select(*WINDOW_COLS)
+    windows = broadcast_checked(windows, run.window_count)
     cond = (
         (scanned["model_id"] == windows["scan_model"])
         & (scanned["create_time_ms"] > windows["start_ms"])
         & (scanned["create_time_ms"] < windows["end_ms"])
     )
+    for bound, column in FROM.values():
+        if bound in windows.columns:
+            cond = cond & (scanned[column] >= windows[bound])
     return scanned.join(windows, cond).select(
         *(windows[c] for c in WINDOW_COLS),
         scanned["row_key"],
@@ -295,6 +302,55 @@ def sample_order(by: str) -> list[Column]:
     return [F.col("create_time_ms").desc(), F.col("row_key").desc()]
 
 
+#: By sample order: the column of windows that says where samples begin, and what it bounds.
+FROM = {"row_key": ("from_key", "row_key"), "time": ("from_ms", "create_time_ms")}
+#: Row keys begin with their arrival time; this many characters tell apart stretches of 17 minutes.
+KEY_PREFIX = 7
+#: Records to look for at first, as a multiple of N: a few may be copies of others.
+SPARE = 1.2
+#: Above this many models, one bound for all of them is pushed to the scan.
+MAX_MODEL_BOUNDS = 200
+
+
+def sample_starts(log: DataFrame, run: MonitorRun, by: str) -> DataFrame:
+    """The run's windows with the row key or scoring time from which each one's sample begins.
+
+    A histogram of the order column tells where the newest N records of a window begin. It counts
+    copies too, so the distinct records from there on are counted; if some window has fewer than N
+    though it goes further back, all look back twice as far.
+    """
+    bound, column = FROM[by]
+    stretch = F.substring("row_key", 1, KEY_PREFIX) if by == "row_key" else floor_hour_ms("create_time_ms")
+    counted = window_records(log, run).groupBy(*WINDOW_COLS, stretch.alias(bound)).agg(
+        F.count("*").alias("rows")
+    )
+    newest = Window.partitionBy(*WINDOW_COLS).orderBy(F.desc(bound))
+    counted = checkpointed(counted.withColumn("newer", F.sum("rows").over(newest) - F.col("rows")))
+    spare = SPARE
+    while True:
+        reached = F.col("newer") < F.col("sample_size") * spare
+        starts = counted.groupBy(*WINDOW_COLS).agg(
+            F.min(F.when(reached, F.col(bound))).alias(bound), F.min(bound).alias("oldest")
+        ).cache()
+        partial = starts.where(F.col(bound) > F.col("oldest"))
+        held = window_records(log.where(from_bounds(partial, by)), run, windows=partial.drop("oldest"))
+        distinct = held.groupBy(*WINDOW_COLS).agg(F.count_distinct("row_key").alias("held"))
+        if not distinct.where("held < sample_size").limit(1).count():
+            return starts.drop("oldest")
+        spare *= 2
+
+
+def from_bounds(starts: DataFrame, by: str) -> Column:
+    """The windows' lower bounds as literals for the scan, one for each model if there are few."""
+    bound, column = FROM[by]
+    least = starts.groupBy("scan_model").agg(F.min(bound).alias("least"))
+    found = least.limit(MAX_MODEL_BOUNDS + 1).collect()
+    if len(found) > MAX_MODEL_BOUNDS:
+        return F.col(column) >= F.lit(least.agg(F.min("least")).first()[0])
+    each = [(F.col("model_id") == r.scan_model) & (F.col(column) >= r.least) for r in found]
+    return reduce(Column.__or__, each, F.lit(False))
+
+
 def top_by_size(records: DataFrame, groups: list[str], run: MonitorRun, by: str) -> DataFrame:
     """The first N records of every group, where groups with small and with large N may mix.
 
@@ -303,7 +359,8 @@ def top_by_size(records: DataFrame, groups: list[str], run: MonitorRun, by: str)
     are taken apart.
     The records are written to the shared folder first: the log is read once for all of them.
     """
-    held, smaller, parts = checkpointed(records), 0, []
+    held = checkpointed(records) if len(run.size_limits) > 1 else records
+    smaller, parts = 0, []
     for limit in run.size_limits or [1]:
         rows = held.where((F.col("sample_size") > smaller) & (F.col("sample_size") <= limit))
         parts.append(top_n_per_group(rows, groups, sample_order(by), "row_key", "sample_size",
@@ -329,9 +386,13 @@ def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> Data
     segment between consecutive run times it falls in; the top N per (window start, segment)
     are the only records that can reach any sample, and only those are spread to the run
     times after their segment before the final top N per window.
+
+    With one run time, only the part of each window that its sample lies in is read with values.
     """
     if len(run.end_list) <= 1:
-        return latest_window_sample(window_records(log, run), run, by)
+        starts = sample_starts(log, run, by)
+        recent = window_records(log.where(from_bounds(starts, by)), run, windows=starts)
+        return latest_window_sample(recent, run, by)
     base_cols = ["scan_model", "start_ms", "sample_size"]
     base = broadcast_checked(run.windows.select(*base_cols).distinct(), run.window_count)
     scanned = scan_for_run(log, run)
@@ -431,7 +492,7 @@ def monitor_sample(run: MonitorRun, sample: DataFrame) -> DataFrame:
 
 
 def latest_sample(run: MonitorRun, log: DataFrame, by: str = "row_key") -> DataFrame:
-    sample = latest_window_sample(window_records(log, run), run, by)
+    sample = window_samples(log, run, by)
     return monitor_sample(run, sample).select(
         "monitor_id", "row_key", F.col("rank").cast("int").alias("rank")
     )
@@ -466,7 +527,7 @@ def passing(sample: DataFrame) -> DataFrame:
 
 def passing_sample(run: MonitorRun, log: DataFrame, by: str = "row_key") -> DataFrame:
     """Window samples of the windows that pass their gate, one row per (window, record)."""
-    return passing(latest_window_sample(window_records(log, run), run, by))
+    return passing(window_samples(log, run, by))
 
 
 def sample_freshness(run: MonitorRun, log: DataFrame) -> DataFrame:

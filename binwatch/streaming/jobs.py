@@ -44,13 +44,14 @@ DEFAULT_LATE_MS = 3_600_000
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the `<name>*.parquet` files landing in a folder, with the declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option(
-        "pathGlobFilter", f"{name}*.parquet"
-    )
+    """A stream of what lands in `<folder>/<name>*.parquet`, with the declared schema.
+
+    Each of these may be one file or a folder of part files, at any depth.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
