@@ -6,9 +6,10 @@ on epoch milliseconds and UTC dates, so results do not depend on the session tim
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binwatch.functions.date_patterns import read_date_ms
 from binwatch.functions.times import (
     DAY_MS,
     DEFAULT_TEXT_FORMAT,
@@ -140,6 +141,29 @@ def time_format_profile(log: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"))
 
 
+def text_date_spans(log: DataFrame, start: Column | str | None = None,
+                    end: Column | str = "2025-06-01 00:00:00", fmt: str = DEFAULT_TEXT_FORMAT,
+                    days: int = 7) -> DataFrame:
+    """Per record, how far the date text `start` is from `end`, and `start` moved by some days.
+
+    Both are read in the form `fmt`: a column, or a plain string that stands for itself (start: the
+    display time). inclusive_days counts whole 24-hour spans, the first day included; months ignores
+    the day. Texts that cannot be read give NULL.
+    """
+    texts = {"start": F.col("create_time_text") if start is None else start, "end": end}
+    recs = log.select(
+        "row_key", *((F.lit(t) if isinstance(t, str) else t).alias(f"_{n}") for n, t in texts.items())
+    ).distinct()
+    read = recs.select("row_key", *(read_date_ms(F.col(f"_{n}"), fmt).alias(n) for n in texts))
+    first, last = utc_date("start"), utc_date("end")
+    return read.select(
+        "row_key",
+        (F.expr(f"(end - start) div {DAY_MS}") + 1).alias("inclusive_days"),
+        (12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)).alias("months"),
+        utc_text(F.timestamp_millis(F.col("start") + days * DAY_MS), fmt).alias("shifted"),
+    )
+
+
 def _log_job(fn):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_log(spark, tables_dir))
@@ -157,3 +181,4 @@ retention_schedule_job = _log_job(retention_schedule)
 score_time_repair_job = _log_job(score_time_repair)
 time_text_consistency_job = _log_job(time_text_consistency)
 time_format_profile_job = _log_job(time_format_profile)
+text_date_spans_job = _log_job(text_date_spans)

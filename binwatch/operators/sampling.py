@@ -38,6 +38,14 @@ WINDOW_COLS = ["scan_model", "start_ms", "end_ms", "sample_size"]
 MAX_PUSHED_MODELS = 10_000
 
 
+@dataclass
+class Reads:
+    """Names of the inputs and outputs whose values a job reads."""
+
+    input_vars: list[str]
+    output_vars: list[str]
+
+
 @dataclass
 class MonitorRun:
     """Catalog side of one monitoring run (or of several run times at once).
@@ -193,7 +201,7 @@ def value_slot(input_vars: list[str], output_vars: list[str]):
     return slot
 
 
-def value_array(run: MonitorRun, inputs: Column, outputs: Column) -> Column:
+def value_array(run: MonitorRun | Reads, inputs: Column, outputs: Column) -> Column:
     """The raw texts of the run's variables, one array slot per variable (see value_slot)."""
     items = [F.try_element_at(inputs, F.lit(v)) for v in run.input_vars] + [
         F.try_element_at(outputs, F.lit(v)) for v in run.output_vars

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from binwatch.sources.tables import checkpointed
+
 # Largest catalog-derived table that is broadcast to every task. Rows of such tables are a few
 # hundred bytes, so this stays far below executor memory.
 MAX_BROADCAST_ROWS = 200_000
@@ -80,3 +82,24 @@ def top_n_per_group(
         .where(F.coalesce(F.col("_previous") != F.col(identity), F.lit(True)))
         .drop("_previous")
     )
+
+
+def running_sums(
+    df: DataFrame, group_cols: Sequence[str], order: str, values: Sequence[str]
+) -> DataFrame:
+    """Replace `values` by their sums over the rows of a group up to each row, by ascending `order`.
+
+    `order` must differ within a group. Rows are cut into ranges of (group, order), one for each
+    task; a range adds the totals of the group's ranges before it, so a group may span many tasks.
+    """
+    ranged = df.repartitionByRange(*group_cols, order).withColumn("_range", F.spark_partition_id())
+    ranged = checkpointed(ranged)  # ranges must not change between the two uses below
+    keys = [*group_cols, "_range"]
+    totals = ranged.groupBy(*keys).agg(*(F.sum(v).alias(f"_{v}") for v in values))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, *(F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values))
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(before, keys).select(
+        *(c for c in df.columns if c not in values),
+        *((F.col(f"_{v}") + F.sum(v).over(so_far)).alias(v) for v in values),
+    )

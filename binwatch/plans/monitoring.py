@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from binwatch.functions.times import DAY_MS, arrival_ms, lit_timestamp, to_epoch_ms
@@ -42,7 +42,14 @@ from binwatch.operators.sampling import (
 )
 from binwatch.sources.cells import cells_to_records
 from binwatch.sources.results import ResultsTable
-from binwatch.sources.tables import Catalog, checkpointed, read_catalog, read_cells, read_log
+from binwatch.sources.tables import (
+    Catalog,
+    checkpointed,
+    new_work_dir,
+    read_catalog,
+    read_cells,
+    read_log,
+)
 
 
 def result_rows(counts: DataFrame, created_at_ms: int | None = None) -> DataFrame:
@@ -191,6 +198,43 @@ def run_monitoring(spark: SparkSession, catalog: Catalog, log: DataFrame, result
     return RunReport(attempt, as_of_ms, f"{side}/catalog_issues", f"{side}/value_errors", stale)
 
 
+def strict_faults(catalog: Catalog, run: MonitorRun, sample: DataFrame) -> DataFrame:
+    """What a strict run stops at: item_kind, item_id, issue and how often it occurs.
+
+    Catalog items that other runs skip, though bins only where a monitor reaches its sample size,
+    since no others are read; and monitors whose sample holds values that are not numbers.
+    """
+    read = passing(sample)
+    reading = run.monitors.join(read.select(*WINDOW_COLS).distinct(), WINDOW_COLS, "left_semi")
+    bins = catalog.bins.join(reading, "monitor_id", "left_semi").select(F.col("bin_id").alias("item_id"))
+    issues = catalog_issues(catalog).withColumn("occurrences", F.lit(1).cast("long"))
+    of_bins = issues.where("item_kind = 'bin'").join(bins, "item_id", "left_semi").select(*issues.columns)
+    values = value_errors_of(values_of(run, read)).groupBy("monitor_id").agg(F.sum("bad_values").alias("n"))
+    bad = values.where("n > 0").select(
+        F.lit("monitor"), F.col("monitor_id"), F.lit("bad_values"), F.col("n").cast("long")
+    )
+    return issues.where("item_kind != 'bin'").union(of_bins).union(bad)
+
+
+def run_strict(spark: SparkSession, catalog: Catalog, log: DataFrame, results_target: str,
+               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Append all of a run's rows if nothing is at fault; otherwise append none.
+
+    Returns the faults, which are also written beside the results; no rows mean that the run
+    is committed. They are counted while they are written.
+    """
+    as_of_ms = to_epoch_ms(as_of)
+    table, run = ResultsTable(spark, results_target), plan_run(catalog, as_of_ms)
+    attempt = table.start(as_of_ms)
+    sample = checkpointed(window_samples(log, run))
+    seen, report = Observation("faults"), f"{results_target}/_reports/attempt={attempt}/faults"
+    strict_faults(catalog, run, sample).observe(seen, F.count("*").alias("found")).write.parquet(report)
+    if not seen.get["found"]:
+        table.write_rows(attempt, result_rows(gated(sample_bin_counts(run, sample)), as_of_ms))
+        table.commit(attempt, as_of_ms)
+    return spark.read.parquet(report)
+
+
 def run_backfill(spark: SparkSession, catalog: Catalog, log: DataFrame, results_target: str,
                  first_day: str = "2025-03-02", last_day: str = "2025-06-01") -> list[int]:
     """Append one committed run per day; days already committed are not written again."""
@@ -218,6 +262,11 @@ def bin_monitor_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
     return bin_monitor(read_catalog(spark, tables_dir), read_log(spark, tables_dir), as_of)
 
 
+def bin_monitor_strict_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return run_strict(spark, read_catalog(spark, tables_dir), read_log(spark, tables_dir),
+                      new_work_dir(spark, "strict-run"), as_of)
+
+
 def bin_monitor_by_time_job(spark: SparkSession, tables_dir: str,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return bin_monitor(read_catalog(spark, tables_dir), read_log(spark, tables_dir), as_of,

@@ -74,14 +74,20 @@ class BatchTable:
             "attempt"
         )
 
+    def newest_id(self) -> int | None:
+        return self.commits().agg(F.max("batch")).first()[0]
+
     def newest_batch(self) -> DataFrame:
         """Rows of the newest committed batch only; reads just that batch's folder."""
-        last = self.commits().orderBy(F.col("batch").desc()).limit(1).collect()
-        if not last:
+        return self.read_batch(self.newest_id())
+
+    def read_batch(self, batch_id: int | None) -> DataFrame:
+        """Rows of one batch; none if it is not committed."""
+        found = self.commits().where(F.col("batch") == F.lit(batch_id)).collect()
+        if not found:
             return self.spark.createDataFrame([], self.schema)
-        batch, attempt = last[0]["batch"], last[0]["attempt"]
         return self.spark.read.schema(self.schema).parquet(
-            f"{self.path}/data/batch={batch}/attempt={attempt}"
+            f"{self.path}/data/batch={batch_id}/attempt={found[0]['attempt']}"
         )
 
     def latest(self, key: list[str]) -> DataFrame:

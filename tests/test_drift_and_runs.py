@@ -11,6 +11,7 @@ import pytest
 from binwatch.functions.kmeans1d import optimal_groups
 from binwatch.functions.labels import compile_label_text, number_text
 from binwatch.functions.merging import merge_min_share
+from binwatch.functions.times import DAY_MS, to_epoch_ms
 from binwatch.operators import suggest
 from binwatch.operators.catalog import active_monitors
 from binwatch.operators.sampling import plan_run
@@ -31,41 +32,68 @@ def _in(x, lo, hi, lo_closed, hi_closed):
     return low and high
 
 
-def test_psi_matches_brute_force(spark, tables):
-    catalog, log = read_catalog(spark, tables), read_log(spark, tables)
-    got = {r["monitor_id"]: r for r in drift.psi_by_monitor(catalog, log).collect()}
-    records = {r["row_key"]: r for r in log.collect()}
+def psi_by_hand(catalog, log, ref, currents):
+    """(psi, bins_used, ref records, current records) by (monitor, start of the current period)."""
+    records = {r["row_key"]: r for r in log.where("create_time_ms is not null").collect()}.values()
     monitors = {r["monitor_id"]: r["model_id"] for r in
                 active_monitors(catalog).where("psi_flag = '1'").collect()}
     bins = [r for r in catalog.bins.collect()
             if r["monitor_id"] in monitors and r["status"] not in (None, "1")
             and r["direction"] is not None and r["variable"] is not None
             and compile_label_text(r["label"])[-1]]
-    periods = {"ref": (1740787200000, 1743465600000), "cur": (1746057600000, 1748736000000)}
+    of_model = defaultdict(list)
+    for r in records:
+        of_model[r["model_id"]].append(r)
+    found = {}
     for monitor, model in monitors.items():
-        recs = {p: [r for r in records.values() if r["model_id"] == model
-                    and r["create_time_ms"] is not None and lo <= r["create_time_ms"] < hi]
-                for p, (lo, hi) in periods.items()}
-        psi, used = 0.0, 0
+        periods = {p: [r for r in of_model[model] if p[0] <= r["create_time_ms"] < p[1]]
+                   for p in (ref, *currents)}
+        shares = defaultdict(dict)
         for b in (b for b in bins if b["monitor_id"] == monitor):
             lo, hi, lc, hc, _, _ = compile_label_text(b["label"])
-            shares = {}
-            for p, rs in recs.items():
-                side = "inputs" if b["direction"] == "1" else "outputs"
-                xs = [number_text(r[side].get(b["variable"]) or "") for r in rs]
+            side = "inputs" if b["direction"] == "1" else "outputs"
+            for p, rs in periods.items():
+                xs = [number_text((r[side] or {}).get(b["variable"]) or "") for r in rs]
                 usable = [x for x in xs if x is not None and not math.isnan(x)]
                 hits = sum(_in(x, lo, hi, lc, hc) for x in usable)
-                shares[p] = hits / len(usable) if usable else None
-            if shares["ref"] and shares["cur"]:
-                psi += (shares["cur"] - shares["ref"]) * math.log(shares["cur"] / shares["ref"])
-                used += 1
-        row = got[monitor]
-        assert row["bins_used"] == used
-        assert row["ref_records"] == len(recs["ref"]) and row["cur_records"] == len(recs["cur"])
-        if used:
-            assert row["psi"] == pytest.approx(psi, rel=1e-9, abs=1e-12)
-        else:
-            assert row["psi"] is None
+                shares[b["bin_id"]][p] = hits / len(usable) if usable else None
+        for p in currents:
+            both = [(s[ref], s[p]) for s in shares.values() if s[ref] and s[p]]
+            psi = sum((c - r) * math.log(c / r) for r, c in both) if both else None
+            found[monitor, p[0]] = (psi, len(both), len(shares) - len(both), len(periods[ref]), len(periods[p]))
+    return found
+
+
+def assert_psi(got, expected):
+    assert got.keys() == expected.keys()
+    for key, (psi, *numbers) in expected.items():
+        assert got[key][1:] == tuple(numbers), key
+        assert got[key][0] == (psi if psi is None else pytest.approx(psi, rel=1e-9, abs=1e-12)), key
+
+
+def day(text: str) -> int:
+    return to_epoch_ms(text)
+
+
+@pytest.mark.parametrize("current", [("2025-05-01", "2025-06-01"), ("2025-03-10", "2025-04-10")])
+def test_psi_matches_brute_force(spark, tables, current):
+    """The second current period overlaps the reference period."""
+    catalog, log = read_catalog(spark, tables), read_log(spark, tables)
+    rows = drift.psi_by_monitor(catalog, log, cur_start=current[0], cur_end=current[1]).collect()
+    period = (day(current[0]), day(current[1]))
+    got = {(r["monitor_id"], period[0]): tuple(r)[1:] for r in rows}
+    assert_psi(got, psi_by_hand(catalog, log, (day("2025-03-01"), day("2025-04-01")), [period]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weekly_psi_matches_brute_force(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    catalog, log = read_catalog(spark, tables), read_log(spark, tables)
+    week, mondays = 7 * DAY_MS, range(day("2025-02-24"), day("2025-06-01"), 7 * DAY_MS)
+    rows = drift.psi_trend(catalog, log).collect()
+    got = {(r["monitor_id"], day(r["week"])): tuple(r)[2:] for r in rows}
+    assert_psi(got, psi_by_hand(catalog, log, (day("2025-03-01"), day("2025-04-01")),
+                                [(m, m + week) for m in mondays]))
 
 
 def test_merge_min_share_brute_force():
