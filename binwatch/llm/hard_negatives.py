@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from binwatch.llm.split_tree import SplitTree
@@ -233,7 +233,7 @@ def hard_negatives(rows: DataFrame, every: int = 50, positives: int = 5, negativ
     held = checkpointed(held)
     least, most = shares
 
-    def bounds(of_score, without) -> F.Column:
+    def bounds(of_score, without) -> Column:
         """One bound for each of the `positives` windows; an anchor may have fewer positives."""
         return F.transform(
             F.sequence(F.lit(0), F.lit(positives - 1)),
