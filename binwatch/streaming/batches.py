@@ -32,10 +32,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """`folder_by` names a column whose values get a folder each, so that a filter on it reads few."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, folder_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.folder_by = [folder_by] if folder_by else []
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, f"{self.path}/_commits"):
@@ -51,7 +54,10 @@ class BatchTable:
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex[:12]
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+        rows = rows.select(*self.schema.fieldNames())
+        if self.folder_by:  # large folders are written by several tasks, small ones together
+            rows = rows.hint("rebalance", *self.folder_by)
+        rows.write.mode("errorifexists").partitionBy(*self.folder_by).parquet(
             f"{self.path}/data/batch={batch_id}/attempt={attempt}"
         )
         self.spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode(

@@ -221,8 +221,13 @@ NEWEST_CELL = T.StructType(
         T.StructField("qualifier", T.StringType()),
         T.StructField("cell_ts", T.LongType()),
         T.StructField("value", T.BinaryType()),
+        T.StructField("stretch", T.StringType()),
     ]
 )
+#: Row keys begin with their arrival time; this many characters tell apart stretches of 28 hours.
+STRETCH_PREFIX = 5
+#: With more stretches than this in one batch, all stored cells are looked through.
+MAX_STRETCHES = 1000
 
 
 def cells_stream(cells: DataFrame, run: StreamRun, available_now: bool = True
@@ -232,18 +237,26 @@ def cells_stream(cells: DataFrame, run: StreamRun, available_now: bool = True
     Each batch stores its newest cells, then rebuilds the records of the row keys it touched
     from all stored cells of those keys and writes them as new record versions; readers take
     the newest version per row key. Older versions arriving late change nothing.
+
+    Cells are stored by the time that their row key names. A batch mostly holds cells of records that
+    arrived lately, so it reads back few of these folders, however many cells there are.
     """
     spark = cells.sparkSession
-    cell_table = BatchTable(spark, run.sink("cells"), NEWEST_CELL)
+    cell_table = BatchTable(spark, run.sink("cells"), NEWEST_CELL, folder_by="stretch")
     record_table = BatchTable(spark, run.sink("records"), schemas.SCORE_LOG)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("row_key", "family", "qualifier").agg(
             F.max("cell_ts").alias("cell_ts"), F.max_by("value", "cell_ts").alias("value")
         )
-        cell_table.write_batch(batch_id, newest)
+        stretch = F.hex(F.substring("row_key", 1, STRETCH_PREFIX))  # safe as a folder's name
+        cell_table.write_batch(batch_id, newest.withColumn("stretch", stretch))
         touched = batch.select("row_key").distinct()
-        stored = cell_table.read().drop("batch").join(touched, "row_key", "left_semi")
+        stretches = touched.select(stretch.alias("stretch")).distinct().limit(MAX_STRETCHES + 1).collect()
+        stored = cell_table.read()
+        if len(stretches) <= MAX_STRETCHES:
+            stored = stored.where(F.col("stretch").isin([r["stretch"] for r in stretches]))
+        stored = stored.drop("batch", "stretch").join(touched, "row_key", "left_semi")
         record_table.write_batch(batch_id, cells_to_records(stored))
 
     query = _writer(cells, run, available_now).foreachBatch(upsert).start()

@@ -160,3 +160,53 @@ def test_late_alerts_stream(spark, tables):
     expected = log.where(delay > 3_600_000).select("row_key", "model_id", "create_time_ms",
                                                     delay.alias("delay_ms"))
     assert spark_rows(got) == spark_rows(expected)
+
+
+JOBS = [
+    jobs.stream_score_log_ingest_job, jobs.stream_late_alerts_job, jobs.stream_watermarked_hourly_counts_job,
+    jobs.stream_model_hourly_volume_job, jobs.stream_quarantine_job, jobs.stream_cells_to_records_job,
+    jobs.stream_hourly_bin_counts_job, jobs.stream_bin_monitor_job,
+]
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tables):
+    """The same tables, with the two large ones as folders of part files."""
+    root = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(tables):
+        if name in ("score_log.parquet", "score_cells.parquet"):
+            spark.read.parquet(f"{tables}/{name}").repartition(3).write.parquet(f"{root}/{name}")
+        else:
+            os.symlink(f"{tables}/{name}", f"{root}/{name}")
+    return root
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_streams_read_tables_that_are_folders(spark, tables, folder_tables, job):
+    expected = spark_rows(job(spark, tables))
+    assert expected and spark_rows(job(spark, folder_tables)) == expected
+
+
+def test_a_batch_reads_back_only_cells_that_arrived_about_when_its_own_did(spark, tables, tmp_path):
+    """Stored cells of all other times are made unreadable before the last batch."""
+    cells = read_cells(spark, tables)
+    last = cells.agg(F.max(F.substring("row_key", 1, jobs.STRETCH_PREFIX))).first()[0]
+    recent = F.substring("row_key", 1, jobs.STRETCH_PREFIX) == last
+    landing, run = tmp_path / "landing", jobs.StreamRun(f"{tmp_path}/run")
+
+    def add(rows, name):
+        rows.coalesce(1).write.parquet(f"{landing}/score_cells-{name}.parquet")
+        query, _, records = jobs.cells_stream(jobs.table_stream(spark, str(landing), "score_cells"), run)
+        jobs._finish(query)
+        return records
+
+    add(cells, "1")
+    for part in (tmp_path / "run/cells/data").glob("batch=*/attempt=*/stretch=*/*.parquet"):
+        if part.parent.name != f"stretch={bytes(last).hex().upper()}":
+            (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+            part.write_bytes(b"made unreadable for this test")
+    newer = cells.where(recent & (F.col("qualifier") == "model_id")).withColumns(
+        {"cell_ts": F.lit(2**60), "value": F.encode(F.lit("changed"), "utf-8")})
+    changed = add(newer, "2").latest(["row_key"]).where("model_id = 'changed'")
+    expected = cells_to_records(cells.where(recent)).where("model_id is not null").count()
+    assert changed.count() == expected > 0
