@@ -31,6 +31,7 @@ from binwatch.operators.sampling import (
     window_samples,
 )
 from binwatch.operators.segments import SegmentIndex, bin_sums
+from binwatch.operators.skew import broadcast_checked
 
 
 
@@ -168,11 +169,11 @@ def unbinned_values(run: MonitorRun, log: DataFrame) -> DataFrame:
     )
 
 
-def hourly_segments(run: MonitorRun, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What bins look up in a run, and counts per window, hour and segment for them to look up.
+def window_bin_sums(run: MonitorRun, log: DataFrame, *groups: str) -> DataFrame:
+    """hits and records of every valid bin's window, by `groups` of bin_id and hour_ms.
 
     Records are counted per model and hour, apart for those scored at the very start of an hour: a
-    window leaves these out of its first hour. Only counts are then joined with windows.
+    window leaves these out of its first hour. Bins then add up counts.
     """
     bins = run.monitor_bins(_valid())
     index = SegmentIndex(bins.withColumn("model_id", F.col("scan_model")))
@@ -181,25 +182,15 @@ def hourly_segments(run: MonitorRun, log: DataFrame) -> tuple[DataFrame, DataFra
         scan_for_run(log, run), run.window_count,
         hour_ms=start, sharp=F.col("create_time_ms") == start,
     )
-    windows = run.broadcast_windows().select(*WINDOW_COLS)
-    inside = (
-        (F.col("model_id") == F.col("scan_model")) & (F.col("hour_ms") < F.col("end_ms"))
-        & ((F.col("hour_ms") > F.col("start_ms")) | ((F.col("hour_ms") == F.col("start_ms")) & ~F.col("sharp")))
-    )
-    placed = counts.join(windows, inside).groupBy(*WINDOW_COLS, "hour_ms", "place", "segment").agg(
-        F.sum("records").alias("records")
-    )
-    return index.lookups().drop("model_id"), placed
+    after_start = (F.col("hour_ms") > F.col("start_ms")) | ((F.col("hour_ms") == F.col("start_ms")) & ~F.col("sharp"))
+    lookups = broadcast_checked(index.lookups(), 3 * run.bin_rows)
+    return bin_sums(counts, lookups, list(groups), after_start & (F.col("hour_ms") < F.col("end_ms")))
 
 
 def full_window_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per valid bin: distinct window records in the bin and all distinct window records."""
-    lookups, counts = hourly_segments(run, log)
-    totals = counts.groupBy(*WINDOW_COLS, "place", "segment").agg(F.sum("records").alias("records"))
-    sums = bin_sums(totals, lookups, WINDOW_COLS, ["bin_id", "monitor_id", *WINDOW_COLS])
-    return run.monitor_bins(_valid()).select("bin_id", "monitor_id", *WINDOW_COLS).join(
-        sums, ["bin_id", "monitor_id", *WINDOW_COLS], "left"
-    ).select(
+    sums = window_bin_sums(run, log, "bin_id")
+    return run.bins.where(_valid()).select("bin_id").join(sums, "bin_id", "left").select(
         "bin_id",
         F.coalesce("hits", F.lit(0)).cast("long").alias("bin_count"),
         F.coalesce("records", F.lit(0)).cast("long").alias("window_records"),
@@ -208,9 +199,7 @@ def full_window_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
 
 def hourly_bin_counts(run: MonitorRun, log: DataFrame) -> DataFrame:
     """Per valid bin and UTC scoring hour: window records and those in the bin (no sampling)."""
-    lookups, counts = hourly_segments(run, log)
-    sums = bin_sums(counts, lookups, WINDOW_COLS, ["bin_id", "hour_ms"])
-    return sums.select(
+    return window_bin_sums(run, log, "bin_id", "hour_ms").select(
         "bin_id", F.timestamp_millis("hour_ms").alias("hour"), "records", F.col("hits").alias("bin_count")
     )
 

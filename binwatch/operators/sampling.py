@@ -320,14 +320,14 @@ SPARE = 1.2
 MAX_MODEL_BOUNDS = 200
 
 
-def sample_starts(log: DataFrame, run: MonitorRun, by: str) -> DataFrame:
-    """The run's windows with the row key or scoring time from which each one's sample begins.
+def newest_records(log: DataFrame, run: MonitorRun, by: str) -> DataFrame:
+    """Samples of the run's windows, read from where each one's newest N records begin.
 
-    A histogram of the order column tells where the newest N records of a window begin. It counts
-    copies too, so the distinct records from there on are counted; if some window has fewer than N
-    though it goes further back, all look back twice as far.
+    A histogram of the order column tells where that is. It counts copies too; if that leaves some
+    window short of N though it goes further back, all look back twice as far. The samples are
+    written to the shared folder: they are small, and jobs use them more than once.
     """
-    bound, column = FROM[by]
+    bound, _ = FROM[by]
     stretch = F.substring("row_key", 1, KEY_PREFIX) if by == "row_key" else floor_hour_ms("create_time_ms")
     counted = window_records(log, run).groupBy(*WINDOW_COLS, stretch.alias(bound)).agg(
         F.count("*").alias("rows")
@@ -340,11 +340,13 @@ def sample_starts(log: DataFrame, run: MonitorRun, by: str) -> DataFrame:
         starts = counted.groupBy(*WINDOW_COLS).agg(
             F.min(F.when(reached, F.col(bound))).alias(bound), F.min(bound).alias("oldest")
         ).cache()
-        partial = starts.where(F.col(bound) > F.col("oldest"))
-        held = window_records(log.where(from_bounds(partial, by)), run, windows=partial.drop("oldest"))
-        distinct = held.groupBy(*WINDOW_COLS).agg(F.count_distinct("row_key").alias("held"))
-        if not distinct.where("held < sample_size").limit(1).count():
-            return starts.drop("oldest")
+        records = window_records(log.where(from_bounds(starts, by)), run, windows=starts)
+        sample = checkpointed(top_n_per_group(
+            records, WINDOW_COLS, sample_order(by), "row_key", "sample_size", max(run.max_n, 1), dedupe=True
+        ))
+        held = sample.groupBy(*WINDOW_COLS).agg(F.count("*").alias("held")).where("held < sample_size")
+        if not held.join(starts.where(F.col(bound) > F.col("oldest")), WINDOW_COLS).limit(1).count():
+            return sample
         spare *= 2
 
 
@@ -398,9 +400,7 @@ def window_samples(log: DataFrame, run: MonitorRun, by: str = "row_key") -> Data
     With one run time, only the part of each window that its sample lies in is read with values.
     """
     if len(run.end_list) <= 1:
-        starts = sample_starts(log, run, by)
-        recent = window_records(log.where(from_bounds(starts, by)), run, windows=starts)
-        return latest_window_sample(recent, run, by)
+        return newest_records(log, run, by)
     base_cols = ["scan_model", "start_ms", "sample_size"]
     base = broadcast_checked(run.windows.select(*base_cols).distinct(), run.window_count)
     scanned = scan_for_run(log, run)

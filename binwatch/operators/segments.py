@@ -107,8 +107,12 @@ class SegmentIndex:
         return self.ranges.withColumn("lookup", F.explode(rows)).drop("place", "first", "last").select("*", "lookup.*").drop("lookup")
 
 
-def bin_sums(counts: DataFrame, lookups: DataFrame, on: list[str], groups: list[str]) -> DataFrame:
-    """hits, usable and records of every group: the sums of `counts` over the segments looked up."""
-    joined = lookups.join(counts, [*on, "place"]).where(F.col("segment").between(F.col("first"), F.col("last")))
+def bin_sums(counts: DataFrame, lookups: DataFrame, groups: list[str], during: Column | None = None) -> DataFrame:
+    """hits, usable and records of every group: the sums of `counts` over the segments looked up.
+
+    `during` restricts the periods that a lookup adds up.
+    """
+    inside = F.col("segment").between(F.col("first"), F.col("last"))
+    joined = counts.join(lookups, ["model_id", "place"]).where(inside if during is None else inside & during)
     sums = (F.sum(F.when(F.col("wanted") == w, F.col("records")).otherwise(0)).alias(w) for w in ("hits", "usable", "records"))
     return joined.groupBy(*groups).agg(*sums)

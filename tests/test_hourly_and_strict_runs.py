@@ -11,7 +11,9 @@ from test_plans import final_plan
 
 from binwatch import schemas
 from binwatch.functions.times import HOUR_MS, to_epoch_ms
+from binwatch.operators import sampling
 from binwatch.operators.sampling import latest_sample, plan_run
+from binwatch.operators.skew import top_n_per_group
 from binwatch.plans.incremental import IncrementalMonitoring
 from binwatch.plans.monitoring import bin_monitor, run_strict
 from binwatch.sources.results import ResultsTable
@@ -83,11 +85,18 @@ def test_bins_that_no_run_reads_stop_no_strict_run(spark, tmp_path):
     assert run_strict(spark, catalog, as_log(spark, CLEAN), f"{tmp_path}/results", "2025-03-03").count() == 0
 
 
-def test_samples_read_the_log_from_a_row_key_on(spark, tmp_path):
+def test_samples_read_the_log_from_a_row_key_on(spark, tmp_path, monkeypatch):
     """Most records of the newest stretch are copies, so that the search has to go further back."""
     rows = [(f"{START + i * HOUR_MS}{i:09d}", "A", START + i * HOUR_MS, "1") for i in range(1, 400)]
     as_log(spark, rows + rows[-1:] * 300).write.parquet(f"{tmp_path}/log")
-    log = spark.read.parquet(f"{tmp_path}/log")
-    sample = latest_sample(plan_run(one_monitor(spark, "30", LABELS, "2025-03-02 00:00:00"), "2025-04-01"), log)
-    assert {(r.row_key, r["rank"]) for r in sample.collect()} == {(r[0], i) for i, r in enumerate(rows[:-31:-1], 1)}
-    assert "GreaterThanOrEqual(row_key," in "\n".join(final_plan(sample))
+    log, plans = spark.read.parquet(f"{tmp_path}/log"), []
+
+    def seen(records, *args, **options):
+        plans.append("\n".join(final_plan(records)))
+        return top_n_per_group(records, *args, **options)
+
+    monkeypatch.setattr(sampling, "top_n_per_group", seen)
+    run = plan_run(one_monitor(spark, "30", LABELS, "2025-03-02 00:00:00"), "2025-04-01")
+    sample = latest_sample(run, log).collect()
+    assert {(r.row_key, r["rank"]) for r in sample} == {(r[0], i) for i, r in enumerate(rows[:-31:-1], 1)}
+    assert len(plans) > 1 and all("GreaterThanOrEqual(row_key," in plan for plan in plans)

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from binwatch.operators import sampling
 from binwatch.operators.binning import bin_matches, unbinned_values, variable_values
 from binwatch.operators.sampling import WINDOW_COLS, plan_run, top_by_size, window_records
 from binwatch.plans.monitoring import bin_monitor
@@ -44,8 +45,11 @@ def test_later_steps_do_not_read_the_log_again(tables, query):
     assert not log_scans(final_plan(query(plan_run(catalog), log)))
 
 
-def test_no_pair_joins_and_no_python_on_the_log(tables):
-    text = "\n".join(final_plan(bin_monitor(*tables)))
+def test_no_pair_joins_and_no_python_on_the_log(tables, monkeypatch):
+    """Samples are written on the way; the plans of what is written count too."""
+    written, write = [], sampling.checkpointed
+    monkeypatch.setattr(sampling, "checkpointed", lambda df: written.extend(final_plan(df)) or write(df))
+    text = "\n".join([*final_plan(bin_monitor(*tables)), *written])
     assert "WindowGroupLimit" in text
     for op in ("BroadcastNestedLoopJoin", "CartesianProduct"):
         assert op not in text

@@ -31,7 +31,7 @@ def test_sums_equal_a_test_of_every_value_with_every_bin(spark):
     index = SegmentIndex(table)
     counts = index.count(log, 1, half=F.col("half"))
     got = {(r.bin_id, r.half): (r.hits, r.usable, r.records)
-           for r in bin_sums(counts, index.lookups(), ["model_id"], ["bin_id", "half"]).collect()}
+           for r in bin_sums(counts, index.lookups(), ["bin_id", "half"]).collect()}
     for bin_id, _, _, slot, lo, hi, lo_closed, hi_closed in bins:
         for half in (0, 1):
             held = {key: vals for key, _, vals, h in rows if h == half}.values()
