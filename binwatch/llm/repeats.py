@@ -15,6 +15,7 @@ for one shard is spread over several, whose sorted strings are then merged by bi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -182,10 +183,13 @@ def common_prefixes(data: np.ndarray, room: np.ndarray, order: np.ndarray, first
     return shared
 
 
-def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_strings(
+    texts: list[bytes], keep_first: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For stretches put together: which places start a string that another place starts too.
 
-    Also gives the first place of each stretch, and one place for every string and short suffix.
+    With `keep_first`, the first place of a string is not among them. Also gives the first place of
+    each stretch, and for every string and short suffix the first place that starts it.
     """
     sizes = np.array([len(t) for t in texts])
     firsts = np.cumsum(sizes) - sizes
@@ -193,10 +197,14 @@ def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     room = np.repeat(firsts + sizes, sizes) - np.arange(len(data))
     order = suffix_array(data, room)
     shared = common_prefixes(data, room, order, firsts)[order] >= LENGTH
+    starts = np.flatnonzero(~shared)  # of the groups of suffixes that begin with the same string
+    one = np.minimum.reduceat(order, starts) if len(order) else order
     twice = np.zeros(len(data), bool)
     twice[order[shared]] = True
     twice[order[np.flatnonzero(shared) - 1]] = True
-    return twice, firsts, order[~shared]
+    if keep_first:
+        twice[one] = False
+    return twice, firsts, one
 
 
 def spans(docs: np.ndarray, places: np.ndarray, starts: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
@@ -217,7 +225,7 @@ def spans(docs: np.ndarray, places: np.ndarray, starts: np.ndarray, twice: np.nd
     )
 
 
-def differing_spans(docs: DataFrame, differing: DataFrame) -> DataFrame:
+def differing_spans(docs: DataFrame, differing: DataFrame, keep_first: bool = False) -> DataFrame:
     """Repeats among stretches that share a gram but not all bytes.
 
     `differing` holds one row (doc, gram, start, strings) for each different stretch.
@@ -264,8 +272,10 @@ def differing_spans(docs: DataFrame, differing: DataFrame) -> DataFrame:
             yield from found(held)
 
     def found(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if keep_first:  # by gram, document and place, with repeated rows as one
+            rows = [r for _, r in sorted({(r[0], r[3], r[4]): r for r in rows}.items())]
         texts = [r[5] for r in rows]
-        twice, places, one = repeated_strings(texts)
+        twice, places, one = repeated_strings(texts, keep_first)
         owners, starts = np.array([r[3] for r in rows]), np.array([r[4] for r in rows])
         within = spans(owners, places, starts, twice)
         nothing = pa.nulls(len(within), pa.int64())
@@ -284,32 +294,45 @@ def differing_spans(docs: DataFrame, differing: DataFrame) -> DataFrame:
     columns = ["doc", "start", "stop", "string", "check"]
     compared = checkpointed(sharded.mapInArrow(compare, SPAN + ", string long, check long"))
     apart = compared.where("string is not null").repartition("string")
-    merged = apart.mapInArrow(merge_shards, SPAN)
+    merged = apart.mapInArrow(partial(merge_shards, keep_first=keep_first), SPAN)
     return compared.where("string is null").select("doc", "start", "stop").union(merged)
 
 
-def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings that several shards hold. Each shard names a string once."""
+def merge_shards(batches: Iterator[pa.RecordBatch], keep_first: bool = False) -> Iterator[pa.RecordBatch]:
+    """Strings that several shards hold. Each shard names a string once, where it stands first.
+
+    With `keep_first`, the first of these places is left out.
+    """
     parts = [b for b in batches if b.num_rows]
     if not parts:
         return
     rows = pa.Table.from_batches(parts)
     strings = mixed(rows["string"].to_numpy().view(np.uint64)) + rows["check"].to_numpy().view(np.uint64)
-    order = np.sort(strings)
-    shards = np.searchsorted(order, strings, "right") - np.searchsorted(order, strings, "left")
-    yield from rows.filter(pa.array(shards > 1)).select(["doc", "start", "stop"]).to_batches()
+    if keep_first:
+        order = np.lexsort((rows["start"].to_numpy(), rows["doc"].to_numpy(), strings))
+        again = np.zeros(len(strings), bool)
+        again[order[1:]] = strings[order[1:]] == strings[order[:-1]]
+    else:
+        order = np.sort(strings)
+        again = np.searchsorted(order, strings, "right") - np.searchsorted(order, strings, "left") > 1
+    yield from rows.filter(pa.array(again)).select(["doc", "start", "stop"]).to_batches()
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, keep_first: bool = False) -> DataFrame:
     """Byte ranges (doc, start, stop) that strings found elsewhere too cover; they may overlap.
 
-    `docs` has doc, a number that rows share only if their texts are equal, and text.
+    `docs` has doc, a number that rows share only if their texts are equal, and text. With
+    `keep_first`, a string counts only where it stood before, by doc and then by place: of
+    the places of a passage, the first is left out.
     """
     grams = filed_stretches(docs).groupBy("gram").agg(
-        F.count("*").alias("found"), F.min("content").alias("low"), F.max("content").alias("high")
+        F.count("*").alias("found"), F.min("content").alias("low"), F.max("content").alias("high"),
+        *([F.min(F.struct("doc", "start")).alias("first")] if keep_first else []),
     )
     again = checkpointed(
-        grams.where("found > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"))
+        grams.where("found > 1").select(
+            "gram", (F.col("low") != F.col("high")).alias("differ"), *(["first"] if keep_first else [])
+        )
     )  # read back, so that the join below is free to split a common gram
     filed = checkpointed(filed_stretches(docs).join(again, "gram"))
     differing = filed.where("differ")
@@ -318,17 +341,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             F.count("*").alias("found"), F.min(F.struct("doc", "start", "strings")).alias("one")
         )
     )
-    equal = differing.join(kinds.where("found > 1").select("gram", "content"), ["gram", "content"])
+    equal = differing.drop("first").join(
+        kinds.where("found > 1").select("gram", "content", F.col("one").alias("first")), ["gram", "content"]
+    )
+    whole = filed.where("not differ")
+    if keep_first:
+        later = F.struct("doc", "start") > F.struct("first.doc", "first.start")
+        equal, whole = equal.where(later), whole.where(later)
     stop = (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("stop")
-    whole = filed.where("not differ").select("doc", "start", stop).union(equal.select("doc", "start", stop))
-    return whole.union(differing_spans(docs, kinds.select("gram", "one.*")))
+    whole = whole.select("doc", "start", stop).union(equal.select("doc", "start", stop))
+    return whole.union(differing_spans(docs, kinds.select("gram", "one.*"), keep_first))
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False, keep_first: bool = False) -> DataFrame:
     """Each row of `docs` (doc_id, text) without the bytes that repeat anywhere in the corpus.
 
     Texts count as UTF-8. A byte is removed if it lies in a string of `LENGTH` bytes that also
-    starts at another place, in the same text or another one; all such places lose it. Returns
+    starts at another place, in the same text or another one; all such places lose it. With
+    `keep_first`, one of them keeps it, so that a passage stays in the corpus once; repeated rows
+    then count as one text. Returns
     doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the remaining bytes put
     together. A cut may fall inside a character; with `whole_characters`, `kept` then leaves out the
     rest of that character too. A null text is empty. A repeated row
@@ -339,7 +370,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     named = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn(
         "doc", F.xxhash64("doc_id", "text")
     )
-    found = repeated_spans(named).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    found = repeated_spans(named, keep_first).groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from binwatch.llm import repeats
 from binwatch.llm.components import connected_components
@@ -139,16 +140,41 @@ def cut_by_hand(texts: list[str | None]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 2000])
-def test_repeats_equal_brute_force(spark, odd_texts, monkeypatch, shard_bytes):
-    """Shared passages just over and under the length, at every kind of place; also over many shards."""
-    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
-    dice, passage, rows = random.Random(6), prose(77, 200), list(odd_texts)
+def sharing_passages() -> list[tuple[int, str]]:
+    """Texts that share passages just over and under the length, at every kind of place."""
+    dice, passage, rows = random.Random(6), prose(77, 200), []
     for i in range(40):
         start, size = dice.randrange(500), dice.choice((150, 199, 200, 201, 260, 700))
         inner = passage[start : start + size]
         rows.append((100 + i, prose(200 + i, dice.randint(0, 60)) + inner + prose(300 + i, dice.randint(0, 60))))
-    rows.append((300, "ab" * 150))
+    return [*rows, (300, "ab" * 150)]
+
+
+@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 2000])
+def test_one_place_of_each_passage_is_kept(spark, odd_texts, monkeypatch, shard_bytes):
+    """What goes stood before, in the order of the numbers that texts are given."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    table = spark.createDataFrame(odd_texts + sharing_passages(), "doc_id long, text string")
+    number = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    seen, expected = set(), {}
+    for _, doc_id, text in sorted(table.select(number, "doc_id", F.coalesce("text", F.lit(""))).distinct().collect()):
+        data, size = text.encode(), repeats.LENGTH
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - size + 1):
+            if data[i : i + size] in seen:
+                gone[i : i + size] = True
+            seen.add(data[i : i + size])
+        expected.setdefault(doc_id, set()).add(bytes(np.frombuffer(data, np.uint8)[~gone]))
+    cut = repeats.remove_repeats(table, keep_first=True).collect()
+    assert len(cut) == table.count() and all(bytes(r.kept) in expected[r.doc_id] for r in cut)
+    assert sum(r.n_removed for r in cut) > 5000
+
+
+@pytest.mark.parametrize("shard_bytes", [repeats.SHARD_BYTES, 2000])
+def test_repeats_equal_brute_force(spark, odd_texts, monkeypatch, shard_bytes):
+    """Also over many shards."""
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    rows = odd_texts + sharing_passages()
     cut = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in cut)
     expected = cut_by_hand([t for _, t in rows])

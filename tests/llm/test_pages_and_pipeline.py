@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from binwatch.llm.boosting import fit_boosted_trees
@@ -131,7 +132,23 @@ def test_only_characters_cut_in_two_are_dropped(spark):
     made = ["own \ufffd text", f"a\ufffd é{passage}é b", f"c è{passage}è d"]
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(made)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
-    assert got == {0: "own \ufffd text", 1: "a\ufffd é b", 2: "c è d"}
+    cut = {1: "a\ufffd é b", 2: "c è d"}
+    assert got in ({**dict(enumerate(made)), i: text} for i, text in cut.items())
+
+
+def test_a_passage_stays_once_and_emptied_documents_go(spark):
+    """Made-up documents with columns that the stages might take for their own."""
+    passage = prose(9, 60)
+    made = [(1, passage, "a"), (2, f"{passage} tail", "b"), (3, "", "c"), (4, None, "d")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, _row string").withColumns(
+        {"n_chars": F.length("text").cast("long"), "n_removed": F.lit("own")})
+    got = {r.doc_id: (r.text, r["_row"], r.n_removed) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got[3] == ("", "c", "own") and got[4][1] == "d"
+    whole = {i: text for i, (text, *_) in got.items() if i < 3}
+    assert whole in ({1: passage, 2: " tail"}, {2: f"{passage} tail"})
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        assert stage(spark, docs, "").columns == docs.columns
+        assert stage(spark, docs.limit(0), "").count() == 0
 
 
 def test_pipeline_packs_what_is_left(spark, sf0001):
