@@ -125,14 +125,17 @@ live AS (
 {COMPILED_BINS_CTE.strip()}"""
 
 
-def monitor_cte(end_ms: int, order: str = "row_key DESC", scan: str = "v.model_id") -> str:
+def monitor_cte(end_ms: int, order: str = "row_key DESC", scan: str = "v.model_id",
+                keep_missing: bool = False) -> str:
     """CTEs of one run ending at end_ms (already floored to the hour).
 
     valid: valid active monitors with start_ms; win: their distinct window records;
     ranked: window records with rank and window size; sample: each monitor's top N;
     passing: monitors whose window holds N records; run_bins: their countable bins;
     looked: every (countable bin, sampled record) of passing monitors with the value x.
+    With keep_missing, records without a model or a scoring time pass the test on it.
     """
+    model, time = ("l.model_id IS NULL", "l.create_time_ms IS NULL") if keep_missing else ("false", "false")
     return f"""{CATALOG_CTE},
 valid AS (
   SELECT a.*, {floor_hour('epoch_ms(s.use_time)')} AS start_ms
@@ -149,8 +152,8 @@ win AS (
   SELECT v.monitor_id, v.sample_size, l.row_key, l.create_time_ms, l.inputs, l.outputs
   FROM valid v
   JOIN scan_models f ON f.model_key = v.model_key
-  JOIN dlog l ON l.model_id = {scan}
-   AND l.create_time_ms > v.start_ms AND l.create_time_ms < {end_ms}
+  JOIN dlog l ON (l.model_id = {scan} OR {model})
+   AND (l.create_time_ms > v.start_ms AND l.create_time_ms < {end_ms} OR {time})
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY monitor_id ORDER BY {order}) AS rk,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from binwatch.functions.sql_text import kind, num
+from binwatch.functions.sql_text import CATALOG_CTE, kind, num
 
 _DLOG = "dlog AS (SELECT * FROM score_log QUALIFY row_number() OVER (PARTITION BY row_key) = 1)"
 _ROWS = f"""{_DLOG},
@@ -16,6 +16,44 @@ vr AS (
 kv AS (SELECT *, {kind('raw')} AS kind, {num('raw')} AS x FROM vr),
 fin AS (SELECT * FROM kv WHERE kind = 'number' AND isfinite(x))"""
 
+FROZEN_VALUES_SQL = f"""WITH {_ROWS},
+changes AS (
+  SELECT *, raw IS DISTINCT FROM lag(raw) OVER w AS changed
+  FROM vr WHERE raw IS NOT NULL
+  WINDOW w AS (PARTITION BY model_id, direction, variable ORDER BY row_key)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE changed)
+    OVER (PARTITION BY model_id, direction, variable ORDER BY row_key) AS stretch
+  FROM changes
+)
+SELECT model_id, direction, variable, min(row_key) AS first_key, max(row_key) AS last_key,
+       any_value(raw) AS value, count(*) AS records
+FROM numbered GROUP BY model_id, direction, variable, stretch HAVING count(*) >= 8"""
+
+UNMONITORED_VARIABLES_SQL = f"""WITH {CATALOG_CTE},
+{_ROWS},
+watched AS (
+  SELECT DISTINCT a.monitor_id, a.model_id, a.model_key, l.variable,
+         CASE WHEN l.direction = '1' THEN '1' ELSE '2' END AS direction
+  FROM live l JOIN active a ON l.monitor_id = a.monitor_id
+  WHERE l.direction IS NOT NULL AND l.variable IS NOT NULL
+),
+recs AS (SELECT model_id, count(*) AS records FROM dlog GROUP BY model_id),
+held AS (
+  SELECT r.model_id, v.model_key, r.direction, r.variable, count(*) AS present
+  FROM vr r JOIN model_versions v ON r.model_id = v.model_id
+  WHERE r.raw IS NOT NULL AND v.model_key IN (SELECT model_key FROM monitored)
+  GROUP BY ALL
+)
+SELECT h.model_id, h.direction, h.variable, any_value(recs.records) AS model_records,
+       any_value(h.present) AS present, min(w.monitor_id) AS copy_from
+FROM held h JOIN recs ON h.model_id = recs.model_id
+LEFT JOIN watched w
+  ON w.model_key = h.model_key AND w.direction = h.direction AND w.variable = h.variable
+GROUP BY h.model_id, h.direction, h.variable
+HAVING count(*) FILTER (WHERE w.model_id = h.model_id) = 0"""
+
 VARIABLE_QUALITY_SQL = f"""WITH {_ROWS},
 recs AS (SELECT model_id, count(*) AS records FROM dlog GROUP BY model_id)
 SELECT k.model_id, k.direction, k.variable, CAST(any_value(r.records) AS BIGINT) AS records,

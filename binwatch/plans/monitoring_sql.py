@@ -10,8 +10,8 @@ END_MS = floor_hour_value(to_epoch_ms(AS_OF))
 
 
 def _results(end_ms: int, created_at: str, order: str = "row_key DESC",
-             scan: str = "v.model_id") -> str:
-    return f"""WITH {monitor_cte(end_ms, order, scan)}
+             scan: str = "v.model_id", keep_missing: bool = False) -> str:
+    return f"""WITH {monitor_cte(end_ms, order, scan, keep_missing)}
 SELECT bin_id,
        CAST(count(*) FILTER (WHERE {in_bin('x')}) AS BIGINT) AS bin_count,
        CAST(any_value(sample_size) AS INTEGER) AS baseline,
@@ -26,6 +26,8 @@ BIN_MONITOR_BY_TIME_SQL = _results(END_MS, AS_OF, order="create_time_ms DESC, ro
 
 BIN_MONITOR_FIRST_SCAN_MODEL_SQL = _results(END_MS, AS_OF, scan="f.first_model")
 
+BIN_MONITOR_KEEP_MISSING_SQL = _results(END_MS, AS_OF, keep_missing=True)
+
 _USABLE = "x IS NOT NULL AND NOT isnan(x)"
 
 BIN_SHARES_SQL = f"""WITH {monitor_cte(END_MS)}
