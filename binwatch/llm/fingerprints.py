@@ -19,6 +19,9 @@ ODD = np.random.default_rng(3).integers(1, 1 << 63, BITS // 64 + 2, np.uint64) |
 #: The place in the order of ids that rows without one take.
 NO_ID = -(1 << 63)
 
+#: Text in one range of documents, about; a range is sorted and read by one task.
+RANGE_BYTES = 256 << 20
+
 
 def fingerprint(text: str | None) -> bytes:
     """BITS bits on which the terms of a text vote with their hashes.
@@ -71,7 +74,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     come after the smallest one.
     """
     spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     shares = [k / ranges for k in range(1, ranges)]
     docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(NO_ID)))
     known = docs.select("place")
