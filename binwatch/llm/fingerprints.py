@@ -8,10 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binwatch.llm.batches import read_texts, slices
+from binwatch.sources.tables import checkpointed, new_work_dir
 
 BITS = 256
 ODD = np.random.default_rng(3).integers(1, 1 << 63, BITS // 64 + 2, np.uint64) | np.uint64(1)
@@ -169,16 +170,18 @@ def fingerprints_within(queries: DataFrame, known: DataFrame, radius: int = 7) -
     Both inputs have doc_id and fingerprint (hexadecimal). Cut into radius + 1 blocks, two such
     fingerprints agree in one block at least, wherever the bits differ; so each block in turn leads
     a table that is looked up by exact match. `queries` is a stated set, looked up against all rows.
+    The tables hold a hash of the block and an id only; fingerprints are fetched for what has met.
     """
     digits = BITS // 4
     cuts = [digits * k // (radius + 1) for k in range(radius + 2)]
     blocks = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def tables(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            F.col("doc_id").alias(name), F.col("fingerprint").alias(f"{name}_print"),
-            F.posexplode(F.array(*blocks)).alias("block", "value"),
-        )
+        keys = F.array(*(F.xxhash64(F.lit(place), block) for place, block in enumerate(blocks)))
+        return rows.select(F.col("doc_id").alias(name), F.explode(keys).alias("key"))
+
+    def prints(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col("doc_id").alias(name), F.col("fingerprint").alias(f"{name}_print"))
 
     distance = sum(
         F.bit_count(
@@ -187,10 +190,32 @@ def fingerprints_within(queries: DataFrame, known: DataFrame, radius: int = 7) -
         )
         for at in range(1, digits, 8)
     )
-    met = tables(queries, "query").join(tables(known, "doc_id"), ["block", "value"])
-    near = met.select("query", "doc_id", distance.alias("distance")).where(F.col("distance") <= radius)
+    met = tables(queries, "query").join(tables(known, "doc_id"), "key").select("query", "doc_id").distinct()
+    both = met.join(prints(queries, "query"), "query").join(prints(known, "doc_id"), "doc_id")
+    near = both.select("query", "doc_id", distance.alias("distance")).where(F.col("distance") <= radius)
     return near.distinct()
 
 
+def with_near_documents(found: DataFrame, asked: Column, radius: int = 7) -> DataFrame:
+    """Add near_documents to rows with a fingerprint: how many others are within `radius` bits.
+
+    It is counted for the rows that are `asked`, against all rows, and null for the rest. Equal
+    fingerprints are looked up once, however many documents share them. `found` is read more than once.
+    """
+    asked = F.coalesce(asked, F.lit(False))
+    prints = found.groupBy("fingerprint").agg(F.count("*").alias("documents"), F.max(asked).alias("asked"))
+    prints = checkpointed(prints.withColumn("doc_id", F.monotonically_increasing_id()))
+    pairs = fingerprints_within(prints.where("asked"), prints, radius)
+    counts = pairs.join(prints.select("doc_id", "documents"), "doc_id").groupBy("query").agg(
+        (F.sum("documents") - 1).alias("near_documents")
+    )
+    near = prints.join(counts, F.col("doc_id") == F.col("query")).select("fingerprint", "near_documents")
+    rest = found.where(~asked).withColumn("near_documents", F.lit(None).cast("long"))
+    return found.where(asked).join(near, "fingerprint").select(*rest.columns).union(rest)
+
+
 def fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fingerprints_with_edits(read_texts(spark, tables_dir))
+    """Fingerprints of all documents; every 50th id is looked up for documents near it."""
+    target = new_work_dir(spark, "fingerprints")
+    fingerprints_with_edits(read_texts(spark, tables_dir)).write.parquet(target)
+    return with_near_documents(spark.read.parquet(target), F.col("doc_id") % 50 == 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from binwatch.llm import repeats
 from binwatch.llm.components import connected_components
-from binwatch.llm.fingerprints import edited, fingerprints_with_edits, fingerprints_within
+from binwatch.llm.fingerprints import edited, fingerprints_with_edits, fingerprints_within, with_near_documents
 from binwatch.llm.near_duplicates import BAND_VALUES, BANDS, HASHES, LIKELY, likely_links, near_duplicates
 
 from .made_texts import prose
@@ -230,3 +230,16 @@ def test_search_finds_all_fingerprints_within_the_radius(spark):
         if (d := (int(x, 16) ^ int(y, 16)).bit_count()) <= 7
     }
     assert got == expected
+
+
+def test_near_documents_are_counted_for_the_rows_asked_about(spark):
+    dice, rows = random.Random(9), [(None, "0" * 64), (100, "0" * 64)]
+    for i in range(200):
+        flipped = sum(1 << b for b in dice.sample(range(256), dice.randint(0, 9))) ^ (i % 3 << 200)
+        rows += [(i, f"{flipped:064x}")] * (1 + (i % 7 == 0))  # some rows are repeated
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    got = Counter(map(tuple, with_near_documents(table, F.col("doc_id") % 10 == 0).collect()))
+    assert got == Counter(
+        (i, x, sum((int(x, 16) ^ int(y, 16)).bit_count() <= 7 for _, y in rows) - 1 if i is not None and i % 10 == 0 else None)
+        for i, x in rows
+    )
