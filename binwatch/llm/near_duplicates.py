@@ -1,10 +1,13 @@
-"""Near-duplicate documents by bands of minhash signatures.
+"""Near-duplicate documents by an LSH forest of minhash signatures.
 
 A text is the set of its runs of four words, or of another number. Texts with one and the same set become a single
-node at once. Nodes whose signatures agree in a whole band form a bucket, whatever its size, and
-all pairs in a bucket are compared by estimate.
+node at once. Each tree of the forest sorts the nodes by its own part of their signatures. Nodes
+with a common first value form a region; while a region has many nodes it is taken apart by the
+next value, so crowded places are looked at in more depth. All pairs of a region are compared by
+estimate. One that stays very large at full depth is joined as a whole instead.
 
-Likely pairs only tell which texts belong to one region. Within a region every likely pair is
+Likely pairs only tell which texts belong to one region. A large region is taken apart by the
+rarest elements of its sets, which loses no link. Within what is left every likely pair is
 checked on the full sets, unless confirmed links already connect its ends.
 """
 
@@ -16,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwatch.llm.batches import read_texts, slices
@@ -25,14 +28,19 @@ from binwatch.sources.tables import checkpointed
 
 WORDS = 4
 HASHES = 64
-#: Bands of a signature, and the values in each.
-BANDS = 16
-BAND_VALUES = 3
+#: Trees of the forest, and the signature values that nodes of one region share at most.
+TREES = 16
+DEPTH = 3
+#: Nodes up to which a region is compared before full depth, and at full depth.
+FEW_NODES = 64
+MOST_NODES = 4096
 #: Estimated similarity from which on a pair is worth confirming. Two sets that are 80% alike are
-#: estimated lower with a chance of 2 in 100 million, and agree in no band with one of 1 in 100,000.
+#: estimated lower with a chance of 2 in 100 million, and meet in no tree with one of 1 in 100,000.
 LIKELY = 0.5
-#: Set elements in a block of a region; a task compares two blocks at a time.
+#: Set elements in a block of a region; a task compares two blocks at a time. Each node counts as
+#: some elements more, so that a block of short texts stays small too.
 BLOCK_ELEMENTS = 500_000
+NODE_ELEMENTS = 50
 
 MIX = np.random.default_rng(11).integers(1, 1 << 63, 2 * HASHES + WORDS, np.uint64) | np.uint64(1)
 
@@ -127,54 +135,151 @@ def likely(marks: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
 
 
 def likely_links(nodes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all likely pairs of `nodes` (node, signature, marks) in a bucket."""
-    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))))
-    values = F.expr(f"substring(signature, {4 * HASHES // BANDS} * band + 1, {4 * BAND_VALUES})")
-    keyed = bands.select(F.xxhash64("band", values).alias("bucket"), "node", "marks")
-    ordered = keyed.repartition("bucket").sortWithinPartitions("bucket")
+    """Links (a, b) that connect all likely pairs of `nodes` (node, signature, marks) in a region."""
+    trees = nodes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    first, *deeper = (
+        F.expr(f"substring(signature, {4 * HASHES // TREES} * tree + {4 * depth + 1}, 4)") for depth in range(DEPTH)
+    )
+    path = ["top", *(f"value{depth}" for depth in range(1, DEPTH))]
+    keyed = trees.select(
+        F.xxhash64("tree", first).alias("top"), *(F.hash(v).alias(n) for v, n in zip(deeper, path[1:], strict=True)),
+        "node", "marks",
+    )
+    ordered = keyed.repartition("top").sortWithinPartitions(*path)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # the last bucket, which may go on in the next batch
+        held = None  # rows of the last region, which may go on in the next batch
+        joined = False  # whether `held` is the first node of a region that is joined as a whole
         for batch in batches:
             if not batch.num_rows:
                 continue
+            paths = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in path], axis=1)
             marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8)
-            rows = [batch.column("bucket").to_numpy(), batch.column("node").to_numpy(), marks.reshape(-1, HASHES)]
+            rows = [paths, batch.column("node").to_numpy(), marks.reshape(-1, HASHES)]
             if held:
                 rows = [np.concatenate(c) for c in zip(held, rows, strict=True)]
-            last = np.searchsorted(rows[0], rows[0][-1])
-            if links := bucket_links(*(c[:last] for c in rows)):
-                yield link_batch(links)
+            links = []
+            if joined:
+                end = int((rows[0] == rows[0][0]).all(axis=1).sum())
+                links += star(rows[1][:end])
+                if end == len(rows[1]):
+                    if links:
+                        yield link_batch(links)
+                    continue
+                rows, joined = [c[end:] for c in rows], False
+            last = unfinished(rows[0])
+            links += region_links(*(c[:last] for c in rows))
             held = [c[last:] for c in rows]
-        if held and (links := bucket_links(*held)):
+            if len(held[1]) > MOST_NODES:
+                links += star(held[1])
+                held, joined = [c[:1] for c in held], True
+            if links:
+                yield link_batch(links)
+        if held and (links := region_links(*held)):
             yield link_batch(links)
 
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def bucket_links(buckets: np.ndarray, nodes: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
-    """Links among the nodes of each bucket; the rows of a bucket follow each other."""
-    bounds = np.flatnonzero(np.diff(buckets, prepend=~buckets[:1], append=~buckets[-1:]))
+def unfinished(paths: np.ndarray) -> int:
+    """Where the region begins that the last of the sorted `paths` is in and that may go on.
+
+    It is the widest of at most MOST_NODES nodes, or else the one at full depth.
+    """
+    same = np.logical_and.accumulate(paths == paths[-1], axis=1)
+    starts = len(paths) - same.sum(axis=0)
+    return int(next((s for s in starts if len(paths) - s <= MOST_NODES), starts[-1]))
+
+
+def star(nodes: np.ndarray) -> list[tuple[int, int]]:
+    """Links from the first of `nodes` to all others."""
+    return [(int(nodes[0]), other) for other in nodes[1:].tolist()]
+
+
+def region_links(paths: np.ndarray, nodes: np.ndarray, marks: np.ndarray) -> list[tuple[int, int]]:
+    """Links among the nodes of each region; `paths` are sorted."""
+    common = np.zeros(len(paths), np.int64)  # values that a path shares with the one before
+    common[1:] = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
+    links = []
+    for start, end in regions(common, 0, len(paths), 1):
+        if end - start > MOST_NODES:
+            links += star(nodes[start:end])
+        else:
+            near = partial(likely, marks[start:end])
+            links += [(int(nodes[start + i]), int(nodes[start + j])) for i, j in spanning_links(end - start, near)]
+    return links
+
+
+def regions(common: np.ndarray, start: int, end: int, depth: int) -> Iterator[tuple[int, int]]:
+    """Bounds of the regions of several nodes between two places, `depth` values deep or deeper."""
+    bounds = np.concatenate([[start], start + 1 + np.flatnonzero(common[start + 1 : end] < depth), [end]])
     several = np.diff(bounds) > 1
-    return [
-        (int(nodes[start + i]), int(nodes[start + j]))
-        for start, end in zip(bounds[:-1][several].tolist(), bounds[1:][several].tolist(), strict=True)
-        for i, j in spanning_links(end - start, partial(likely, marks[start:end]))
-    ]
+    for first, last in zip(bounds[:-1][several].tolist(), bounds[1:][several].tolist(), strict=True):
+        if depth == DEPTH or last - first <= FEW_NODES:
+            yield first, last
+        else:
+            yield from regions(common, first, last, depth + 1)
 
 
 def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
 
 
+def block_count() -> Column:
+    """Blocks that the nodes of a region fill."""
+    return F.ceil(F.sum(F.col("n_shingles") + NODE_ELEMENTS) / BLOCK_ELEMENTS)
+
+
+def split_regions(docs: DataFrame, nodes: DataFrame, regions: DataFrame, percent: int, run: int) -> DataFrame:
+    """The `regions` (node, component) with those of several blocks split by their rarest elements.
+
+    Two sets of which `percent` of the union is shared have a common element among the first of
+    each, in any order that both follow: 100 - `percent` percent of the set and one more. With the rarest
+    elements first, texts that have as many elements of their own beside a template do not meet.
+    Nodes that meet no other are left out.
+    """
+    sized = nodes.select("node", "row", "n_shingles").join(regions, "node")
+    large = sized.groupBy("component").agg(block_count().alias("blocks")).where("blocks > 1")
+    crowded = checkpointed(sized.join(large, "component").select("component", "node", "row"))
+    if crowded.isEmpty():
+        return regions
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = [shingles(t, run) for t in part.column("text").to_pylist()]
+            right = [node_of(s) == n for s, n in zip(sets, part.column("node").to_pylist(), strict=True)]
+            offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+            columns = [part.column("component"), part.column("node"), lists]
+            found = pa.RecordBatch.from_arrays(columns, ["component", "node", "elements"])
+            yield found.filter(pa.array(right, pa.bool_()))  # several texts may share a hash
+
+    sets = docs.join(crowded, "row").select("component", "node", "text").mapInArrow(
+        elements, "component long, node long, elements array<long>"
+    )
+    sets = checkpointed(sets.dropDuplicates(["node"]))
+    each = sets.select("component", "node", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    common = each.groupBy("component", "element").agg(F.count("*").alias("holders"), F.min("node").alias("least"))
+    common = checkpointed(common.where("holders > 1"))  # written, so that a frequent element can be split in the join
+    own = Window.partitionBy("node")
+    ranked = each.join(common, ["component", "element"]).select(
+        "node", "least", "size", F.count("*").over(own).alias("shared"),
+        F.row_number().over(own.orderBy("holders", "element")).alias("place"),
+    )
+    first = ranked.where(f"size - shared + place <= size * {100 - percent} div 100 + 1")
+    split = connected_components(first.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    return regions.join(crowded, "node", "left_anti").select("node", "component").union(split)
+
+
 def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent: int, run: int) -> DataFrame:
     """Links (a, b) that connect all `nodes` of a region whose full sets are similar.
 
-    A region is what the likely `links` connect. Its nodes are dealt into blocks of bounded size,
-    and every two blocks meet in one task, so a large region is spread over many.
+    A region is what the likely `links` connect, taken apart where it is large. Its nodes are dealt
+    into blocks of bounded size, and every two blocks meet in one task, so a region that is still
+    large is spread over many.
     """
-    sized = nodes.join(connected_components(links), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).alias("blocks"))
+    sized = nodes.join(split_regions(docs, nodes, connected_components(links), percent, run), "node")
+    blocks = sized.groupBy("component").agg(block_count().alias("blocks"))
     wanted = sized.join(blocks, "component").select(
         "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "marks", "row"
     )

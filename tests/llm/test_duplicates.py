@@ -12,10 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from binwatch.llm import repeats
+from binwatch.llm import near_duplicates as near, repeats
 from binwatch.llm.components import connected_components
 from binwatch.llm.fingerprints import edited, fingerprints_with_edits, fingerprints_within, with_near_documents
-from binwatch.llm.near_duplicates import BAND_VALUES, BANDS, HASHES, LIKELY, likely_links, near_duplicates
+from binwatch.llm.near_duplicates import DEPTH, HASHES, LIKELY, TREES, likely_links, near_duplicates
 
 from .made_texts import prose
 
@@ -75,23 +75,61 @@ def assert_equal_to_brute_force(spark, rows):
     }
 
 
-def test_near_duplicates_among_texts_just_under_the_bound(spark):
-    """Made-up pairs from one template: 82% alike, and 77% alike with all others."""
+def template_pairs(pairs: int, shared: int = 1) -> list[tuple[int, str]]:
+    """Made-up pairs from one template: 82% alike, and 77% alike with all others.
+
+    The texts of a pair share one word of their own, or more, which makes them less like the others.
+    """
     dice, rows = random.Random(1), []
-    for _ in range(60):
-        shared, *places = dice.sample(range(4, 244, 4), 7)
+    for _ in range(pairs):
+        places = dice.sample(range(4, 244, 4), shared + 6)
+        common, places = places[:shared], places[shared:]
         for own in (places[:3], places[3:]):
             words = [f"t{i}" for i in range(250)]
-            words[shared] = f"pair{len(rows) // 2}"
+            for at in common:
+                words[at] = f"pair{len(rows) // 2}"
             for at in own:
                 words[at] = f"text{len(rows)}"
             rows.append((len(rows), " ".join(words)))
-    assert_equal_to_brute_force(spark, rows)
+    return rows
+
+
+def test_near_duplicates_among_texts_just_under_the_bound(spark):
+    assert_equal_to_brute_force(spark, template_pairs(60))
+
+
+def test_large_regions_lose_no_link(spark, monkeypatch):
+    """Also with trees that join regions as a whole, blocks of a few texts and repeated rows."""
+    monkeypatch.setattr(near, "BLOCK_ELEMENTS", 2000)
+    monkeypatch.setattr(near, "MOST_NODES", 20)
+    monkeypatch.setattr(near, "FEW_NODES", 4)
+    rows = template_pairs(60)
+    for family in range(6):
+        words = prose(400 + family, 60).split()
+        for _ in range(12):
+            words[random.Random(len(rows)).randrange(len(words))] = "changed"
+            rows.append((len(rows), " ".join(words)))
+    assert_equal_to_brute_force(spark, rows + rows[::9])
+
+
+def test_a_template_is_taken_apart(spark, monkeypatch):
+    """Only the texts of a pair stay together, however many follow the template."""
+    monkeypatch.setattr(near, "BLOCK_ELEMENTS", 2000)
+    rows = template_pairs(40, shared=12)
+    texts = spark.createDataFrame(rows, "row long, text string")
+    nodes = [(near.node_of(e), r, len(e)) for r, t in rows for e in [near.shingles(t)]]
+    known = spark.createDataFrame(nodes, "node long, row long, n_shingles long")
+    whole = known.select("node", F.lit(0).cast("long").alias("component"))
+    parts = near.split_regions(texts, known, whole, 80, 4).join(known, "node").collect()
+    groups = {}
+    for r in parts:
+        groups.setdefault(r.component, set()).add(r.row)
+    assert sorted(map(sorted, groups.values())) == [[i, i + 1] for i in range(0, 80, 2)]
 
 
 def test_chance_to_miss_a_pair_at_the_bound():
     low = sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(math.ceil(LIKELY * HASHES)))
-    assert low + (1 - 0.8**BAND_VALUES) ** BANDS < 1.1e-5
+    assert low + (1 - 0.8**DEPTH) ** TREES < 1.1e-5
 
 
 def test_a_likely_pair_meets_in_a_large_bucket(spark):
