@@ -178,7 +178,6 @@ label_event_times_job = _log_job(label_event_times)
 record_ages_job = _log_job(record_ages)
 lookback_bounds_job = _log_job(lookback_bounds)
 retention_schedule_job = _log_job(retention_schedule)
-score_time_repair_job = _log_job(score_time_repair)
 time_text_consistency_job = _log_job(time_text_consistency)
 time_format_profile_job = _log_job(time_format_profile)
 text_date_spans_job = _log_job(text_date_spans)

@@ -13,8 +13,9 @@ present are processed (trigger availableNow) and return the final table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,7 @@ from binwatch.operators.sampling import (
 from binwatch.operators.binning import gated, sample_bin_counts
 from binwatch.plans.monitoring import result_rows
 from binwatch.sources.cells import cells_to_records
+from binwatch.sources.export import check_files
 from binwatch.sources.results import ResultsTable
 from binwatch.sources.tables import new_work_dir, read_catalog, read_table
 from binwatch.streaming.batches import BatchTable
@@ -94,20 +96,60 @@ def _writer(df: DataFrame, run: StreamRun, available_now: bool):
 # ---------------------------------------------------------------------------------------------
 
 
+#: Row keys begin with their arrival time; this many characters tell apart stretches of 28 hours.
+STRETCH_PREFIX = 5
+#: With more stretches than this in one batch, all that is stored is looked through.
+MAX_STRETCHES = 1000
+INGESTED_LOG = T.StructType([*schemas.SCORE_LOG.fields, T.StructField("stretch", T.StringType())])
+REFUSED_FILE = T.StructType([T.StructField("file", T.StringType())])
+
+
+def key_stretch() -> Column:
+    """The stretch of arrival times that a row key falls in, safe as a folder's name."""
+    return F.hex(F.substring("row_key", 1, STRETCH_PREFIX))
+
+
+def stored_near(table: BatchTable, keys: DataFrame) -> DataFrame:
+    """Rows of a table in folders by `stretch` that can have one of the `keys` (row_key)."""
+    stretches = keys.select(key_stretch().alias("stretch")).distinct().limit(MAX_STRETCHES + 1).collect()
+    stored = table.read()
+    if len(stretches) <= MAX_STRETCHES:
+        stored = stored.where(F.col("stretch").isin([r["stretch"] for r in stretches]))
+    return stored.drop("batch", "stretch")
+
+
 def ingest_log(stream: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Append each new record once to the curated log, partitioned by scoring date.
+    """Append each new record once to the curated log; see `ingested_log` for reading it.
 
-    Every record has a key. A file whose columns have other names gives rows without one, which are
-    left out; a file with other types under the declared names stops the stream with an error.
+    The stream itself only tells which files have landed. Those with exactly the declared schema are
+    read; all others are listed in `refused_files` and none of their rows is stored. The log is stored by
+    the time that row keys name, so a batch looks for replayed rows in few folders and
+    keeps no state of its own.
     """
-    curated = distinct_stream(stream.where("row_key is not null")).withColumn("scoring_date", utc_date("create_time_ms"))
-    return (
-        _writer(curated, run, available_now)
-        .format("parquet")
-        .partitionBy("scoring_date")
-        .outputMode("append")
-        .start(run.sink("log"))
-    )
+    spark = stream.sparkSession
+    log, refused = ingested_log(spark, run), refused_files(spark, run)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # As many names as one trigger takes files; they come encoded as in a link.
+        report = check_files(spark, sorted(unquote(r["file"]) for r in batch.distinct().collect()))
+        refused.write_batch(batch_id, spark.createDataFrame([(f,) for f in report.rejected], REFUSED_FILE))
+        if not report.accepted:
+            return
+        landed = spark.read.schema(schemas.SCORE_LOG).parquet(*report.accepted)
+        fresh = landed.where("row_key is not null").dropDuplicates(["row_key"])
+        stored = stored_near(log, landed.select("row_key")).select("row_key")
+        log.write_batch(batch_id, fresh.join(stored, "row_key", "left_anti").withColumn("stretch", key_stretch()))
+
+    files = stream.select(F.col("_metadata.file_path").alias("file"))
+    return _writer(files, run, available_now).foreachBatch(append).start()
+
+
+def ingested_log(spark: SparkSession, run: StreamRun) -> BatchTable:
+    return BatchTable(spark, run.sink("log"), INGESTED_LOG, folder_by="stretch")
+
+
+def refused_files(spark: SparkSession, run: StreamRun) -> BatchTable:
+    return BatchTable(spark, run.sink("refused"), REFUSED_FILE)
 
 
 def late_alerts(stream: DataFrame, run: StreamRun, threshold_ms: int = DEFAULT_LATE_MS,
@@ -224,10 +266,6 @@ NEWEST_CELL = T.StructType(
         T.StructField("stretch", T.StringType()),
     ]
 )
-#: Row keys begin with their arrival time; this many characters tell apart stretches of 28 hours.
-STRETCH_PREFIX = 5
-#: With more stretches than this in one batch, all stored cells are looked through.
-MAX_STRETCHES = 1000
 
 
 def cells_stream(cells: DataFrame, run: StreamRun, available_now: bool = True
@@ -249,14 +287,9 @@ def cells_stream(cells: DataFrame, run: StreamRun, available_now: bool = True
         newest = batch.groupBy("row_key", "family", "qualifier").agg(
             F.max("cell_ts").alias("cell_ts"), F.max_by("value", "cell_ts").alias("value")
         )
-        stretch = F.hex(F.substring("row_key", 1, STRETCH_PREFIX))  # safe as a folder's name
-        cell_table.write_batch(batch_id, newest.withColumn("stretch", stretch))
+        cell_table.write_batch(batch_id, newest.withColumn("stretch", key_stretch()))
         touched = batch.select("row_key").distinct()
-        stretches = touched.select(stretch.alias("stretch")).distinct().limit(MAX_STRETCHES + 1).collect()
-        stored = cell_table.read()
-        if len(stretches) <= MAX_STRETCHES:
-            stored = stored.where(F.col("stretch").isin([r["stretch"] for r in stretches]))
-        stored = stored.drop("batch", "stretch").join(touched, "row_key", "left_semi")
+        stored = stored_near(cell_table, touched).join(touched, "row_key", "left_semi")
         record_table.write_batch(batch_id, cells_to_records(stored))
 
     query = _writer(cells, run, available_now).foreachBatch(upsert).start()
@@ -357,7 +390,7 @@ def current_sample(table: BatchTable) -> DataFrame:
 def stream_score_log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = StreamRun(new_work_dir(spark, "stream-ingest"))
     _finish(ingest_log(log_stream(spark, tables_dir), run))
-    return spark.read.parquet(run.sink("log")).select(*schemas.LOG_COLUMNS)
+    return ingested_log(spark, run).read().select(*schemas.LOG_COLUMNS)
 
 
 def stream_late_alerts_job(spark: SparkSession, tables_dir: str,

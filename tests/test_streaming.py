@@ -96,6 +96,20 @@ def test_ingest_stream_leaves_out_files_with_other_columns(spark, tables):
     assert spark.read.parquet(run.sink("log")).count() == 7
 
 
+def test_ingest_stream_refuses_a_file_with_one_column_renamed(spark, tables):
+    """The same records land again later under the right names and are stored then."""
+    folder, run = tempfile.mkdtemp(prefix="run-"), jobs.StreamRun(tempfile.mkdtemp(prefix="run-"))
+    log = read_log(spark, tables).dropDuplicates(["row_key"]).limit(50).coalesce(1)
+    log.withColumnRenamed("outputs", "results").write.parquet(f"{folder}/score_log 1.parquet")
+    jobs._finish(jobs.ingest_log(jobs.log_stream(spark, folder), run))
+    assert jobs.ingested_log(spark, run).read().count() == 0
+    log.write.parquet(f"{folder}/score_log-2.parquet")
+    jobs._finish(jobs.ingest_log(jobs.log_stream(spark, folder), run))
+    assert spark_rows(jobs.ingested_log(spark, run).read().select(*schemas.LOG_COLUMNS)) == spark_rows(log)
+    refused = jobs.refused_files(spark, run).read().collect()
+    assert len(refused) == 1 and "/score_log 1.parquet/" in refused[0].file
+
+
 def test_quarantine_stream_equals_batch(spark, tables):
     versions = read_table(spark, tables, "model_versions")
 

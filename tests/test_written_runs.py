@@ -6,12 +6,14 @@ import os
 
 import pytest
 from oracle import spark_rows
+from pyspark.sql import functions as F
 
 from binwatch.operators import binning, sampling
 from binwatch.operators.catalog import active_monitors, catalog_issues, monitor_bins
+from binwatch.operators.dates import score_time_repair
 from binwatch.operators.profiling import score_log_quarantine
 from binwatch.plans import audit, monitoring
-from binwatch.plans.curation import route_quarantine
+from binwatch.plans.curation import route_quarantine, store_repaired_times
 from binwatch.sources.cells import cells_to_records
 from binwatch.sources.results import ResultsTable
 from binwatch.sources.tables import read_catalog, read_cells, read_log
@@ -64,6 +66,18 @@ def test_unusable_records_are_set_aside_and_all_others_kept(spark, tables, tmp_p
     assert clean.join(aside, "row_key", "left_semi").count() == 0
 
 
+def test_records_without_a_scoring_time_are_set_aside_whole(spark, tables, tmp_path):
+    """Two records, one of them repeated, lose their times for the test."""
+    log = read_log(spark, tables)
+    keys = [r.row_key for r in log.select("row_key").distinct().orderBy("row_key").limit(2).collect()]
+    broken = F.col("row_key").isin(keys)
+    log = log.union(log.where(broken)).withColumn("create_time_ms", F.when(~broken, F.col("create_time_ms")))
+    log = log.withColumn("create_time_text", F.when(~broken, F.col("create_time_text")).when(F.col("row_key") == keys[0], "soon"))
+    times, aside = map(spark.read.parquet, store_repaired_times(spark, log, f"{tmp_path}/out"))
+    assert spark_rows(times) == spark_rows(score_time_repair(log))
+    assert spark_rows(aside) == spark_rows(log.where(broken).dropDuplicates(["row_key"]))
+
+
 def test_a_run_on_cells_equals_one_on_their_records(spark, tables, tmp_path):
     """The records are decoded, written as an export and read back."""
     cells_to_records(read_cells(spark, tables)).write.parquet(f"{tmp_path}/records")
