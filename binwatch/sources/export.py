@@ -24,6 +24,25 @@ from binwatch.operators.dates import expiry_ms
 PARTITION_COLUMNS = ["scoring_date", "model_folder"]
 CURATED_LOG = T.StructType([*schemas.SCORE_LOG.fields, T.StructField("scoring_date", T.DateType())])
 FOOTERS_AT_ONCE = 32
+#: Folders with more rows than this are written by several tasks.
+ROWS_A_TASK = 250_000
+
+
+def distinct_in_folders(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """One row per row_key, at the task that writes its folder, so that rows move only once.
+
+    Copies are identical and so belong to one folder. A large folder is dealt over several tasks by
+    row key.
+    """
+    folder = F.xxhash64(*folders)
+    large = rows.groupBy(folder.alias("_folder")).agg(
+        F.ceil(F.count("*") / ROWS_A_TASK).alias("_tasks")
+    ).where("_tasks > 1")
+    placed = rows.withColumn("_folder", folder).join(F.broadcast(large), "_folder", "left").withColumn(
+        "_task", F.pmod(F.xxhash64("row_key"), F.coalesce("_tasks", F.lit(1)))
+    )
+    dealt = placed.repartition("_folder", "_task").dropDuplicates(["_folder", "_task", "row_key"])
+    return dealt.drop("_folder", "_tasks", "_task")
 
 
 def write_partitioned(df: DataFrame, target: str) -> None:
@@ -103,11 +122,13 @@ def score_log_load(spark: SparkSession, export: str, target: str | None = None
         return spark.createDataFrame([], schemas.SCORE_LOG).withColumn(
             "scoring_date", F.lit(None).cast("date")), report
     log = spark.read.schema(schemas.SCORE_LOG).parquet(*report.accepted)
-    curated = curate_log(log)
-    if target is not None:
-        write_partitioned(curated, target)
-        curated = read_curated(spark, target)
-    return curated, report
+    if target is None:
+        return curate_log(log), report
+    dated = log.withColumn("scoring_date", utc_date("create_time_ms")).withColumn("model_folder", F.col("model_id"))
+    distinct_in_folders(dated, PARTITION_COLUMNS).write.mode("errorifexists").partitionBy(
+        *PARTITION_COLUMNS
+    ).parquet(target)
+    return read_curated(spark, target), report
 
 
 def upsert_records(existing: DataFrame, updates: DataFrame) -> DataFrame:
