@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from binwatch.sources.export import distinct_in_folders
+
 COMMITS = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 )
@@ -32,13 +34,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchTable:
-    """`folder_by` names a column whose values get a folder each, so that a filter on it reads few."""
+    """`folder_by` names a column whose values get a folder each, so that a filter on it reads few.
+
+    With `distinct`, copies in a batch, rows with the same row_key, are stored once.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, folder_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, folder_by: str | None = None,
+                 distinct: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.folder_by = [folder_by] if folder_by else []
+        self.distinct = distinct
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, f"{self.path}/_commits"):
@@ -55,7 +62,9 @@ class BatchTable:
             return False
         attempt = uuid.uuid4().hex[:12]
         rows = rows.select(*self.schema.fieldNames())
-        if self.folder_by:  # large folders are written by several tasks, small ones together
+        if self.distinct:
+            rows = distinct_in_folders(rows, self.folder_by)
+        elif self.folder_by:  # large folders are written by several tasks, small ones together
             rows = rows.hint("rebalance", *self.folder_by)
         rows.write.mode("errorifexists").partitionBy(*self.folder_by).parquet(
             f"{self.path}/data/batch={batch_id}/attempt={attempt}"

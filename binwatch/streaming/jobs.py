@@ -34,11 +34,12 @@ from binwatch.operators.sampling import (
     slot_value,
 )
 from binwatch.operators.binning import gated, sample_bin_counts
+from binwatch.operators.skew import broadcast_checked
 from binwatch.plans.monitoring import result_rows
 from binwatch.sources.cells import cells_to_records
 from binwatch.sources.export import check_files
 from binwatch.sources.results import ResultsTable
-from binwatch.sources.tables import new_work_dir, read_catalog, read_table
+from binwatch.sources.tables import checkpointed, new_work_dir, read_catalog, read_table
 from binwatch.streaming.batches import BatchTable
 
 DEFAULT_LATE_MS = 3_600_000
@@ -136,16 +137,19 @@ def ingest_log(stream: DataFrame, run: StreamRun, available_now: bool = True) ->
         if not report.accepted:
             return
         landed = spark.read.schema(schemas.SCORE_LOG).parquet(*report.accepted)
-        fresh = landed.where("row_key is not null").dropDuplicates(["row_key"])
-        stored = stored_near(log, landed.select("row_key")).select("row_key")
-        log.write_batch(batch_id, fresh.join(stored, "row_key", "left_anti").withColumn("stretch", key_stretch()))
+        fresh = landed.where("row_key is not null")
+        keys = fresh.select("row_key")
+        replayed = checkpointed(stored_near(log, keys).select("row_key").join(keys, "row_key", "left_semi"))
+        if found := replayed.count():  # mostly few or none, so that the batch itself need not be shuffled for them
+            fresh = fresh.join(broadcast_checked(replayed, found), "row_key", "left_anti")
+        log.write_batch(batch_id, fresh.withColumn("stretch", key_stretch()))
 
     files = stream.select(F.col("_metadata.file_path").alias("file"))
     return _writer(files, run, available_now).foreachBatch(append).start()
 
 
 def ingested_log(spark: SparkSession, run: StreamRun) -> BatchTable:
-    return BatchTable(spark, run.sink("log"), INGESTED_LOG, folder_by="stretch")
+    return BatchTable(spark, run.sink("log"), INGESTED_LOG, folder_by="stretch", distinct=True)
 
 
 def refused_files(spark: SparkSession, run: StreamRun) -> BatchTable:

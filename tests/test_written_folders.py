@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from binwatch.sources import export
+from binwatch.streaming.batches import BatchTable
 
 
 def made_rows(spark):
@@ -25,3 +26,10 @@ def test_copies_are_dropped_where_folders_are_written(spark, monkeypatch):
     assert not [keys for keys, _ in shuffled if "row_key" in keys]
     found = rows.collect()
     assert sorted(r["row_key"] for r in found) == [f"{n:03d}" for n in range(60)]
+
+
+def test_a_batch_stores_copies_once(spark, tmp_path):
+    schema = made_rows(spark).schema
+    table = BatchTable(spark, str(tmp_path / "table"), schema, folder_by="folder", distinct=True)
+    table.write_batch(0, made_rows(spark))
+    assert table.read().count() == 60
