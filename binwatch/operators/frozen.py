@@ -10,27 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from binwatch.operators.catalog import INPUT_DIRECTION
-from binwatch.operators.profiling import VARIABLE_KEY
-from binwatch.operators.sampling import KEY_PREFIX, spread_small_input
+from binwatch.operators.profiling import VARIABLE_KEY, present_values
+from binwatch.operators.sampling import KEY_PREFIX
 from binwatch.sources.tables import read_log
 
 
-def present_values(log: DataFrame) -> DataFrame:
-    """row_key, model_id, direction, variable and value of all that distinct records hold."""
-    def side(name: str, direction: str) -> Column:
-        held = F.filter(F.map_entries(name), lambda e: e["value"].isNotNull())
-        listed = F.transform(held, lambda e: F.struct(
-            F.lit(direction).alias("direction"), e["key"].alias("variable"), e["value"].alias("value")
-        ))
-        return F.coalesce(listed, F.array().cast("array<struct<direction:string,variable:string,value:string>>"))
-
-    narrow = spread_small_input(log.select(
-        "row_key", "model_id", F.concat(side("inputs", INPUT_DIRECTION), side("outputs", "2")).alias("held")
-    ))
-    return narrow.dropDuplicates(["row_key"]).select("row_key", "model_id", F.inline("held"))
-
-
 def numbered(rows: DataFrame, within: list[str], order: str, begins: Column) -> DataFrame:
     """Number the runs of rows, where `begins` tells a run's first row by the row before it."""
     so_far = Window.partitionBy(*within).orderBy(order)
@@ -44,7 +28,7 @@ def frozen_values(log: DataFrame, min_records: int = 8) -> DataFrame:
     Records follow each other by row key. Those without the variable neither end nor lengthen a run.
     """
     span = [*VARIABLE_KEY, "span"]
-    rows = present_values(log).withColumn("span", F.substring("row_key", 1, KEY_PREFIX))
+    rows = present_values(log, F.substring("row_key", 1, KEY_PREFIX).alias("span"))
     before = Window.partitionBy(*span).orderBy("row_key")
     runs = numbered(rows, span, "row_key", F.lag("value").over(before) != F.col("value")).groupBy(*span, "run").agg(
         F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"),

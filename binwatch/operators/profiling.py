@@ -8,7 +8,7 @@ model's records, direction '1' for inputs and '2' for outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwatch.functions.times import arrival_ms, hour_timestamp, to_epoch_ms, utc_date
@@ -41,6 +41,27 @@ def variable_rows(log: DataFrame, with_raw: bool = True) -> DataFrame:
     return rows if with_raw else rows.drop("raw")
 
 
+def present_values(log: DataFrame, *near: Column) -> DataFrame:
+    """row_key, model_id, direction, variable and value of all that distinct records hold.
+
+    Rows move once, to drop copies. Records that agree in `near`, columns made from their row key and
+    model, then lie in one partition.
+    """
+    def side(name: str, direction: str) -> Column:
+        held = F.filter(F.map_entries(name), lambda e: e["value"].isNotNull())
+        listed = F.transform(held, lambda e: F.struct(
+            F.lit(direction).alias("direction"), e["key"].alias("variable"), e["value"].alias("value")
+        ))
+        return F.coalesce(listed, F.array().cast("array<struct<direction:string,variable:string,value:string>>"))
+
+    rows = log.select("row_key", "model_id", "inputs", "outputs", *near)
+    extra = rows.columns[4:]
+    place = ["model_id", *extra] if extra else []
+    return rows.repartition(*(place or ["row_key"])).dropDuplicates(["row_key", *place]).select(
+        "row_key", "model_id", *extra, F.inline(F.concat(side("inputs", "1"), side("outputs", "2")))
+    )
+
+
 def distinct_variable_rows(log: DataFrame) -> DataFrame:
     """Variable rows without the raw text, one per (record, direction, variable)."""
     return variable_rows(log, with_raw=False).distinct()
@@ -362,4 +383,3 @@ def score_log_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmonitored_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmonitored_traffic(read_log(spark, tables_dir), read_catalog(spark, tables_dir))
-
