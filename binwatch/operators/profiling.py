@@ -179,19 +179,17 @@ def top_values(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def heavy_hitters(log: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Raw values holding at least `min_share` of a variable's present values (exact counts)."""
-    counts = value_counts(log)
-    present = (
-        distinct_variable_rows(log)
-        .where(F.col("kind") != "missing")
-        .groupBy(*VARIABLE_KEY)
-        .agg(F.count(F.lit(1)).alias("present"))
-    )
-    on = [counts[c].eqNullSafe(present[c]) for c in VARIABLE_KEY]
-    return counts.join(present, on[0] & on[1] & on[2]).where(
+    """Raw values holding at least `min_share` of a variable's present values (exact counts).
+
+    Records are told apart once, whole, so that values need no row keys beside them to be counted.
+    """
+    held = present_values(log).groupBy(*VARIABLE_KEY, "value").agg(F.count("*").alias("records"))
+    present = held.groupBy(*(F.col(c).alias(f"_{c}") for c in VARIABLE_KEY)).agg(F.sum("records").alias("present"))
+    on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VARIABLE_KEY]
+    # One row for each variable of a model, so it can go to every task.
+    return held.join(F.broadcast(present), on[0] & on[1] & on[2]).where(
         F.col("records") >= F.lit(min_share) * F.col("present")
-    ).select(*(counts[c] for c in VARIABLE_KEY), "value",
-             F.col("records").cast("long").alias("est_records"))
+    ).select(*VARIABLE_KEY, "value", F.col("records").cast("long").alias("est_records"))
 
 
 def distinct_values_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:

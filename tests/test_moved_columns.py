@@ -7,6 +7,7 @@ import re
 from builders import log
 
 from binwatch.operators.frozen import frozen_values
+from binwatch.operators.profiling import heavy_hitters
 
 # Made-up records of one model; the second comes twice.
 ROWS = [(f"{1_740_787_712_099 + i}000000000", "A", "2025-03-01 10:00:00", {"a": str(i)}, {"o": "1"}) for i in (0, 1, 1, 2)]
@@ -24,3 +25,9 @@ def test_frozen_values_move_no_row_for_each_value(spark, capsys):
     found = frozen_values(log(spark, ROWS), 3)
     assert not [c for c in moved(found, capsys) if "row_key" in c and "value" in c]
     assert [(r.variable, r.value, r.records) for r in found.collect()] == [("o", "1", 3)]
+
+
+def test_frequent_values_are_counted_without_row_keys(spark, capsys):
+    found = heavy_hitters(log(spark, ROWS), 0.5)
+    assert not [c for c in moved(found, capsys) if "row_key" in c and {"raw", "value"} & set(c)]
+    assert [(r.variable, r.value, r.est_records) for r in found.collect()] == [("o", "1", 3)]
