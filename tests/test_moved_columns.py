@@ -8,6 +8,7 @@ from builders import log
 
 from binwatch.operators.frozen import frozen_values
 from binwatch.operators.profiling import heavy_hitters
+from binwatch.plans.causes import segment_counts
 
 # Made-up records of one model; the second comes twice.
 ROWS = [(f"{1_740_787_712_099 + i}000000000", "A", "2025-03-01 10:00:00", {"a": str(i)}, {"o": "1"}) for i in (0, 1, 1, 2)]
@@ -31,3 +32,18 @@ def test_frequent_values_are_counted_without_row_keys(spark, capsys):
     found = heavy_hitters(log(spark, ROWS), 0.5)
     assert not [c for c in moved(found, capsys) if "row_key" in c and {"raw", "value"} & set(c)]
     assert [(r.variable, r.value, r.est_records) for r in found.collect()] == [("o", "1", 3)]
+
+
+def test_segments_are_found_before_copies_are_dropped(spark, capsys):
+    bins = spark.createDataFrame(
+        [("A", "i1", "1", "a", "m", True, False, "", 0.0, 1.0, True, True),
+         ("A", "o1", "2", "o", None, True, False, "", 0.0, 5.0, True, True)],
+        "model_id string, bin_id string, direction string, variable string, input_monitor_id string, valid boolean,"
+        " is_text boolean, label string, lo double, hi double, lo_closed boolean, hi_closed boolean",
+    )
+    rows = log(spark, ROWS).selectExpr("*", "true as in_ref", "false as in_cur")
+    counts = segment_counts(rows, bins)
+    assert not [c for c in moved(counts, capsys) if {"vals", "numbers"} & set(c)]
+    assert sorted((r.segment, r.held, r.ref, r.cur) for r in counts.collect()) == [
+        ([], ["o1"], 1, 0), (["i1"], ["o1"], 2, 0),
+    ]
