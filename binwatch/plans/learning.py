@@ -9,8 +9,9 @@ distributed data, one per model; the small per-band fits run grouped by model.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwatch.functions.isotonic import BAND_SCHEMA, calibrate_bands
@@ -21,6 +22,12 @@ from binwatch.operators.sampling import distinct_records, spread_small_input
 from binwatch.operators.skew import broadcast_checked
 from binwatch.sources.tables import checkpointed, read_log
 
+
+def finite_number(text: Column) -> Column:
+    x = number_value(text)
+    return F.when(is_finite(x), x)
+
+
 # ---------------------------------------------------------------------------------------------
 # Hourly volume baseline
 # ---------------------------------------------------------------------------------------------
@@ -104,32 +111,31 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
     for value, (lo, hi) in enumerate(periods):
         inside = (F.col("create_time_ms") >= lo) & (F.col("create_time_ms") < hi)
         label = F.when(inside, F.lit(float(value))).otherwise(label)
-    # Inputs are parsed to finite numbers before copies are dropped, so free text never
-    # travels through the shuffle.
+    rows = log.where(F.col("model_id").isNotNull()).withColumn("label", label).where(F.col("label").isNotNull())
+    eligible = (
+        rows.select("model_id", "label", F.explode_outer(F.map_keys("inputs")).alias("variable"))
+        .groupBy("model_id", "variable")
+        .agg(F.min("label").alias("first"), F.max("label").alias("last"))
+        .groupBy("model_id")
+        .agg(F.sort_array(F.collect_list("variable")).alias("variables"),
+             F.min("first").alias("first"), F.max("last").alias("last"))
+        .where("first = 0 and last = 1 and size(variables) > 0")
+        .collect()
+    )
+    # A record keeps one number for each of its model's inputs, in the order of their names, so
+    # neither names nor texts travel through the shuffle that drops copies.
+    names = spark.createDataFrame([(e["model_id"], e["variables"]) for e in eligible],
+                                  "model_id string, variables array<string>")
     recs = checkpointed(distinct_records(spread_small_input(
-        log.where(F.col("model_id").isNotNull()).withColumn("label", label)
-        .where(F.col("label").isNotNull())
-        .select(
+        rows.join(broadcast_checked(names, len(eligible)), "model_id", "left").select(
             "row_key", "model_id", "label",
-            F.map_filter(
-                F.transform_values("inputs", lambda k, v: number_value(v)),
-                lambda k, v: is_finite(v),
-            ).alias("xs"),
-            F.map_keys("inputs").alias("names"),
+            F.transform("variables", lambda name: finite_number(F.try_element_at("inputs", name))).alias("xs"),
         )
     )))
     sizes = recs.groupBy("model_id").agg(
         F.count_if(F.col("label") == 0).alias("ref_records"),
         F.count_if(F.col("label") == 1).alias("cur_records"),
     )
-    eligible = (
-        recs.join(sizes.where("ref_records > 0 and cur_records > 0"), "model_id", "left_semi")
-        .select("model_id", F.explode("names").alias("variable"))
-        .distinct()
-        .groupBy("model_id")
-        .agg(F.sort_array(F.collect_list("variable")).alias("variables"))
-        .collect()
-    )
     result_schema = "model_id string, ref_records long, cur_records long, auc double, " \
                     "drift_score double"
     if not eligible:
@@ -142,13 +148,14 @@ def drift_classifiers(log: DataFrame, ref_start="2025-03-01", ref_end="2025-04-0
     for entry in sorted(eligible, key=lambda e: e["model_id"]):
         mine = F.col("model_id") == entry["model_id"]
         blocks.append(F.when(mine, F.lit(1.0)).otherwise(F.lit(0.0)))
-        for name in entry["variables"]:
-            x = F.try_element_at("xs", F.lit(name))
+        for place in range(len(entry["variables"])):
+            x = F.get("xs", F.lit(place))
             blocks.append(F.when(mine, F.coalesce(x, F.lit(0.0))).otherwise(F.lit(0.0)))
             blocks.append(F.when(mine & x.isNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    table = checkpointed(parsed.select(
-        "row_key", "model_id", "label", array_to_vector(F.array(*blocks)).alias("features")
-    ))
+    # Nearly all of a record's features are 0; the assembler leaves those out of what is kept.
+    table = checkpointed(VectorAssembler(inputCols=["all"], outputCol="features").transform(
+        parsed.select("row_key", "model_id", "label", array_to_vector(F.array(*blocks)).alias("all"))
+    ).drop("all"))
     held_out = F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1000)) < int(test_share * 1000)
     fitted = LogisticRegression(maxIter=30, regParam=0.001, fitIntercept=False).fit(
         table.where(~held_out)
@@ -283,4 +290,3 @@ def record_outlier_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def score_band_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_band_calibration(read_log(spark, tables_dir))
-

@@ -8,6 +8,7 @@ from builders import log
 
 from binwatch.operators.frozen import frozen_values
 from binwatch.operators.profiling import heavy_hitters
+from binwatch.plans import learning
 from binwatch.plans.causes import segment_counts
 
 # Made-up records of one model; the second comes twice.
@@ -47,3 +48,14 @@ def test_segments_are_found_before_copies_are_dropped(spark, capsys):
     assert sorted((r.segment, r.held, r.ref, r.cur) for r in counts.collect()) == [
         ([], ["o1"], 1, 0), (["i1"], ["o1"], 2, 0),
     ]
+
+
+def test_drift_features_keep_only_what_a_record_has(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(learning, "checkpointed", lambda df: kept.append(df.checkpoint()) or kept[-1])
+    # Made-up records of twenty models, in both periods.
+    rows = [(f"{m:02d}{p}{i}", f"M{m}", f"2025-0{p}-02 10:00:00", {"a": str(i + 1)}, {})
+            for m in range(20) for p in (3, 5) for i in range(9)]
+    assert learning.drift_classifiers(log(spark, rows)).count() == 20
+    features = [r.features for df in kept if "features" in df.columns for r in df.collect()]
+    assert len(features) == 360 and max(len(getattr(f, "indices", f)) for f in features) <= 3
