@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from binwatch.functions.isotonic import BAND_SCHEMA, calibrate_bands
 from binwatch.functions.times import HOUR_MS, to_epoch_ms
 from binwatch.functions.values import is_finite, number_value
-from binwatch.operators.profiling import finite_values
 from binwatch.operators.sampling import distinct_records, spread_small_input
 from binwatch.operators.skew import broadcast_checked
-from binwatch.sources.tables import checkpointed, read_log
+from binwatch.sources.tables import checkpointed, new_work_dir, read_log
 
 
 def finite_number(text: Column) -> Column:
@@ -28,6 +27,12 @@ def finite_number(text: Column) -> Column:
     return F.when(is_finite(x), x)
 
 
+def finite_inputs() -> Column:
+    """A record's inputs that are finite numbers, by name."""
+    numbers = F.transform_values("inputs", lambda k, v: number_value(v))
+    return F.map_filter(numbers, lambda k, v: is_finite(v))
+
+
 # ---------------------------------------------------------------------------------------------
 # Hourly volume baseline
 # ---------------------------------------------------------------------------------------------
@@ -204,10 +209,16 @@ def record_outliers(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     its finite inputs, with the variable that gives it. Records without finite inputs have no
     score and 0 variables_scored.
     """
-    values = finite_values(log).where(F.col("direction") == "1")
-    medians = values.groupBy("model_id", "variable").agg(
+    spark, numbers = log.sparkSession, new_work_dir(log.sparkSession, "input-numbers")
+    # Texts are read as numbers once; all later steps read the small table of numbers.
+    distinct_records(spread_small_input(
+        log.select("row_key", "model_id", finite_inputs().alias("xs"))
+    )).write.parquet(numbers)
+    records = spark.read.parquet(numbers)
+    values = records.where("model_id is not null").select("model_id", F.explode("xs").alias("variable", "x"))
+    medians = checkpointed(values.groupBy("model_id", "variable").agg(
         F.percentile_approx("x", 0.5, accuracy).alias("median")
-    )
+    ))
     n_stats = medians.count()
     off = F.abs(F.col("x") - F.col("median"))
     with_median = values.join(broadcast_checked(medians, n_stats), ["model_id", "variable"])
@@ -216,17 +227,21 @@ def record_outliers(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx(off, 0.5, accuracy).alias("mad"),
         F.avg(off).alias("mean_off"),
     ).withColumn("scale", F.when(F.col("mad") > 0, 1.4826 * F.col("mad")).otherwise(1.2533 * F.col("mean_off")))
-    scored = values.join(broadcast_checked(scales, n_stats), ["model_id", "variable"]).withColumn(
-        "z", F.when(off > 0, off / F.col("scale")).otherwise(0.0)
+    usual = scales.groupBy("model_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("variable", F.struct("median", "scale")))).alias("usual")
     )
-    best = scored.groupBy("row_key").agg(
-        F.max_by(F.struct("z", "variable"), F.struct("z", "variable")).alias("top"),
-        F.count(F.lit(1)).alias("variables_scored"),
+
+    def distance(entry: Column) -> Column:
+        of = F.try_element_at("usual", entry["key"])
+        far = F.abs(entry["value"] - of["median"])
+        return F.struct(F.when(far > 0, far / of["scale"]).otherwise(0.0).alias("z"), entry["key"].alias("variable"))
+
+    scored = records.join(broadcast_checked(usual, n_stats), "model_id", "left").withColumn(
+        "top", F.when(F.col("usual").isNotNull(), F.array_max(F.transform(F.map_entries("xs"), distance)))
     )
-    return log.select("row_key", "model_id").distinct().join(best, "row_key", "left").select(
-        "row_key", "model_id", F.col("top.z").alias("score"),
-        F.col("top.variable").alias("top_variable"),
-        F.coalesce("variables_scored", F.lit(0)).cast("long").alias("variables_scored"),
+    return scored.select(
+        "row_key", "model_id", F.col("top.z").alias("score"), F.col("top.variable").alias("top_variable"),
+        F.when(F.col("top").isNotNull(), F.size("xs")).otherwise(0).cast("long").alias("variables_scored"),
     )
 
 

@@ -59,3 +59,7 @@ def test_drift_features_keep_only_what_a_record_has(spark, monkeypatch):
     assert learning.drift_classifiers(log(spark, rows)).count() == 20
     features = [r.features for df in kept if "features" in df.columns for r in df.collect()]
     assert len(features) == 360 and max(len(getattr(f, "indices", f)) for f in features) <= 3
+def test_outlier_scores_are_given_where_records_lie(spark, capsys):
+    scores = learning.record_outliers(log(spark, ROWS))
+    assert not [c for c in moved(scores, capsys) if "row_key" in c]
+    assert sorted((r.score > 0, r.variables_scored) for r in scores.collect()) == [(False, 1), (True, 1), (True, 1)]
