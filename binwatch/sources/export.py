@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from binwatch import schemas
 from binwatch.functions.times import utc_date
 from binwatch.operators.dates import expiry_ms
+from binwatch.operators.skew import mark_likely
+
 #: Folder names are text, from which a reader may guess another type and in which an empty id is
 #: the same as none. So the model's folder has a column of its own, and model_id stays in the rows.
 PARTITION_COLUMNS = ["scoring_date", "model_folder"]
@@ -134,12 +136,19 @@ def score_log_load(spark: SparkSession, export: str, target: str | None = None
 def upsert_records(existing: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge by row key: update records replace existing ones whole; new keys are inserted.
 
-    Both sides are shuffled once on row_key; running the merge again changes nothing.
+    Most records stand alone: no other record, old or new, has their key. They stay where they
+    are read, and only the others are shuffled to meet. Running the merge again changes nothing.
     """
-    current = existing.dropDuplicates(["row_key"])
+    key = F.xxhash64("row_key").alias("_key")
+    keys = existing.select(key).union(updates.select(key))
+    repeated = keys.groupBy("_key").count().where("count > 1")
+    marked = mark_likely(existing.withColumn("_key", key), "_key", repeated)
+    alone = marked.where(~F.col("likely"))
+    current = marked.where("likely").dropDuplicates(["row_key"])
+    kept = current.join(updates.select("row_key"), "row_key", "left_anti")
     fresh = updates.dropDuplicates(["row_key"])
-    kept = current.join(fresh.select("row_key"), "row_key", "left_anti")
-    return kept.select(*schemas.LOG_COLUMNS).unionByName(fresh.select(*schemas.LOG_COLUMNS))
+    parts = [part.select(*schemas.LOG_COLUMNS) for part in (alone, kept, fresh)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def retained_records(log: DataFrame, as_of_ms: int, days: int = 30) -> DataFrame:

@@ -80,6 +80,21 @@ def test_upsert_replaces_and_is_idempotent(spark, tables):
     assert once.count() == keys
 
 
+def test_upsert_moves_only_records_whose_key_repeats(spark):
+    def record(key, model="m"):
+        return f"{key:022d}", model, 1_746_000_000_000 + key, None, {"x": "1"}, {}
+
+    old = [record(k) for k in range(400)]
+    existing = spark.createDataFrame([*old, old[0], old[7]], schemas.SCORE_LOG).repartitionByRange(4, "row_key")
+    updates = spark.createDataFrame([record(k, "new") for k in (7, 9, 500)], schemas.SCORE_LOG)
+    merged = upsert_records(existing, updates).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r["row_key"] for r in merged) == [record(k)[0] for k in [*range(400), 500]]
+    assert {int(r["row_key"]) for r in merged if r["model_id"] == "new"} == {7, 9, 500}
+    alone = [(r["row_key"], r["part"]) for r in merged if int(r["row_key"]) not in (0, 7, 9, 500)]
+    parts = [part for _, part in sorted(alone)]
+    assert parts == sorted(parts) and len(set(parts)) == 4  # as they lay before
+
+
 def test_purge_keeps_unexpired_and_untimed(spark, tables):
     log = read_log(spark, tables)
     as_of = to_epoch_ms("2025-05-20 12:34:56")

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from binwatch.operators.skew import top_n_per_group
+from binwatch.operators.skew import likely_among, top_n_per_group
 
 rows_strategy = st.lists(
     st.tuples(
@@ -33,3 +33,12 @@ def test_salted_top_n_matches_brute_force(spark, rows, limits):
         limit = hot_limit if group == "hot" else other_limit
         expected += [(group, k, i + 1) for i, k in enumerate(keys[:limit])]
     assert result == sorted(expected)
+
+
+def test_likely_partners_hold_all_partners_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).select(F.xxhash64("id").alias("key"), "id")
+    wanted = rows.where("id % 50 = 0").select("key")
+    found = {r["id"] for r in likely_among(rows, "key", wanted.union(wanted)).collect()}
+    assert found >= set(range(-20_000, 20_000, 50))
+    assert len(found) < 900
+    assert likely_among(rows, "key", wanted.limit(0)).count() == 0
