@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from binwatch.llm.batches import read_texts, slices
 from binwatch.llm.components import connected_components
+from binwatch.operators.skew import likely_among
 from binwatch.sources.tables import checkpointed
 
 WORDS = 4
@@ -254,7 +255,7 @@ def split_regions(docs: DataFrame, nodes: DataFrame, regions: DataFrame, percent
             found = pa.RecordBatch.from_arrays(columns, ["component", "node", "elements"])
             yield found.filter(pa.array(right, pa.bool_()))  # several texts may share a hash
 
-    sets = docs.join(crowded, "row").select("component", "node", "text").mapInArrow(
+    sets = likely_among(docs, "row", crowded).join(crowded, "row").select("component", "node", "text").mapInArrow(
         elements, "component long, node long, elements array<long>"
     )
     sets = checkpointed(sets.dropDuplicates(["node"]))
@@ -280,9 +281,9 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent
     """
     sized = nodes.join(split_regions(docs, nodes, connected_components(links), percent, run), "node")
     blocks = sized.groupBy("component").agg(block_count().alias("blocks"))
-    wanted = sized.join(blocks, "component").select(
+    wanted = checkpointed(sized.join(blocks, "component").select(
         "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "marks", "row"
-    )
+    ))
     kept = ["component", "blocks", "block", "node", "marks"]
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +294,7 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, links: DataFrame, percent
             found = pa.RecordBatch.from_arrays(columns, [*kept, "elements"])
             yield found.filter(pa.array(right, pa.bool_()))  # several texts may share a hash
 
-    sets = docs.join(wanted, "row").select(*kept, "text").mapInArrow(
+    sets = likely_among(docs, "row", wanted).join(wanted, "row").select(*kept, "text").mapInArrow(
         elements, "component long, blocks long, block long, node long, marks binary, elements binary"
     )
     met = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
