@@ -12,9 +12,11 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: White space and the word after it.
 PIECE = re.compile(r"\s*\S+|\s+")
@@ -23,6 +25,8 @@ UNSAFE = "\x1c\x1d\x1e\x1f"
 MEMO_PIECES = 1_200_000
 LONGEST_KEPT = 64
 TOGETHER = 4096
+#: Ends each piece where many are encoded as one text.
+MARK = "\x01"
 
 
 class PieceEncoder:
@@ -71,6 +75,17 @@ class PieceEncoder:
         return pieces
 
 
+def mark_id(tokenizer: Tokenizer) -> int | None:
+    """The id of MARK if it is one wherever it stands and changes none beside it, else None."""
+    ids = tokenizer.encode(MARK, add_special_tokens=False).ids
+    if len(ids) != 1 or tokenizer.decode(ids, skip_special_tokens=False) != MARK:
+        return None
+    if not isinstance(tokenizer.model, BPE) or tokenizer.model.ignore_merges:
+        return None
+    own = tokenizer.id_to_token(ids[0])
+    return ids[0] if sum(own in token for token in tokenizer.get_vocab()) == 1 else None
+
+
 @lru_cache(maxsize=2)
 def library_encoder(vocabulary: str, purpose: str) -> PieceEncoder:
     """The `tokenizers` library's encoder, one per Python worker and purpose ('ids', 'counts')."""
@@ -79,10 +94,23 @@ def library_encoder(vocabulary: str, purpose: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    mark = mark_id(tokenizer)
+
+    def joins(piece: str) -> bool:
+        return mark is not None and piece[0].isspace() and not piece[-1].isspace() and MARK not in piece
+
     def encode(pieces: list[str]) -> Iterator[np.ndarray]:
         for start in range(0, len(pieces), TOGETHER):
             group = pieces[start : start + TOGETHER]
-            for found in tokenizer.encode_batch_fast(group, add_special_tokens=False):
-                yield np.array(found.ids, np.uint32)
+            joined = [joins(p) for p in group]
+            text = MARK.join(compress(group, joined))
+            whole, *single = tokenizer.encode_batch_fast(
+                [text, *(p for p, j in zip(group, joined, strict=True) if not j)], add_special_tokens=False
+            )
+            ids = np.array(whole.ids, np.uint32)
+            ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
+            parts = (ids[a:b] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False))
+            alone = (np.array(found.ids, np.uint32) for found in single)
+            yield from (next(parts if j else alone) for j in joined)
 
     return PieceEncoder(encode, drops_space=not tokenizer.encode(" \n ", add_special_tokens=False).ids)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from binwatch.llm.bpe import Merges, bpe_codec, bpe_round_trip
 from binwatch.llm.packing import fullest, pack, pack_documents, plan_sequences
+from binwatch.llm.piece_encoder import library_encoder, mark_id
 from binwatch.llm.token_counts import token_counts
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
@@ -130,3 +131,15 @@ def plan_size(histogram: dict[int, int], capacity: int) -> int:
     slots = plan_sequences(histogram, capacity)
     assert int(slots.sequence.max()) == 333
     return 334
+
+
+def test_pieces_encoded_together_keep_their_ids(vocabularies):
+    with open(os.path.join(vocabularies, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer, pick = Tokenizer.from_str(vocabulary), random.Random(3)
+    assert mark_id(tokenizer) is not None
+    # Made-up texts of what could run into a neighbour: quotes, white space, marks and special strings.
+    parts = ["'s", " ", "  ", "\n", "\x01", ".", "a", "Foo", "12", "\xa0", "\x1c", "é", "<|endoftext|>", "!?"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(3000)]
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
+    assert library_encoder(vocabulary, "ids").ids(texts) == expected
