@@ -14,7 +14,7 @@ from binwatch.functions.times import HOUR_MS, to_epoch_ms
 from binwatch.operators import sampling
 from binwatch.operators.sampling import latest_sample, plan_run
 from binwatch.operators.skew import top_n_per_group
-from binwatch.plans.incremental import IncrementalMonitoring
+from binwatch.plans.incremental import IncrementalMonitoring, copied_keys, count_records
 from binwatch.plans.monitoring import bin_monitor, run_strict
 from binwatch.sources.results import ResultsTable
 
@@ -61,6 +61,14 @@ def test_hourly_runs_equal_fresh_ones_however_they_are_split(spark, tmp_path):
     assert {ms: tuple(counts[b] for b in sorted(counts)) for ms, counts in got.items()} == expected
 
 
+def test_only_records_with_copies_are_told_apart_to_be_counted(spark):
+    once = spark.range(1000).selectExpr("cast(id as string) as row_key", "id % 2 as due_ms")
+    rows = once.union(once.where("cast(row_key as int) < 20"))
+    counts = count_records(rows, ["due_ms"], copied_keys(rows)).collect()
+    assert len(counts) == 20 + 2
+    assert [sum(r.records for r in counts if r.due_ms == due) for due in (0, 1)] == [500, 500]
+
+
 CLEAN = [(f"{START + i * 60_000}{i:09d}", "A", START + i * 60_000, str(i % 9)) for i in range(1, 50)]
 
 
