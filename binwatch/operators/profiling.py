Count top values without a row key beside each value

Symptom: top_values held and shuffled a row for every value of every record, with its row key; such tasks are the first to spill.
Evidence: on 0.08 GB it shuffled 624 MB, and a task held up to 260 MB while it dropped copies; most records have none.
Fix: row keys that occur more than once are found first, and only their records are shuffled to drop copies; other values are counted where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 472 s, shuffle 4.78 -> 0.96 GB, spill 1.83 -> 0.00 GB, read 0.79 -> 1.75 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 7093 -> 1838 s, shuffle 22.92 -> 7.14 GB, spill 33.75 -> 0.00 GB, read 4.75 -> 10.48 GB, longest task 60 -> 12 s, peak JVM execution memory of a task 973 -> 571 MB; with hot keys, at 1 GB of input CPU 903 -> 438 s, shuffle 4.78 -> 0.96 GB, spill 1.83 -> 0.00 GB, read 0.79 -> 1.75 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -15,21 +15,29 @@ from binwatch.functions.times import arrival_ms, hour_timestamp, to_epoch_ms, ut
 from binwatch.functions.values import is_finite, number_value, value_kind
 from binwatch.operators.catalog import active_monitors
 from binwatch.operators.sampling import spread_small_input
-from binwatch.operators.skew import broadcast_checked, top_n_per_group
+from binwatch.operators.skew import broadcast_checked, copied_keys, mark_likely, top_n_per_group
 from binwatch.sources.tables import read_catalog, read_log, read_table
 
 VARIABLE_KEY = ["model_id", "direction", "variable"]
 DEFAULT_LATE_MS = 3_600_000
 
 
-def variable_rows(log: DataFrame, with_raw: bool = True) -> DataFrame:
-    """One row per (record row, direction, variable) with the raw value, its kind and number."""
+def variable_rows(log: DataFrame, with_raw: bool = True, copied: DataFrame | None = None) -> DataFrame:
+    """One row per (record row, direction, variable) with the raw value, its kind and number.
+
+    With `copied`, the log's `copied_keys`, a column `likely` is false where a record surely has no copies.
+    """
     narrow = spread_small_input(log.select("row_key", "model_id", "inputs", "outputs"))
+    marks = []
+    if copied is not None:
+        narrow = mark_likely(narrow.withColumn("record", F.xxhash64("row_key")), "record", copied)
+        marks = ["likely"]
 
     def side(col: str, direction: str) -> DataFrame:
         return narrow.select(
             "row_key",
             "model_id",
+            *marks,
             F.lit(direction).alias("direction"),
             F.explode(col).alias("variable", "raw"),
         )
@@ -41,6 +49,12 @@ def variable_rows(log: DataFrame, with_raw: bool = True) -> DataFrame:
     return rows if with_raw else rows.drop("raw")
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Distinct rows, of which only those marked `likely` are shuffled to find copies."""
+    alone, rest = rows.where(~F.col("likely")), rows.where("likely").distinct()
+    return alone.unionByName(rest).drop("likely")
+
+
 def present_values(log: DataFrame, *near: Column) -> DataFrame:
     """row_key, model_id, direction, variable and value of all that distinct records hold.
 
@@ -161,11 +175,13 @@ def equal_width_histogram(log: DataFrame, buckets: int = 10) -> DataFrame:
 
 
 def value_counts(log: DataFrame) -> DataFrame:
-    """Distinct records per raw value text of each variable."""
-    rows = variable_rows(log).where(F.col("raw").isNotNull())
-    return rows.groupBy(*VARIABLE_KEY, F.col("raw").alias("value")).agg(
-        F.count_distinct("row_key").alias("records")
-    )
+    """Distinct records per raw value text of each variable.
+
+    Most values are counted where they are read, without the keys of their records.
+    """
+    rows = variable_rows(log, copied=copied_keys(log)).where(F.col("raw").isNotNull())
+    held = without_copies(rows.select("row_key", *VARIABLE_KEY, F.col("raw").alias("value"), "likely"))
+    return held.groupBy(*VARIABLE_KEY, "value").agg(F.count("row_key").alias("records"))
 
 
 def top_values(log: DataFrame, k: int = 10) -> DataFrame:

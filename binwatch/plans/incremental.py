@@ -24,7 +24,7 @@ from binwatch import schemas
 from binwatch.functions.times import HOUR_MS, arrival_ms, floor_hour_ms, to_epoch_ms
 from binwatch.functions.values import in_bin, number_value
 from binwatch.operators.sampling import WINDOW_COLS, MonitorRun, plan_run, scan_for_run, slot_value, window_records
-from binwatch.operators.skew import broadcast_checked, mark_likely, top_n_per_group
+from binwatch.operators.skew import broadcast_checked, copied_keys, mark_likely, top_n_per_group
 from binwatch.sources.tables import Catalog, checkpointed, new_work_dir, read_catalog, read_log
 from binwatch.streaming.batches import BatchTable
 
@@ -142,12 +142,6 @@ class IncrementalMonitoring:
         )
 
 
-def copied_keys(log: DataFrame) -> DataFrame:
-    """Hashes of the row keys that more than one row has."""
-    hashes = log.groupBy(F.xxhash64("row_key").alias("record")).agg(F.count("*").alias("rows"))
-    return hashes.where("rows > 1").select("record")
-
-
 def count_records(rows: DataFrame, groups: list[str], copied: DataFrame, named: Column | None = None) -> DataFrame:
     """Distinct records per group. Those that may have copies, and those `named`, get a row each.
 

@@ -7,7 +7,7 @@ import re
 from builders import log
 
 from binwatch.operators.frozen import frozen_values
-from binwatch.operators.profiling import heavy_hitters
+from binwatch.operators.profiling import heavy_hitters, top_values
 from binwatch.plans import learning
 from binwatch.plans.causes import segment_counts
 
@@ -23,6 +23,24 @@ def moved(df, capsys) -> list[list[str]]:
     return [re.sub(r"#\d+L?", "", columns).split(", ") for columns in found]
 
 
+def moved_rows(df, column: str) -> int:
+    """How many rows with this column the plan moved when it ran."""
+    df.collect()
+    plans, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        if kind == "ShuffleExchangeExec" and f"{column}#" in plan.output().toString():
+            rows += plan.metrics().apply("shuffleRecordsWritten").value()
+    return rows
+
+
 def test_frozen_values_move_no_row_for_each_value(spark, capsys):
     found = frozen_values(log(spark, ROWS), 3)
     assert not [c for c in moved(found, capsys) if "row_key" in c and "value" in c]
@@ -35,6 +53,30 @@ def test_frequent_values_are_counted_without_row_keys(spark, capsys):
     assert [(r.variable, r.value, r.est_records) for r in found.collect()] == [("o", "1", 3)]
 
 
+# Made-up records of one model with three different values; the first comes twice.
+MANY = [(f"{i:04d}", "A", "2025-03-01 10:00:00", {"a": str(i % 3)}, {"o": "1"}) for i in [0, *range(300)]]
+
+
+def test_top_values_move_row_keys_only_of_copies(spark):
+    found = top_values(log(spark, MANY))
+    assert 0 < moved_rows(found, "row_key") < 20
+    assert sorted((r.variable, r["rank"], r.value, r.records) for r in found.collect()) == [
+        ("a", 1, "0", 100), ("a", 2, "1", 100), ("a", 3, "2", 100), ("o", 1, "1", 300),
+    ]
+
+
+def test_top_values_of_odd_records(spark):
+    """Made-up records: copies, one key with two contents, no model, no maps, missing and empty values."""
+    rows = [(key, model, None, inputs, None) for key, model, inputs in (
+        ("1", "A", {"a": "x"}), ("1", "A", {"a": "x"}), ("2", "A", {"a": "x"}), ("3", "A", {"a": "y"}),
+        ("3", "A", {"a": "z"}), ("4", None, {"a": "x"}), ("5", "A", {"a": None, "b": ""}), ("6", "A", None),
+    )]
+    found = {(r.model_id, r.variable, r["rank"], r.value, r.records) for r in top_values(log(spark, rows)).collect()}
+    assert found == {("A", "a", 1, "x", 2), ("A", "a", 2, "y", 1), ("A", "a", 3, "z", 1), ("A", "b", 1, "", 1),
+                     (None, "a", 1, "x", 1)}
+    assert top_values(log(spark, [])).count() == 0
+
+
 def test_segments_are_found_before_copies_are_dropped(spark, capsys):
     bins = spark.createDataFrame(
         [("A", "i1", "1", "a", "m", True, False, "", 0.0, 1.0, True, True),
