Find copies for histograms among few records only

Symptom: equal_width_histogram sorted out copies by holding a row with a row key for every number in the log; such tasks are the first to spill.
Evidence: on 0.08 GB it shuffled 393 MB, all to drop copies, and a task held up to 202 MB, though few records have copies.
Fix: only records whose row key occurs more than once are shuffled to drop copies; all other numbers are counted where they are read. Other profiles of numbers and version_comparison use the same step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1092 -> 809 s, shuffle 3.53 -> 0.43 GB, spill 1.81 -> 0.00 GB, read 1.26 -> 2.21 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 738 -> 202 MB; at 6 GB of input CPU 7008 -> 4173 s, shuffle 20.86 -> 3.68 GB, spill 11.09 -> 0.00 GB, read 7.54 -> 13.27 GB, longest task 74 -> 30 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 1240 -> 916 s, shuffle 3.53 -> 0.43 GB, spill 1.81 -> 0.00 GB, read 1.26 -> 2.21 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 738 -> 202 MB.

@@ -78,7 +78,8 @@ def present_values(log: DataFrame, *near: Column) -> DataFrame:
 
 def distinct_variable_rows(log: DataFrame) -> DataFrame:
     """Variable rows without the raw text, one per (record, direction, variable)."""
-    return variable_rows(log, with_raw=False).distinct()
+    rows = without_copies(variable_rows(log, with_raw=False, copied=copied_keys(log)))
+    return rows.withColumn("x", F.col("x") + F.lit(0.0))  # turns -0.0 into 0.0
 
 
 def model_records(log: DataFrame) -> DataFrame:
@@ -107,12 +108,13 @@ def variable_quality(log: DataFrame) -> DataFrame:
     )
 
 
+def has_finite_number() -> Column:
+    return (F.col("kind") == "number") & is_finite(F.col("x"))
+
+
 def finite_values(log: DataFrame) -> DataFrame:
     """Distinct (model, direction, variable, record) rows whose value is a finite number."""
-    rows = distinct_variable_rows(log)
-    return rows.where((F.col("kind") == "number") & is_finite(F.col("x"))).select(
-        *VARIABLE_KEY, "row_key", "x"
-    )
+    return distinct_variable_rows(log).where(has_finite_number()).select(*VARIABLE_KEY, "row_key", "x")
 
 
 def variable_summary(log: DataFrame) -> DataFrame:
@@ -128,12 +130,14 @@ def variable_summary(log: DataFrame) -> DataFrame:
 def equal_width_histogram(log: DataFrame, buckets: int = 10) -> DataFrame:
     """Ten equal-width buckets between each variable's minimum and maximum, empty ones kept.
 
-    The per-variable bounds are one row per variable; they are counted and broadcast back to
-    the values, so the values are bucketed where they are and only bucket counts shuffle.
+    The per-variable bounds are one row per variable, the same with copies as without; they are
+    counted and broadcast back to the values, so the values are bucketed where they are and only
+    bucket counts shuffle.
     """
     values = finite_values(log)
     bounds = (
-        values.groupBy(*VARIABLE_KEY)
+        variable_rows(log, with_raw=False).where(has_finite_number())
+        .groupBy(*VARIABLE_KEY)
         .agg(F.min("x").alias("a"), F.max("x").alias("b"))
         .select(*(F.col(c).alias(f"_{c}") for c in VARIABLE_KEY), "a", "b")
         .cache()

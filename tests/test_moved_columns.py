@@ -7,7 +7,7 @@ import re
 from builders import log
 
 from binwatch.operators.frozen import frozen_values
-from binwatch.operators.profiling import heavy_hitters, top_values
+from binwatch.operators.profiling import equal_width_histogram, heavy_hitters, top_values, variable_summary
 from binwatch.plans import learning
 from binwatch.plans.causes import segment_counts
 
@@ -77,6 +77,28 @@ def test_top_values_of_odd_records(spark):
     assert top_values(log(spark, [])).count() == 0
 
 
+def test_histograms_move_row_keys_only_of_copies(spark):
+    found = equal_width_histogram(log(spark, MANY), 2)
+    assert 0 < moved_rows(found, "row_key") < 20
+    assert sorted((r.variable, r.bucket, r.lo, r.hi, r["values"]) for r in found.collect()) == [
+        ("a", 0, 0.0, 1.0, 100), ("a", 1, 1.0, 2.0, 200), ("o", 0, 1.0, 1.0, 300),
+    ]
+
+
+def test_numbers_of_odd_records(spark):
+    """Made-up records: copies, one key with two contents, no model, no maps, no numbers and a negative zero."""
+    rows = [(key, model, None, inputs, None) for key, model, inputs in (
+        ("1", "A", {"a": "-0"}), ("1", "A", {"a": "-0"}), ("2", "A", {"a": "4"}), ("3", "A", {"a": "1"}),
+        ("3", "A", {"a": "2"}), ("4", None, {"a": "7"}), ("5", "A", {"a": None, "b": ""}), ("6", "A", None),
+        ("7", "A", {"a": "nan", "b": "x"}),
+    )]
+    found = {(r.model_id, r.bucket, r["values"]) for r in equal_width_histogram(log(spark, rows), 2).collect()}
+    assert found == {("A", 0, 2), ("A", 1, 2), (None, 0, 1)}
+    found = {(r.model_id, r.variable, r.n, str(r.min_value)) for r in variable_summary(log(spark, rows)).collect()}
+    assert found == {("A", "a", 4, "0.0"), (None, "a", 1, "7.0")}
+    assert equal_width_histogram(log(spark, []), 2).count() == 0
+
+
 def test_segments_are_found_before_copies_are_dropped(spark, capsys):
     bins = spark.createDataFrame(
         [("A", "i1", "1", "a", "m", True, False, "", 0.0, 1.0, True, True),
