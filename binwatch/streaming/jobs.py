@@ -312,15 +312,19 @@ BIN_HOURS = T.StructType(
 
 def hourly_bin_counts_stream(stream: DataFrame, monitor_run: MonitorRun, run: StreamRun,
                              available_now: bool = True) -> tuple[StreamingQuery, BatchTable]:
-    """Running per-bin, per-hour counts of window records as the log streams in."""
+    """Running per-bin, per-hour counts of window records as the log streams in.
+
+    Only records in some window, with the values that bins read, are shuffled to drop replayed ones.
+    """
     table = BatchTable(stream.sparkSession, run.sink("bin_hours"), BIN_HOURS)
-    records = scan_for_run(distinct_stream(stream), monitor_run)
+    scanned = scan_for_run(stream, monitor_run)
     windows = monitor_run.broadcast_windows().select(*WINDOW_COLS)
     cond = (
-        (records["model_id"] == windows["scan_model"])
-        & (records["create_time_ms"] > windows["start_ms"])
-        & (records["create_time_ms"] < windows["end_ms"])
+        (scanned["model_id"] == windows["scan_model"])
+        & (scanned["create_time_ms"] > windows["start_ms"])
+        & (scanned["create_time_ms"] < windows["end_ms"])
     )
+    records = distinct_stream(scanned.join(windows, cond, "left_semi"))
     joined = (
         records.join(windows, cond)
         .join(monitor_run.monitor_bins(F.col("valid")), WINDOW_COLS)

@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import pytest
+from builders import log, one_monitor
 from oracle import spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -149,6 +150,29 @@ def test_bin_monitor_and_hourly_bins_streams_equal_batch(spark, tables):
     assert spark_rows(hours.latest(["bin_id", "hour"])) == spark_rows(expected)
 
 
+def test_hourly_bins_stream_keeps_keys_of_window_records_only(spark):
+    """Made-up records: three in the window, one of them twice, and others too early, too late or without a place."""
+    monitor_run = plan_run(one_monitor(spark, "2", ["[0,5)", "[5,inf)"], "2025-05-01 10:00:00"), "2025-05-02 10:00:00")
+    rows = log(spark, [(key, model, time, None, outputs) for key, model, time, outputs in (
+        ("1", "A", "2025-05-01 10:30:00", {"score": "1", "other": "2"}), ("2", "A", "2025-05-01 10:40:00", {"score": "7"}),
+        ("2", "A", "2025-05-01 10:40:00", {"score": "7"}), ("3", "A", "2025-05-01 11:30:00", None),
+        ("4", "A", "2025-05-01 09:30:00", {"score": "1"}), ("5", "A", "2025-05-02 10:30:00", {"score": "1"}),
+        ("6", "B", "2025-05-01 10:30:00", {"score": "1"}), ("7", None, "2025-05-01 10:30:00", {"score": "1"}),
+        ("8", "A", None, {"score": "1"}),
+    )])
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows.coalesce(1).write.parquet(f"{folder}/score_log.parquet")
+    query, hours = jobs.hourly_bin_counts_stream(
+        jobs.log_stream(spark, folder), monitor_run, jobs.StreamRun(tempfile.mkdtemp(prefix="run-")))
+    jobs._finish(query)
+    kept = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"] if op["operatorName"] == "dedupe"]
+    assert kept == [3]
+    found = hours.latest(["bin_id", "hour"])
+    assert sorted((r.bin_id, r.records, r.bin_count) for r in found.collect()) == [
+        ("b01", 1, 0), ("b01", 2, 1), ("b02", 1, 0), ("b02", 2, 1)]
+    assert spark_rows(found) == spark_rows(hourly_bin_counts(monitor_run, rows))
+
+
 def test_cells_stream_equals_batch_in_any_order(spark, tables):
     def start(folder, run):
         query, _, records = jobs.cells_stream(
